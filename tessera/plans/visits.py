@@ -290,3 +290,131 @@ def visit_duration_quantiles_approx(spark: SparkSession, tables_dir: str) -> Dat
     f = Tables(spark, tables_dir).visit_facts
     return approx.quantiles(f, "gym_id", "visit_duration", {"p50": 0.5, "p90": 0.9})
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over views named like the input tables, stating what the
+# single-step jobs above return.  Tests compare each job with its statement.
+
+_SPLIT_GYMS = "(SELECT gym_code FROM gyms WHERE entry_system = 'split_rows')"
+_INTERVAL_FLAGGED = """SELECT * REPLACE (CASE WHEN time_in IS NULL OR time_out IS NULL OR time_in > time_out
+    THEN 1 ELSE require_manual_processing END AS require_manual_processing) FROM staging_visits"""
+_IDENTITY_OK = """EXISTS (SELECT 1 FROM members m WHERE m.personal_code = s.personal_code
+    AND m.last_name = split_part(s.visitor_name, ' ', 1) AND m.first_name = split_part(s.visitor_name, ' ', 2))"""
+_CALENDAR_FILLED = """SELECT * FROM calendar_days UNION ALL
+SELECT CAST(d AS DATE), CAST(day(d) AS INTEGER), CAST(month(d) AS INTEGER), CAST(year(d) AS INTEGER),
+       rpad(strftime(d, '%A'), 9, ' '), rpad(strftime(d, '%B'), 9, ' ')
+FROM generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2025-12-31', INTERVAL 1 DAY) t(d)
+WHERE CAST(d AS DATE) NOT IN (SELECT date_key FROM calendar_days)"""
+_DERIVED = f"""WITH f AS ({_INTERVAL_FLAGGED})
+SELECT *, CASE WHEN require_manual_processing = 0 THEN CAST((time_out - time_in + 30) // 60 AS INTEGER) END AS visit_duration,
+       CASE WHEN require_manual_processing <> 0 OR require_manual_processing IS NULL THEN NULL
+            WHEN time_in <= 36000 THEN 'Morning' WHEN time_in BETWEEN 36060 AND 61200 THEN 'Day' ELSE 'Evening' END AS day_part
+FROM f"""
+_RETAINED = f"""WITH f AS ({_INTERVAL_FLAGGED})
+SELECT s.* REPLACE (CASE WHEN {_IDENTITY_OK} THEN s.require_manual_processing ELSE 1 END AS require_manual_processing)
+FROM f s"""
+_SPLIT_MERGED = f"""SELECT s.* REPLACE (
+  CASE WHEN s.gym_code IN {_SPLIT_GYMS} AND s.time_out IS NULL AND s.time_in IS NOT NULL
+       THEN COALESCE((SELECT min(d.time_out) FROM staging_visits d WHERE d.personal_code = s.personal_code
+            AND d.visit_date = s.visit_date AND d.visitor_name = s.visitor_name AND d.time_out >= s.time_in), s.time_out)
+       ELSE s.time_out END AS time_out,
+  CASE WHEN s.gym_code IN {_SPLIT_GYMS} AND s.time_in IS NULL AND s.time_out IS NOT NULL
+       THEN COALESCE((SELECT max(d.time_in) FROM staging_visits d WHERE d.personal_code = s.personal_code
+            AND d.visit_date = s.visit_date AND d.visitor_name = s.visitor_name AND d.time_in <= s.time_out), s.time_in)
+       ELSE s.time_in END AS time_in)
+FROM staging_visits s"""
+_RESOLVED = f"""WITH d AS ({_DERIVED}), cal AS ({_CALENDAR_FILLED})
+SELECT d.v_id, g.gym_id, m.member_id, d.visit_date AS visit_date_key, d.visit_duration, d.day_part
+FROM d JOIN members m ON m.personal_code = d.personal_code JOIN gyms g ON g.gym_code = d.gym_code
+JOIN cal ON cal.date_key = d.visit_date WHERE d.require_manual_processing = 0"""
+
+STAGING_WITH_WORK_COLUMNS_SQL = """SELECT *, CAST(NULL AS INTEGER) AS times_processed_automatically,
+CAST(NULL AS VARCHAR) AS day_part, CAST(NULL AS INTEGER) AS visit_duration FROM staging_visits"""
+
+EARLIEST_ARRIVAL_PER_VISIT_SQL = """SELECT * FROM staging_visits WHERE v_id IN (SELECT min(v_id) FROM staging_visits
+GROUP BY personal_code, visit_date, gym_code, visitor_name, time_in, time_out)"""
+
+INTERVAL_FLAGGED_SQL = _INTERVAL_FLAGGED
+
+VISIT_DURATION_SQL = f"SELECT v_id, require_manual_processing, visit_duration FROM ({_DERIVED})"
+
+VISIT_DAY_PART_SQL = f"SELECT v_id, require_manual_processing, day_part FROM ({_DERIVED})"
+
+NAME_FILLED_FROM_MEMBERS_SQL = """SELECT s.* REPLACE (COALESCE(s.visitor_name, m.last_name || ' ' || m.first_name) AS visitor_name)
+FROM staging_visits s LEFT JOIN members m ON m.personal_code = s.personal_code"""
+
+SPLIT_NAMES_REORDERED_SQL = f"""SELECT * REPLACE (CASE WHEN gym_code IN {_SPLIT_GYMS} AND visitor_name LIKE '% %'
+    THEN split_part(visitor_name, ' ', 2) || ' ' || split_part(visitor_name, ' ', 1) ELSE visitor_name END AS visitor_name)
+FROM staging_visits"""
+
+IDENTITY_FLAGGED_SQL = f"""SELECT s.* REPLACE (CASE WHEN {_IDENTITY_OK} THEN s.require_manual_processing ELSE 1 END
+    AS require_manual_processing) FROM staging_visits s"""
+
+REVIEW_ROWS_SQL = f"SELECT * FROM ({_RETAINED}) WHERE require_manual_processing IS DISTINCT FROM 0"
+
+REQUEUED_REVIEW_ROWS_SQL = f"""SELECT * REPLACE (0 AS require_manual_processing), 1 AS times_processed_automatically
+FROM ({REVIEW_ROWS_SQL})"""
+
+REVIEW_QUEUE_BY_ID_SQL = f"""SELECT row_number() OVER (ORDER BY v_id) AS position, *
+FROM ({REQUEUED_REVIEW_ROWS_SQL}) ORDER BY position"""
+
+SPLIT_ROWS_MERGED_SQL = _SPLIT_MERGED
+
+SPLIT_ROWS_FILLED_SQL = f"""SELECT s.v_id, s.visit_date, s.personal_code FROM staging_visits s JOIN ({_SPLIT_MERGED}) m USING (v_id)
+WHERE m.time_in IS DISTINCT FROM s.time_in OR m.time_out IS DISTINCT FROM s.time_out"""
+
+CALENDAR_FILLED_SQL = _CALENDAR_FILLED
+
+FACT_KEYS_CONTINUED_SQL = """SELECT v_id, (SELECT max(visit_id) FROM visit_facts) + row_number() OVER (ORDER BY v_id) AS visit_id
+FROM staging_visits"""
+
+RESOLVED_VISITS_SQL = _RESOLVED
+
+FACTS_AFTER_APPEND_SQL = f"""WITH c AS ({_RESOLVED}),
+n AS (SELECT * FROM c WHERE NOT EXISTS (SELECT 1 FROM visit_facts f WHERE f.gym_id = c.gym_id AND f.member_id = c.member_id
+      AND f.visit_date_key = c.visit_date_key AND f.visit_duration = c.visit_duration AND f.day_part = c.day_part))
+SELECT visit_id, CAST(NULL AS BIGINT) AS v_id, gym_id, member_id, visit_date_key, visit_duration, day_part FROM visit_facts
+UNION ALL
+SELECT (SELECT max(visit_id) FROM visit_facts) + row_number() OVER (ORDER BY v_id), v_id, gym_id, member_id, visit_date_key,
+       visit_duration, day_part FROM n"""
+
+WAREHOUSE_RULE_COUNTS_SQL = """
+SELECT 'staging_v_id_key' AS rule, CAST(count(*) AS BIGINT) AS violations FROM staging_visits s
+  WHERE v_id IS NULL OR v_id IN (SELECT v_id FROM staging_visits GROUP BY v_id HAVING count(*) > 1)
+UNION ALL SELECT 'staging_gym_fk', count(*) FROM staging_visits WHERE gym_code IS NOT NULL AND gym_code NOT IN (SELECT gym_code FROM gyms)
+UNION ALL SELECT 'staging_member_fk', count(*) FROM staging_visits WHERE personal_code IS NOT NULL
+  AND personal_code NOT IN (SELECT personal_code FROM members)
+UNION ALL SELECT 'staging_date_not_null', count(*) FROM staging_visits WHERE visit_date IS NULL
+UNION ALL SELECT 'staging_flag_domain', count(*) FROM staging_visits WHERE require_manual_processing NOT IN (0, 1)
+UNION ALL SELECT 'staging_time_domain', count(*) FROM staging_visits
+  WHERE time_in NOT BETWEEN 0 AND 86399 OR time_out NOT BETWEEN 0 AND 86399
+UNION ALL SELECT 'member_code_unique', count(*) FROM members
+  WHERE personal_code IN (SELECT personal_code FROM members GROUP BY personal_code HAVING count(*) > 1)
+UNION ALL SELECT 'fact_day_part_enum', count(*) FROM visit_facts WHERE day_part IS NULL OR day_part NOT IN ('Morning', 'Day', 'Evening')
+UNION ALL SELECT 'fact_date_fk', count(*) FROM visit_facts WHERE visit_date_key NOT IN (SELECT date_key FROM calendar_days)
+UNION ALL SELECT 'fact_member_fk', count(*) FROM visit_facts WHERE member_id NOT IN (SELECT member_id FROM members)
+UNION ALL SELECT 'fact_gym_fk', count(*) FROM visit_facts WHERE gym_id NOT IN (SELECT gym_id FROM gyms)"""
+
+STAGING_COLUMN_PROFILE_SQL = "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) - count({c}) AS null_count, count(DISTINCT {c}) AS distinct_count FROM staging_visits"
+    for c in STAGING_COLUMNS)
+
+VISITS_BY_GYM_MONTH_DAY_PART_SQL = """SELECT g.gym_code, CAST(year(f.visit_date_key) AS INTEGER) AS year,
+CAST(month(f.visit_date_key) AS INTEGER) AS month, f.day_part, count(*) AS visits,
+CAST(sum(f.visit_duration) AS BIGINT) AS total_minutes, sum(f.visit_duration) / count(*) AS avg_minutes
+FROM visit_facts f JOIN gyms g ON g.gym_id = f.gym_id GROUP BY 1, 2, 3, 4"""
+
+MEMBER_VISIT_SUMMARY_SQL = """SELECT f.member_id, m.personal_code, count(*) AS visits, CAST(sum(visit_duration) AS BIGINT) AS total_minutes,
+count(DISTINCT gym_id) AS distinct_gyms, min(visit_date_key) AS first_visit, max(visit_date_key) AS last_visit
+FROM visit_facts f LEFT JOIN members m ON m.member_id = f.member_id GROUP BY f.member_id, m.personal_code"""
+
+TOP_MEMBERS_PER_GYM_SQL = """SELECT gym_id, CAST(rank AS INTEGER) AS rank, member_id, visits FROM (
+  SELECT gym_id, member_id, count(*) AS visits,
+         row_number() OVER (PARTITION BY gym_id ORDER BY count(*) DESC, member_id) AS rank
+  FROM visit_facts GROUP BY gym_id, member_id) WHERE rank <= 3"""
+
+STAGING_FIRST_TWO_BATCHES_SQL = """SELECT * REPLACE (COALESCE(require_manual_processing, 0) AS require_manual_processing)
+FROM staging_visits WHERE batch_no IN (1, 2)"""
+
+STAGING_UNCHANGED_SQL = "SELECT * FROM staging_visits"
