@@ -148,3 +148,102 @@ def follower_count_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, edges = _graph(spark, tables_dir)
     follows = graph.typed(edges, "FOLLOWS").select("dst", "src")
     return approx.distinct_estimate(follows, ["dst"], "src", "followers_est")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over views named like the input tables, stating what the
+# jobs above return with their default parameters.
+
+_USERS = "(SELECT node_id FROM social_nodes WHERE label = 'User')"
+_PHOTOS = "(SELECT node_id FROM social_nodes WHERE label = 'Photo')"
+_UU_FOLLOWS = f"""(SELECT DISTINCT src, dst FROM social_edges WHERE rel_type = 'FOLLOWS'
+  AND src IN {_USERS} AND dst IN {_USERS})"""
+_SEEDS = f"(SELECT node_id FROM social_nodes WHERE label = 'User' AND key = '{DEFAULT_USER}')"
+_NEIGHBOURS = f"""(SELECT src AS u, dst AS v FROM {_UU_FOLLOWS} WHERE src <> dst
+  UNION SELECT dst AS u, src AS v FROM {_UU_FOLLOWS} WHERE src <> dst)"""
+_LIKES_RECEIVED = f"""SELECT u.node_id AS user_id, CAST(COALESCE((SELECT count(*) FROM social_edges p JOIN social_edges l
+    ON l.dst = p.dst AND l.rel_type = 'LIKED' AND l.src IN (SELECT node_id FROM social_nodes)
+  WHERE p.rel_type = 'POSTED' AND p.src = u.node_id AND p.dst IN {_PHOTOS}), 0) AS BIGINT) AS likes
+FROM social_nodes u WHERE u.label = 'User'"""
+
+EDGE_LOAD_STATUS_SQL = """SELECT e.edge_id, CASE
+  WHEN e.rel_type IS NULL OR e.rel_type NOT IN ('POSTED', 'LIKED', 'COMMENTED', 'FOLLOWS') THEN 'unknown_type'
+  WHEN s.node_id IS NULL OR d.node_id IS NULL THEN 'missing_endpoint'
+  WHEN s.label = 'User' AND ((e.rel_type = 'FOLLOWS' AND d.label = 'User') OR (e.rel_type <> 'FOLLOWS' AND d.label = 'Photo'))
+    THEN 'kept' ELSE 'wrong_label' END AS status
+FROM social_edges e LEFT JOIN social_nodes s ON s.node_id = e.src LEFT JOIN social_nodes d ON d.node_id = e.dst"""
+
+NODES_WITH_FOLLOW_PLACEHOLDERS_SQL = """SELECT node_id, label, key FROM social_nodes UNION ALL
+SELECT DISTINCT dst, 'User', CAST(NULL AS VARCHAR) FROM social_edges
+WHERE rel_type = 'FOLLOWS' AND dst NOT IN (SELECT node_id FROM social_nodes)"""
+
+EDGES_WITH_COMMENT_SET_SQL = f"""SELECT e.* REPLACE (CASE WHEN e.rel_type = 'COMMENTED' AND e.src IN {_SEEDS}
+  AND e.dst IN (SELECT node_id FROM social_nodes WHERE label = 'Photo' AND key = '{DEFAULT_FILENAME}')
+  THEN '{DEFAULT_TEXT}' ELSE e.text END AS text) FROM social_edges e"""
+
+EDGES_WITHOUT_USER_FOLLOWS_SQL = f"SELECT * FROM social_edges WHERE NOT (rel_type = 'FOLLOWS' AND src IN {_SEEDS})"
+
+FOLLOWED_PHOTO_PATHS_SQL = f"""SELECT f.src AS seed, f.dst AS followed, p.dst AS photo, n.key AS filename
+FROM social_edges f JOIN social_edges p ON p.src = f.dst AND p.rel_type = 'POSTED'
+JOIN social_nodes n ON n.node_id = p.dst AND n.label = 'Photo'
+WHERE f.rel_type = 'FOLLOWS' AND f.src IN {_USERS} AND f.dst IN {_USERS}"""
+
+LIKES_RECEIVED_SQL = _LIKES_RECEIVED
+
+CO_FOLLOWER_RECS_SQL = f"""SELECT DISTINCT s.src AS seed, c.src AS recommended, n.key AS recommended_name
+FROM {_UU_FOLLOWS} s JOIN {_UU_FOLLOWS} c ON c.dst = s.dst JOIN social_nodes n ON n.node_id = c.src
+WHERE s.src IN {_SEEDS} AND c.src <> s.src
+  AND NOT EXISTS (SELECT 1 FROM {_UU_FOLLOWS} x WHERE x.src = s.src AND x.dst = c.src)"""
+
+PEER_FOLLOW_RECS_SQL = f"""WITH peers AS (SELECT DISTINCT s.src AS seed, c.src AS c FROM {_UU_FOLLOWS} s
+  JOIN {_UU_FOLLOWS} c ON c.dst = s.dst WHERE s.src IN {_SEEDS} AND c.src <> s.src)
+SELECT DISTINCT p.seed, r.dst AS recommended, n.key AS recommended_name
+FROM peers p JOIN {_UU_FOLLOWS} r ON r.src = p.c JOIN social_nodes n ON n.node_id = r.dst
+WHERE r.dst <> p.seed AND NOT EXISTS (SELECT 1 FROM {_UU_FOLLOWS} x WHERE x.src = p.seed AND x.dst = r.dst)"""
+
+REACH_WITHIN_THREE_HOPS_SQL = f"""WITH e AS (SELECT * FROM {_UU_FOLLOWS} WHERE src <> dst), s AS (SELECT node_id AS seed FROM {_SEEDS}),
+h1 AS (SELECT s.seed, e.dst AS v FROM s JOIN e ON e.src = s.seed),
+h2 AS (SELECT h1.seed, e.dst AS v FROM h1 JOIN e ON e.src = h1.v),
+h3 AS (SELECT h2.seed, e.dst AS v FROM h2 JOIN e ON e.src = h2.v)
+SELECT seed, v AS user_id, CAST(min(h) AS INTEGER) AS hops FROM (
+  SELECT seed, v, 1 AS h FROM h1 UNION ALL SELECT seed, v, 2 FROM h2 UNION ALL SELECT seed, v, 3 FROM h3)
+WHERE v <> seed GROUP BY seed, v"""
+
+USER_ACTIVITY_SQL = f"""SELECT u.node_id AS user_id,
+  (SELECT count(*) FROM social_edges e WHERE e.src = u.node_id AND e.rel_type = 'POSTED' AND e.dst IN {_PHOTOS}) AS posts,
+  (SELECT count(*) FROM social_edges e WHERE e.src = u.node_id AND e.rel_type = 'LIKED' AND e.dst IN {_PHOTOS}) AS likes_given,
+  (SELECT count(*) FROM social_edges e WHERE e.src = u.node_id AND e.rel_type = 'COMMENTED' AND e.dst IN {_PHOTOS}) AS comments_given,
+  lr.likes AS likes_received,
+  (SELECT count(*) FROM {_UU_FOLLOWS} f WHERE f.src = u.node_id) AS following,
+  (SELECT count(*) FROM {_UU_FOLLOWS} f WHERE f.dst = u.node_id) AS followers
+FROM social_nodes u JOIN ({_LIKES_RECEIVED}) lr ON lr.user_id = u.node_id WHERE u.label = 'User'"""
+
+GRAPH_RULE_COUNTS_SQL = f"""WITH st AS ({EDGE_LOAD_STATUS_SQL})
+SELECT 'unknown_type' AS rule, count(*) AS violations FROM st WHERE status = 'unknown_type'
+UNION ALL SELECT 'missing_endpoint', count(*) FROM st WHERE status = 'missing_endpoint'
+UNION ALL SELECT 'wrong_label', count(*) FROM st WHERE status = 'wrong_label'
+UNION ALL SELECT 'self_follow', count(*) FROM social_edges WHERE rel_type = 'FOLLOWS' AND src = dst
+UNION ALL SELECT 'parallel_edge', CAST(COALESCE(sum(n - 1), 0) AS BIGINT) FROM
+  (SELECT count(*) AS n FROM social_edges GROUP BY src, dst, rel_type)
+UNION ALL SELECT 'null_key', count(*) FROM social_nodes WHERE key IS NULL
+UNION ALL SELECT 'shared_user_key', count(*) FROM social_nodes WHERE label = 'User' AND key IN
+  (SELECT key FROM social_nodes WHERE label = 'User' AND key IS NOT NULL GROUP BY key HAVING count(*) > 1)
+UNION ALL SELECT 'orphan_photo', count(*) FROM social_nodes WHERE label = 'Photo'
+  AND node_id NOT IN (SELECT dst FROM social_edges WHERE rel_type = 'POSTED')
+UNION ALL SELECT 'multi_poster', count(*) FROM social_nodes WHERE label = 'Photo' AND node_id IN
+  (SELECT dst FROM social_edges WHERE rel_type = 'POSTED' GROUP BY dst HAVING count(DISTINCT src) >= 2)"""
+
+MUTUAL_FOLLOW_PAIRS_SQL = f"""SELECT a.src AS user_a, a.dst AS user_b FROM {_UU_FOLLOWS} a JOIN {_UU_FOLLOWS} b
+ON b.src = a.dst AND b.dst = a.src WHERE a.src < a.dst"""
+
+TRIANGLES_PER_USER_SQL = f"""WITH nb AS {_NEIGHBOURS},
+t AS (SELECT n1.u, count(*) AS c FROM nb n1 JOIN nb n2 ON n2.u = n1.u AND n1.v < n2.v
+      JOIN nb n3 ON n3.u = n1.v AND n3.v = n2.v GROUP BY n1.u)
+SELECT u.node_id AS user_id, CAST(COALESCE(t.c, 0) AS BIGINT) AS triangles
+FROM social_nodes u LEFT JOIN t ON t.u = u.node_id WHERE u.label = 'User'"""
+
+TOP_TEN_LIKED_PHOTOS_SQL = """SELECT CAST(row_number() OVER (ORDER BY likes DESC, photo_id) AS INTEGER) AS rank, * FROM (
+  SELECT p.node_id AS photo_id, p.key AS filename,
+         (SELECT count(*) FROM social_edges l WHERE l.rel_type = 'LIKED' AND l.dst = p.node_id
+            AND l.src IN (SELECT node_id FROM social_nodes)) AS likes
+  FROM social_nodes p WHERE p.label = 'Photo' ORDER BY likes DESC, photo_id LIMIT 10)"""
