@@ -39,7 +39,7 @@ from tessera.operators.warehouse import (
     visits_by_gym_month_day_part as report_visits,
     warehouse_rule_counts,
 )
-from tessera.plans.gym_load import CALENDAR_END, CALENDAR_START, VisitLoad
+from tessera.plans.gym_load import CALENDAR_END, CALENDAR_START, StopRequested, VisitLoad, stop_at
 from tessera.session import new_run_dir
 from tessera.sources.sinks import read_back, snapshot, write_table
 from tessera.sources.tables import STAGING_COLUMNS, STAGING_VISITS, Tables
@@ -207,21 +207,6 @@ def gym_visit_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return VisitLoad(spark, tables_dir, new_run_dir(spark, "visit_batch")).run(batches=[1])
 
 
-class StopRequested(RuntimeError):
-    """Raised by a stop hook to interrupt a load at a chosen point."""
-
-
-def stop_at(stage: str, batch: int):
-    """A load hook that interrupts the run once, when it reaches ``stage`` of ``batch``."""
-    fired = {"done": False}
-
-    def hook(s: str, b: int) -> None:
-        if not fired["done"] and s == stage and b == batch:
-            fired["done"] = True
-            raise StopRequested(f"stopped at {stage} of batch {batch}")
-    return hook
-
-
 def gym_visit_load_restart(spark: SparkSession, tables_dir: str, stage: str = "facts", batch: int | None = None) -> DataFrame:
     """The load stopped once mid-batch (after its facts are written, before its marker) and resumed.
 
