@@ -148,9 +148,13 @@ def map_bookings(fn) -> Column:
     return F.transform("rooms", lambda r: r.withField("bookings", fn(r["bookings"])))
 
 
-def pull_bookings_with_guest(docs: DataFrame, name: str) -> DataFrame:
-    """Remove every whole booking having a guest entry named ``name``; rooms stay, maybe empty."""
-    keep = lambda b: ~booking_has_guest(b, name, False)
+def pull_bookings_with_guest(docs: DataFrame, name: str, reserved_only: bool = False) -> DataFrame:
+    """Remove every whole booking having a guest entry named ``name``; rooms stay, maybe empty.
+
+    With ``reserved_only`` a booking goes only when that same guest entry also
+    made the reservation (a cancellation by the reserving guest).
+    """
+    keep = lambda b: ~booking_has_guest(b, name, reserved_only)
     return docs.withColumn("rooms", map_bookings(lambda bs: F.filter(bs, keep)))
 
 
