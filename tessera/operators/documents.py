@@ -41,6 +41,14 @@ HOTEL = T.StructType([
     T.StructField("hotel_name", T.StringType()),
     T.StructField("rooms", T.ArrayType(ROOM)),
 ])
+COLLECTION = T.StructType([
+    T.StructField("line_no", T.LongType()),
+    T.StructField("exported_at", T.TimestampNTZType()),
+    T.StructField("oid", T.StringType()),
+    T.StructField("hotel_id", T.IntegerType()),
+    T.StructField("hotel_name", T.StringType()),
+    T.StructField("rooms", T.ArrayType(ROOM)),
+])
 CORRUPT = "_corrupt"
 PARSE_SCHEMA = T.StructType(HOTEL.fields + [T.StructField(CORRUPT, T.StringType())])
 

@@ -59,3 +59,9 @@ def move_log_game_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = game_report(written, moves)
     write_table(report, f"{run}/games")
     return read_back(spark, f"{run}/games", report.schema)
+
+
+def move_log_stream_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdicts kept current by a stream over the move attempts."""
+    from tessera.streaming.jobs import move_audit_stream
+    return move_audit_stream(spark, tables_dir, new_run_dir(spark, "move_stream"))

@@ -184,7 +184,7 @@ class VisitLoad:
         return (self.spark.read.schema(WORK_SCHEMA).parquet(self._p("work", batch))
                 .where(F.col("destination") == "quarantine").select(WIDE_COLUMNS))
 
-    def _empty_wide(self) -> DataFrame:
+    def empty_quarantine(self) -> DataFrame:
         return self.spark.createDataFrame([], STAGING_WIDE)
 
     # ------------------------------------------------------------ one batch
@@ -277,7 +277,7 @@ class VisitLoad:
             if b in done:
                 max_visit_id = max(max_visit_id, done[b][0])
             else:
-                carried = self.quarantine(previous) if previous is not None else self._empty_wide()
+                carried = self.quarantine(previous) if previous is not None else self.empty_quarantine()
                 rows = staging.where(F.col("batch_no") == b)
                 max_visit_id, _ = self.run_batch(b, rows, carried, max_visit_id)
             previous = b

@@ -123,3 +123,9 @@ def hotel_docs_rewrite(spark: SparkSession, tables_dir: str, pull_guest: str = D
     export = f"{new_run_dir(spark, 'export')}/hotel_docs_json"
     write_table(docs_ops.to_export(stored), export, fmt="text")
     return docs_ops.flatten(stored, keep_line_no=False)
+
+
+def hotel_docs_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The collection kept current by a stream over the export lines."""
+    from tessera.streaming.jobs import hotel_upsert_stream
+    return hotel_upsert_stream(spark, tables_dir, new_run_dir(spark, "docs_stream"))

@@ -247,3 +247,13 @@ TOP_TEN_LIKED_PHOTOS_SQL = """SELECT CAST(row_number() OVER (ORDER BY likes DESC
          (SELECT count(*) FROM social_edges l WHERE l.rel_type = 'LIKED' AND l.dst = p.node_id
             AND l.src IN (SELECT node_id FROM social_nodes)) AS likes
   FROM social_nodes p WHERE p.label = 'Photo' ORDER BY likes DESC, photo_id LIMIT 10)"""
+
+
+def like_stream_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Like counts per photo and day, kept by a stream over the edges."""
+    from tessera.streaming.jobs import like_counts_stream
+    return like_counts_stream(spark, tables_dir, new_run_dir(spark, "like_stream"))
+
+
+LIKES_PER_PHOTO_AND_DAY_SQL = """SELECT dst, CAST(created_at AS DATE) AS like_date, count(*) AS likes
+FROM social_edges WHERE rel_type = 'LIKED' GROUP BY dst, CAST(created_at AS DATE)"""

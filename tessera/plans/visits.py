@@ -403,3 +403,21 @@ STAGING_FIRST_TWO_BATCHES_SQL = """SELECT * REPLACE (COALESCE(require_manual_pro
 FROM staging_visits WHERE batch_no IN (1, 2)"""
 
 STAGING_UNCHANGED_SQL = "SELECT * FROM staging_visits"
+
+
+# ---------------------------------------------------------------- streaming
+
+def visit_stream_gym_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row and member counts per gym and day, kept by a stream over the staging feed."""
+    from tessera.streaming.jobs import gym_day_counts
+    return gym_day_counts(spark, tables_dir, new_run_dir(spark, "gym_day_stream"))
+
+
+def gym_visit_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The incremental load run as a stream over the staging feed."""
+    from tessera.streaming.jobs import visit_load_stream
+    return visit_load_stream(spark, tables_dir, tables_dir, new_run_dir(spark, "visit_stream"))
+
+
+GYM_DAY_ROW_AND_MEMBER_COUNTS_SQL = """SELECT gym_code, visit_date, count(*) AS rows, count(DISTINCT personal_code) AS members
+FROM staging_visits WHERE gym_code IS NOT NULL AND visit_date IS NOT NULL GROUP BY gym_code, visit_date"""
