@@ -257,3 +257,10 @@ def like_stream_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 LIKES_PER_PHOTO_AND_DAY_SQL = """SELECT dst, CAST(created_at AS DATE) AS like_date, count(*) AS likes
 FROM social_edges WHERE rel_type = 'LIKED' GROUP BY dst, CAST(created_at AS DATE)"""
+
+
+def follow_link_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance-two user pairs before a time cutoff, whether they follow after it, and the predicted probability."""
+    from tessera.operators.learning import follow_predictions
+    nodes, edges = _graph(spark, tables_dir)
+    return follow_predictions(edges, nodes)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import approx
-from tessera.operators.common import assign_keys, max_or
+from tessera.operators.common import assign_keys, checkpointed, max_or
 from tessera.operators.staging import (
     COUNTER,
     FLAG,
@@ -421,3 +421,18 @@ def gym_visit_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 GYM_DAY_ROW_AND_MEMBER_COUNTS_SQL = """SELECT gym_code, visit_date, count(*) AS rows, count(DISTINCT personal_code) AS members
 FROM staging_visits WHERE gym_code IS NOT NULL AND visit_date IS NOT NULL GROUP BY gym_code, visit_date"""
+
+
+# ---------------------------------------------------------------- learning
+
+def manual_review_predictor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per staging row, whether the load left it held for review and the probability predicted on arrival.
+
+    The labels come from a full incremental load; the model sees only what is
+    known when the row arrives.  One row in five (by id hash) is held out.
+    """
+    from tessera.operators.learning import review_predictions
+    t = Tables(spark, tables_dir)
+    load = VisitLoad(spark, tables_dir, new_run_dir(spark, "review_labels"))
+    outcomes = checkpointed(load.run())
+    return review_predictions(t.staging_visits, t.members, t.gyms, load.calendar(), outcomes)
