@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.session import ensure_checkpoint_dir
@@ -39,7 +39,7 @@ def checkpointed(df: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def assign_keys(df: DataFrame, order_by: list[str] | str, key: str, start: Column | int = 0,
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, with_count: bool = False):
     """Number the rows ``start + 1, start + 2, ...`` in increasing ``order_by`` order.
 
     A global ``row_number`` would pull every row into one task.  Instead the
@@ -47,10 +47,11 @@ def assign_keys(df: DataFrame, order_by: list[str] | str, key: str, start: Colum
     partition; each row's place inside its partition comes from
     ``monotonically_increasing_id`` (partition index in the high bits, row
     index in the low 33 bits), and each partition's offset is the sum of the
-    earlier partitions' counts, a table of at most one row per partition.
-    The partitioned rows are checkpointed so that a recomputed task sees the
-    same partition boundaries.  ``order_by`` must identify a row uniquely for
-    the numbering to be reproducible.
+    earlier partitions' counts, a table of at most one row per partition that
+    is brought to the driver and broadcast back.  The partitioned rows are
+    materialised first so that every later use sees the same partition
+    boundaries.  ``order_by`` must identify a row uniquely for the numbering to
+    be reproducible.  With ``with_count`` the row count comes back too.
     """
     cols = [order_by] if isinstance(order_by, str) else list(order_by)
     spark = df.sparkSession
@@ -62,18 +63,19 @@ def assign_keys(df: DataFrame, order_by: list[str] | str, key: str, start: Colum
         .withColumn("_kl", F.monotonically_increasing_id() - F.shiftleft(F.col("_kp").cast("long"), 33))
     )
     ranged = checkpointed(ranged)
-    offsets = (
-        ranged.groupBy("_kp").agg(F.count(F.lit(1)).alias("_kn"))
-        .withColumn("_ko", F.coalesce(
-            F.sum("_kn").over(Window.orderBy("_kp").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .select("_kp", "_ko")
-    )
+    counts = sorted((r[0], r[1]) for r in ranged.groupBy("_kp").agg(F.count(F.lit(1))).collect())
+    offsets, total = [], 0
+    for part, c in counts:
+        offsets.append((part, total))
+        total += c
+    table = spark.createDataFrame(offsets, "_kp int, _ko long")
     start_col = start if isinstance(start, Column) else F.lit(start)
-    return (
-        ranged.join(F.broadcast(offsets), "_kp")
+    keyed = (
+        ranged.join(F.broadcast(table), "_kp")
         .withColumn(key, (start_col.cast("long") + F.col("_ko") + F.col("_kl") + F.lit(1)).cast("long"))
         .drop("_kp", "_kl", "_ko")
     )
+    return (keyed, total) if with_count else keyed
 
 
 def max_or(df: DataFrame, column: str, default: int = 0) -> int:

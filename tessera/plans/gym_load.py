@@ -135,6 +135,7 @@ class VisitLoad:
         self.calendar_range = calendar_range
         self.hook = hook or (lambda stage, batch: None)
         self._calendar: DataFrame | None = None
+        self._done: dict[int, tuple[int, int]] | None = None
         self._lookups: dict[str, DataFrame] | None = None
 
     # ------------------------------------------------------------ paths
@@ -153,22 +154,25 @@ class VisitLoad:
         return self._calendar
 
     def committed(self) -> dict[int, tuple[int, int]]:
-        """Finished batches: batch_no -> (largest visit_id after it, facts it added)."""
-        path = self._p("committed")
-        if not _exists(self.spark, path):
-            return {}
-        rows = self.spark.read.schema(MARKER_SCHEMA).parquet(path).collect()
-        return {r.batch_no: (r.max_visit_id, r.new_facts) for r in rows}
+        """Finished batches: batch_no -> (largest visit_id after it, facts it added).
+
+        Read from the markers once per load object (one row per batch), then
+        kept up to date as this object finishes batches.
+        """
+        if self._done is None:
+            path = self._p("committed")
+            rows = self.spark.read.schema(MARKER_SCHEMA).parquet(path).collect() if _exists(self.spark, path) else []
+            self._done = {r.batch_no: (r.max_visit_id, r.new_facts) for r in rows}
+        return dict(self._done)
 
     def new_facts(self, before: int | None = None) -> DataFrame:
         """Facts appended by the load, from committed batches below ``before`` when given."""
         path = self._p("facts")
         schema = T.StructType(FACT_SCHEMA.fields + [T.StructField("batch_no", T.IntegerType())])
-        if not _exists(self.spark, path):
+        done = sorted(b for b in self.committed() if before is None or b < before)
+        if not done:
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).parquet(path)
-        done = sorted(self.committed())
-        df = df.where(F.col("batch_no").isin(done)) if done else df.where(F.lit(False))
+        df = self.spark.read.schema(schema).parquet(path).where(F.col("batch_no").isin(done))
         if before is not None:
             df = df.where(F.col("batch_no") < before)
         return df
@@ -214,20 +218,27 @@ class VisitLoad:
         ws = flag_unknown_dimensions(flag_identity_mismatch(derive_duration_and_day_part(flag_invalid_interval(ws))))
         ws = ws.withColumns({c: F.when(F.col("_kept"), F.col(c)).otherwise(F.col(f"_was_{c}")) for c in before})
         ws = ws.withColumns({"gym_id": F.col("_gym_id"), "member_id": F.col("_m_id"), "visit_date_key": F.col("visit_date")})
-        # Both outputs below branch from here.
-        ws = checkpointed(ws)
 
+        # One left join against the stored facts decides fact or already
+        # loaded.  Rows that are no candidates get a day-part key no fact can
+        # have, unique per row, so they neither match nor pile up on one key.
         is_candidate = F.col("_kept") & (F.col(FLAG) == 0)
-        stored = stored_facts.select(*FACT_MATCH_KEYS).distinct().withColumn("_stored", F.lit(True))
-        clean = (ws.where(is_candidate).join(stored, FACT_MATCH_KEYS, "left")
-                 .withColumn("destination", F.when(F.col("_stored"), F.lit("already_loaded")).otherwise(F.lit("fact"))))
-        rest = ws.where(~is_candidate)
-        held = requeue(rest.where(F.col("_kept"))).withColumn("destination", F.lit("quarantine"))
-        dups = rest.where(~F.col("_kept")).withColumn("destination", F.lit("duplicate"))
-
+        probe = F.when(is_candidate, F.col("day_part")).otherwise(F.concat(F.lit("\u0000"), F.col("v_id").cast("string")))
+        stored = (stored_facts.select(*FACT_MATCH_KEYS).distinct()
+                  .withColumnRenamed("day_part", "_probe").withColumn("_stored", F.lit(True)))
+        joined = ws.withColumn("_probe", probe).join(stored, [*FACT_MATCH_KEYS[:-1], "_probe"], "left")
+        destination = (F.when(~F.col("_kept"), F.lit("duplicate"))
+                       .when(F.col(FLAG) != 0, F.lit("quarantine"))
+                       .when(F.col("_stored"), F.lit("already_loaded"))
+                       .otherwise(F.lit("fact")))
+        held = F.col("destination") == "quarantine"
+        out = joined.withColumn("destination", destination).withColumns({
+            # Held rows leave requeued: one more pass counted and the flag cleared.
+            COUNTER: F.when(held, F.coalesce(F.col(COUNTER), F.lit(0)) + 1).otherwise(F.col(COUNTER)).cast("int"),
+            FLAG: F.when(held, F.lit(0)).otherwise(F.col(FLAG)),
+        })
         cols = [*WIDE_COLUMNS, "gym_id", "member_id", "destination"]
-        return (clean.select(cols).unionByName(held.select(cols)).unionByName(dups.select(cols))
-                .withColumn("left_batch", F.lit(batch).cast("int")))
+        return out.select(cols).withColumn("left_batch", F.lit(batch).cast("int"))
 
     def run_batch(self, batch: int, rows: DataFrame, carried: DataFrame, max_visit_id: int) -> tuple[int, int]:
         """Process one batch; returns (largest visit_id afterwards, facts added).
@@ -249,14 +260,15 @@ class VisitLoad:
         work = self.spark.read.schema(WORK_SCHEMA).parquet(work_path)
 
         new = work.where(F.col("destination") == "fact").withColumn("visit_date_key", F.col("visit_date"))
-        keyed = assign_keys(new, "v_id", "visit_id", start=max_visit_id)
+        keyed, n_new = assign_keys(new, "v_id", "visit_id", start=max_visit_id, with_count=True)
         write_table(keyed.select([f.name for f in FACT_SCHEMA.fields]), self._p("facts", batch), mode="overwrite")
         self.hook("facts", batch)
-        n_new = self.spark.read.schema(FACT_SCHEMA).parquet(self._p("facts", batch)).count()
         new_max = max_visit_id + n_new
 
         marker = self.spark.createDataFrame([(batch, new_max, n_new)], MARKER_SCHEMA)
         write_table(marker.coalesce(1), self._p("committed", batch), mode="overwrite")
+        self.committed()
+        self._done[batch] = (new_max, n_new)
         self.hook("committed", batch)
         return new_max, n_new
 
