@@ -13,14 +13,18 @@ from tessera.session import ensure_checkpoint_dir
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; counts at most ``max_rows + 1`` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` for a shuffle join.
 
     The check counts at most ``max_rows + 1`` rows, so it stays cheap even when
     the table turns out to be large.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def checkpointed(df: DataFrame, path: str | None = None) -> DataFrame:

@@ -296,32 +296,38 @@ def triangle_counts(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             .select("user_id", F.coalesce(F.col("triangles"), F.lit(0)).cast("long").alias("triangles")))
 
 
-def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-9,
-             max_iter: int = 200) -> DataFrame:
+def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-6,
+             max_iter: int = 300) -> DataFrame:
     """PageRank of users over distinct user-to-user follows, dangling mass spread evenly.
 
     Iterates r <- (1-d)/N + d * (incoming share + D/N) until the largest change
-    of any rank falls below ``tol`` times 1/N.  Each iteration is one join of
-    ranks to edges and one map-side combined sum per target, and its ranks are
-    written out so the next iteration starts from files.
+    of any rank falls below ``tol`` times 1/N; the remaining error is then a
+    few ``tol`` relative to the smallest possible rank (1-d)/N.  Each
+    iteration is one job that joins ranks to edges, sums the shares per target
+    (combined map-side, so a much-followed user costs no more than others) and
+    writes the new ranks, plus one aggregate for the largest change and the
+    dangling mass.
     """
     u = ids(users(nodes), "v")
     n = u.count()
     e = user_follows(edges, nodes, drop_self=True).select(F.col("src").alias("u"), F.col("dst").alias("v"))
     outdeg = checkpointed(e.groupBy("u").agg(F.count(F.lit(1)).alias("out")))
     e = checkpointed(e.join(outdeg, "u").select("u", "v", (F.lit(1.0) / F.col("out")).alias("w")))
-    ranks = checkpointed(u.select("v", F.lit(1.0 / n).alias("r")))
-    has_out = outdeg.select(F.col("u").alias("v"), F.lit(True).alias("_out"))
+    ranks = checkpointed(u.join(outdeg.select(F.col("u").alias("v"), F.lit(False).alias("_d")), "v", "left")
+                         .select("v", F.lit(1.0 / n).alias("r"), F.coalesce(F.col("_d"), F.lit(True)).alias("dangles")))
+    dangling = ranks.agg(F.sum(F.when(F.col("dangles"), F.col("r")))).first()[0] or 0.0
     for _ in range(max_iter):
-        dangling = ranks.join(has_out, "v", "left").where(F.col("_out").isNull()).agg(F.sum("r")).first()[0] or 0.0
         contrib = (e.join(ranks.select(F.col("v").alias("u"), "r"), "u")
                    .groupBy("v").agg(F.sum(F.col("r") * F.col("w")).alias("in")))
         base = (1.0 - damping) / n + damping * dangling / n
-        new = checkpointed(ranks.select("v").join(contrib, "v", "left")
-                           .select("v", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("in"), F.lit(0.0))).alias("r")))
-        delta = new.join(ranks.select("v", F.col("r").alias("old")), "v").agg(F.max(F.abs(F.col("r") - F.col("old")))).first()[0]
-        ranks = new
-        if delta is None or delta < tol / n:
+        ranks = checkpointed(ranks.join(contrib, "v", "left").select(
+            "v", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("in"), F.lit(0.0))).alias("r"), "dangles",
+            F.col("r").alias("prev")))
+        stats = ranks.agg(F.max(F.abs(F.col("r") - F.col("prev"))).alias("delta"),
+                          F.sum(F.when(F.col("dangles"), F.col("r"))).alias("dangling")).first()
+        ranks = ranks.drop("prev")
+        dangling = stats["dangling"] or 0.0
+        if stats["delta"] is None or stats["delta"] < tol / n:
             break
     return ranks.select(F.col("v").alias("user_id"), F.col("r").alias("rank"))
 

@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.common import bounded_broadcast, checkpointed
+from tessera.operators.common import bounded_broadcast, checkpointed, fits_broadcast
 
 EMPTY_BOARD = "........."
 MAX_MOVES = 9
@@ -96,7 +96,6 @@ def accepted_moves(attempts: DataFrame, max_rounds: int = MAX_MOVES) -> DataFram
     ``attempts`` is the output of ``distinct_attempts``.  Every game appears,
     with an empty array when it has no accepted move.
     """
-    spark = attempts.sparkSession
     empty = F.lit(EMPTY_BOARD)
     state = attempts.select("game_id").distinct().select(
         "game_id",
@@ -108,9 +107,12 @@ def accepted_moves(attempts: DataFrame, max_rounds: int = MAX_MOVES) -> DataFram
         F.lit(True).alias("live"),
     )
     state = checkpointed(state)
+    # The live games of any round are a subset of all games, so one size
+    # check decides the join strategy for every round.
+    small = fits_broadcast(state)
     for _ in range(max_rounds):
-        live = bounded_broadcast(state.where(F.col("live") & (F.col("n") < MAX_MOVES))
-                                 .select("game_id", "board", "last_mark", "n", "last_seq"))
+        live = state.where(F.col("live") & (F.col("n") < MAX_MOVES)).select("game_id", "board", "last_mark", "n", "last_seq")
+        live = F.broadcast(live) if small else live
         judged = attempts.join(live, "game_id").where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
         occupied = F.coalesce(_cell(F.col("board"), F.col("cell")) != F.lit("."), F.lit(False))
         nxt = (
