@@ -9,6 +9,7 @@ single key out to a large share of the graph.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,6 +50,18 @@ def user_follows(edges: DataFrame, nodes: DataFrame, distinct: bool = True, drop
     return f.distinct() if distinct else f
 
 
+def co_partitioned(df: DataFrame, key: str) -> DataFrame:
+    """``df`` hash-partitioned on ``key`` and kept in executor memory (spilling to disk).
+
+    Iterative jobs join the same static edge table to a changing vertex table
+    every round; with the edges already partitioned and cached on the join
+    key, each round shuffles only the small vertex table.  A lost block is
+    rebuilt from the written table behind ``df``.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, key).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def neighbours(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Undirected user adjacency ``(u, v)``, both directions, without self-loops or repeats."""
     f = user_follows(edges, nodes, distinct=False, drop_self=True)
@@ -312,7 +325,7 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
     n = u.count()
     e = user_follows(edges, nodes, drop_self=True).select(F.col("src").alias("u"), F.col("dst").alias("v"))
     outdeg = checkpointed(e.groupBy("u").agg(F.count(F.lit(1)).alias("out")))
-    e = checkpointed(e.join(outdeg, "u").select("u", "v", (F.lit(1.0) / F.col("out")).alias("w")))
+    e = co_partitioned(checkpointed(e.join(outdeg, "u").select("u", "v", (F.lit(1.0) / F.col("out")).alias("w"))), "u")
     ranks = checkpointed(u.join(outdeg.select(F.col("u").alias("v"), F.lit(False).alias("_d")), "v", "left")
                          .select("v", F.lit(1.0 / n).alias("r"), F.coalesce(F.col("_d"), F.lit(True)).alias("dangles")))
     dangling = ranks.agg(F.sum(F.when(F.col("dangles"), F.col("r")))).first()[0] or 0.0
@@ -339,7 +352,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_iter: int = 100
     smallest label among itself and its neighbours (a map-side combined
     ``min``), until no label changes.
     """
-    nb = checkpointed(neighbours(edges, nodes))
+    nb = co_partitioned(checkpointed(neighbours(edges, nodes)), "v")
     labels = checkpointed(ids(users(nodes), "u").withColumn("c", F.col("u")))
     for _ in range(max_iter):
         offered = nb.join(labels.select(F.col("u").alias("v"), F.col("c").alias("cv")), "v").groupBy("u").agg(
@@ -363,7 +376,7 @@ def label_propagation(edges: DataFrame, nodes: DataFrame, rounds: int = 5) -> Da
     ``max`` over (count, -label), so a user with a huge neighbourhood is
     reduced map-side like any other.
     """
-    nb = checkpointed(neighbours(edges, nodes))
+    nb = co_partitioned(checkpointed(neighbours(edges, nodes)), "v")
     labels = checkpointed(ids(users(nodes), "u").withColumn("c", F.col("u")))
     for _ in range(rounds):
         votes = (nb.join(labels.select(F.col("u").alias("v"), F.col("c").alias("lab")), "v")

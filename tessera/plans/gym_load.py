@@ -100,6 +100,25 @@ MARKER_SCHEMA = T.StructType([
 Hook = Callable[[str, int], None]
 
 
+def _next_month(d: dt.date) -> dt.date:
+    return dt.date(d.year + d.month // 12, d.month % 12 + 1, 1)
+
+
+def months_of(df: DataFrame, date_col: str, target_col: str):
+    """A predicate on ``target_col`` keeping only the calendar months that ``date_col`` takes in ``df``.
+
+    The distinct months of a batch are few (one small aggregate brought to
+    the driver), and the predicate is a disjunction of date ranges, which the
+    Parquet scan of the stored facts uses to skip row groups of other months.
+    """
+    months = sorted(r[0] for r in df.select(F.trunc(date_col, "MM").alias("m")).where(F.col("m").isNotNull())
+                    .distinct().collect())
+    pred = F.lit(False)
+    for m in months:
+        pred = pred | ((F.col(target_col) >= F.lit(m)) & (F.col(target_col) < F.lit(_next_month(m))))
+    return pred
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
@@ -252,7 +271,7 @@ class VisitLoad:
         arriving = add_work_columns(apply_flag_default(rows)).select(WIDE_COLUMNS)
         working = carried.select(WIDE_COLUMNS).unionByName(arriving)
         stored = self.tables.visit_facts.select(*FACT_MATCH_KEYS).unionByName(
-            self.new_facts(before=batch).select(*FACT_MATCH_KEYS))
+            self.new_facts(before=batch).select(*FACT_MATCH_KEYS)).where(months_of(working, "visit_date", "visit_date_key"))
 
         work_path = self._p("work", batch)
         write_table(self.classify(working, batch, stored), work_path, mode="overwrite", partition_by=["destination"])
