@@ -212,9 +212,13 @@ def merge_split_records(df: DataFrame, mark_filled: bool = False) -> DataFrame:
     row_kind = (F.when(split & F.col("time_out").isNull() & F.col("time_in").isNotNull(), F.lit("o"))
                 .when(split & F.col("time_in").isNull() & F.col("time_out").isNotNull(), F.lit("i")))
     row_t = F.when(F.col("time_out").isNull(), F.col("time_in")).otherwise(F.col("time_out"))
+    # Only rows that ask for a time meet the answers; the others, usually
+    # most of the feed, bypass that shuffle.
+    rowed = df.withColumn("_kind", row_kind).withColumn("_t", row_t)
+    asking = rowed.where(F.col("_kind").isNotNull()).join(answers, [*PAIR_KEYS, "_kind", "_t"], "left")
+    rest = rowed.where(F.col("_kind").isNull()).withColumn("_fill", F.lit(None).cast("int"))
     out = (
-        df.withColumn("_kind", row_kind).withColumn("_t", row_t)
-        .join(answers, [*PAIR_KEYS, "_kind", "_t"], "left")
+        asking.unionByName(rest)
         .withColumn("time_out", F.when((F.col("_kind") == "o") & F.col("_fill").isNotNull(), F.col("_fill"))
                     .otherwise(F.col("time_out")))
         .withColumn("time_in", F.when((F.col("_kind") == "i") & F.col("_fill").isNotNull(), F.col("_fill"))
