@@ -57,7 +57,6 @@ from tessera.operators.staging import (
     merge_split_records,
     prepare_lookups,
     reorder_split_names,
-    requeue,
 )
 from tessera.operators.warehouse import FACT_MATCH_KEYS
 from tessera.sources.sinks import write_table
