@@ -436,3 +436,31 @@ def manual_review_predictor(spark: SparkSession, tables_dir: str) -> DataFrame:
     load = VisitLoad(spark, tables_dir, new_run_dir(spark, "review_labels"))
     outcomes = checkpointed(load.run())
     return review_predictions(t.staging_visits, t.members, t.gyms, load.calendar(), outcomes)
+
+
+# ---------------------------------------------------------------- delivery monitoring
+
+LATE_DELIVERY_DAYS = 7
+
+
+def staging_delivery_lag(spark: SparkSession, tables_dir: str, late_after_days: int = LATE_DELIVERY_DAYS) -> DataFrame:
+    """Per delivery batch and gym code: rows delivered, rows arriving more than ``late_after_days``
+    days after their visit, and the longest lag in days.
+
+    Late check-outs complete held check-ins only if they arrive at all, so a
+    gym whose lag grows is where the review queue will grow.  One aggregate,
+    combined map-side.
+    """
+    s = Tables(spark, tables_dir).staging_visits
+    lag = F.datediff(F.to_date("loaded_at"), F.col("visit_date"))
+    return s.groupBy("batch_no", "gym_code").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(lag > late_after_days).alias("late_rows"),
+        F.max(lag).cast("int").alias("max_lag_days"),
+    )
+
+
+DELIVERY_LAG_PER_BATCH_AND_GYM_SQL = f"""SELECT batch_no, gym_code, count(*) AS rows,
+count(*) FILTER (WHERE date_diff('day', visit_date, CAST(loaded_at AS DATE)) > {LATE_DELIVERY_DAYS}) AS late_rows,
+CAST(max(date_diff('day', visit_date, CAST(loaded_at AS DATE))) AS INTEGER) AS max_lag_days
+FROM staging_visits GROUP BY batch_no, gym_code"""

@@ -35,6 +35,7 @@ CASES = [
     (visits.top_members_per_gym, visits.TOP_MEMBERS_PER_GYM_SQL),
     (visits.staging_batch_append, visits.STAGING_FIRST_TWO_BATCHES_SQL),
     (visits.staging_snapshot_write, visits.STAGING_UNCHANGED_SQL),
+    (visits.staging_delivery_lag, visits.DELIVERY_LAG_PER_BATCH_AND_GYM_SQL),
     (social.social_graph_load, social.EDGE_LOAD_STATUS_SQL),
     (social.missing_node_create, social.NODES_WITH_FOLLOW_PLACEHOLDERS_SQL),
     (social.comment_text_set, social.EDGES_WITH_COMMENT_SET_SQL),
