@@ -93,3 +93,23 @@ def test_filters_and_columns_reach_the_scan(spark):
     rows = (spark.read.parquet(f"{data_dir('sf0.001')}/staging_visits.parquet").where(F.col("batch_no") == 3)
             .select("v_id"))
     assert "PushedFilters: [IsNotNull(batch_no), EqualTo(batch_no,3)]" in physical(rows)
+
+
+@pytest.mark.parametrize("parts", [1, 17])
+def test_results_do_not_depend_on_partitioning(spark, parts):
+    from oracle import rows_of_spark
+    from tessera.operators import movelog
+    from tessera.operators.staging import annotate, dedup_keep_first, merge_split_records, strip
+    from tessera.sources.tables import read_table
+
+    folder = data_dir("sf0.001")
+    staging = read_table(spark, folder, "staging_visits")
+    gyms = read_table(spark, folder, "gyms")
+    moves = read_table(spark, folder, "move_attempts")
+
+    def merged(df):
+        return strip(merge_split_records(annotate(df, gyms=gyms)))
+    assert rows_of_spark(merged(staging.repartition(parts))) == rows_of_spark(merged(staging))
+    assert rows_of_spark(dedup_keep_first(staging.repartition(parts))) == rows_of_spark(dedup_keep_first(staging))
+    assert (rows_of_spark(movelog.audit(moves.repartition(parts))[0])
+            == rows_of_spark(movelog.audit(moves)[0]))
