@@ -113,3 +113,16 @@ def test_results_do_not_depend_on_partitioning(spark, parts):
     assert rows_of_spark(dedup_keep_first(staging.repartition(parts))) == rows_of_spark(dedup_keep_first(staging))
     assert (rows_of_spark(movelog.audit(moves.repartition(parts))[0])
             == rows_of_spark(movelog.audit(moves)[0]))
+
+
+def test_hot_key_steps_combine_map_side(spark):
+    from tessera.operators.movelog import distinct_attempts
+    from tessera.operators.staging import dedup_keep_first
+    from tessera.sources.tables import read_table
+
+    folder = data_dir("sf0.001")
+    dedup = physical(dedup_keep_first(read_table(spark, folder, "staging_visits")))
+    assert "partial_min(v_id" in dedup and "Window" not in dedup
+    attempts = distinct_attempts(read_table(spark, folder, "move_attempts"))
+    first_accepted = attempts.groupBy("game_id").agg(F.min_by(F.struct("seq", "cell"), F.col("seq")))
+    assert "partial_min_by" in physical(first_accepted)
