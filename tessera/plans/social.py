@@ -150,7 +150,7 @@ def follower_count_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.distinct_estimate(follows, ["dst"], "src", "followers_est")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the results
 # DuckDB statements over views named like the input tables, stating what the
 # jobs above return with their default parameters.
 

@@ -277,7 +277,7 @@ def visit_duration_quantiles_approx(spark: SparkSession, tables_dir: str) -> Dat
 
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the results
 # DuckDB statements over views named like the input tables, stating what the
 # single-step jobs above return.  Tests compare each job with its statement.
 
