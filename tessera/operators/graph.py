@@ -194,6 +194,25 @@ def recommend_co_followers(edges: DataFrame, nodes: DataFrame, seeds: DataFrame)
     return _named(_exclude_followed(c, edges, nodes, seeds, "c"), nodes, "c")
 
 
+def ranked_co_follower_recs(edges: DataFrame, nodes: DataFrame, seeds: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` co-follower recommendations per seed sharing most followed accounts, ties to the smaller id.
+
+    Shared accounts are counted per (seed, candidate) by an aggregate; the
+    ranking keeps ``k`` rows per seed, which Spark applies within each map
+    partition before the window's shuffle, so a seed with a huge candidate
+    list still moves only ``k`` rows per partition.
+    """
+    f = user_follows(edges, nodes)
+    via = _followed_by_seeds(edges, nodes, seeds)
+    shared = (via.join(f.select(F.col("dst").alias("m"), F.col("src").alias("c")), "m")
+              .where(F.col("c") != F.col("seed")).groupBy("seed", "c").agg(F.count(F.lit(1)).alias("shared")))
+    cands = _exclude_followed(shared, edges, nodes, seeds, "c")
+    w = Window.partitionBy("seed").orderBy(F.col("shared").desc(), F.col("c").asc())
+    top = cands.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    names = users(nodes).select(F.col("node_id").alias("c"), F.col("key").alias("recommended_name"))
+    return top.join(names, "c").select("seed", "rank", F.col("c").alias("recommended"), "recommended_name", "shared")
+
+
 def recommend_via_peers(edges: DataFrame, nodes: DataFrame, seeds: DataFrame) -> DataFrame:
     """Accounts followed by the seed's co-followers, minus the seed and those it already follows.
 

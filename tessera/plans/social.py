@@ -94,6 +94,12 @@ def follow_recs_co_followers(spark: SparkSession, tables_dir: str, user: str = D
     return graph.recommend_co_followers(edges, nodes, graph.seeds_by_key(nodes, user))
 
 
+def follow_recs_ranked(spark: SparkSession, tables_dir: str, user: str = DEFAULT_USER) -> DataFrame:
+    """The ten co-follower recommendations for a named user sharing most followed accounts."""
+    nodes, edges = _graph(spark, tables_dir)
+    return graph.ranked_co_follower_recs(edges, nodes, graph.seeds_by_key(nodes, user))
+
+
 def follow_recs_via_peers(spark: SparkSession, tables_dir: str, user: str = DEFAULT_USER) -> DataFrame:
     nodes, edges = _graph(spark, tables_dir)
     return graph.recommend_via_peers(edges, nodes, graph.seeds_by_key(nodes, user))
@@ -264,3 +270,13 @@ def follow_link_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tessera.operators.learning import follow_predictions
     nodes, edges = _graph(spark, tables_dir)
     return follow_predictions(edges, nodes)
+
+
+RANKED_CO_FOLLOWER_RECS_SQL = f"""WITH c AS (SELECT s.src AS seed, c.src AS recommended, count(*) AS shared
+  FROM {_UU_FOLLOWS} s JOIN {_UU_FOLLOWS} c ON c.dst = s.dst
+  WHERE s.src IN {_SEEDS} AND c.src <> s.src
+    AND NOT EXISTS (SELECT 1 FROM {_UU_FOLLOWS} x WHERE x.src = s.src AND x.dst = c.src)
+  GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY seed ORDER BY shared DESC, recommended) AS INTEGER) AS rank FROM c)
+SELECT r.seed, r.rank, r.recommended, n.key AS recommended_name, r.shared
+FROM r JOIN social_nodes n ON n.node_id = r.recommended WHERE r.rank <= 10"""

@@ -44,6 +44,7 @@ CASES = [
     (social.photo_likes_for_user, social.LIKES_RECEIVED_SQL),
     (social.follow_recs_co_followers, social.CO_FOLLOWER_RECS_SQL),
     (social.follow_recs_via_peers, social.PEER_FOLLOW_RECS_SQL),
+    (social.follow_recs_ranked, social.RANKED_CO_FOLLOWER_RECS_SQL),
     (social.follow_reach_within_hops, social.REACH_WITHIN_THREE_HOPS_SQL),
     (social.user_activity_summary, social.USER_ACTIVITY_SQL),
     (social.graph_integrity_check, social.GRAPH_RULE_COUNTS_SQL),
