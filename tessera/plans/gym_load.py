@@ -227,6 +227,9 @@ class VisitLoad:
         # The duplicate check reads the merged rows twice; materialising them
         # keeps the member join and the merge from running twice.
         ws = checkpointed(merge_split_records(ws))
+        # Only stored facts of the months this working set touches can equal
+        # one of its rows; the months come from the rows just written.
+        stored_facts = stored_facts.where(months_of(ws, "visit_date", "visit_date_key"))
         ws = mark_duplicates(ws)
 
         # A row removed as a copy leaves with the values it had at that point,
@@ -270,7 +273,7 @@ class VisitLoad:
         arriving = add_work_columns(apply_flag_default(rows)).select(WIDE_COLUMNS)
         working = carried.select(WIDE_COLUMNS).unionByName(arriving)
         stored = self.tables.visit_facts.select(*FACT_MATCH_KEYS).unionByName(
-            self.new_facts(before=batch).select(*FACT_MATCH_KEYS)).where(months_of(working, "visit_date", "visit_date_key"))
+            self.new_facts(before=batch).select(*FACT_MATCH_KEYS))
 
         work_path = self._p("work", batch)
         write_table(self.classify(working, batch, stored), work_path, mode="overwrite", partition_by=["destination"])
