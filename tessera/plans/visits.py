@@ -78,6 +78,7 @@ def staging_batch_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staging_columns_add(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging rows with the pass counter, day part and duration work columns added as NULL."""
     return add_work_columns(Tables(spark, tables_dir).staging_visits)
 
 
@@ -95,11 +96,13 @@ def fact_key_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def warehouse_constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offending rows per declared key, domain and reference rule of staging and warehouse tables."""
     t = Tables(spark, tables_dir)
     return warehouse_rule_counts(t.staging_visits, t.members, t.gyms, t.calendar_days, t.visit_facts)
 
 
 def staging_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL count and exact distinct count of every staging column."""
     from tessera.operators.profile import column_profile
     return column_profile(Tables(spark, tables_dir).staging_visits)
 
@@ -107,16 +110,19 @@ def staging_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- single cleansing steps
 
 def visitor_name_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A NULL visitor name becomes the member's ``last first``; other names are untouched."""
     t = Tables(spark, tables_dir)
     return staging_only(strip(fill_visitor_name(annotate(t.staging_visits, members=t.members))))
 
 
 def visitor_name_reorder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names from split-row gyms swapped from ``first last`` to ``last first``."""
     t = Tables(spark, tables_dir)
     return staging_only(strip(reorder_split_names(annotate(t.staging_visits, gyms=t.gyms))))
 
 
 def split_visit_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split check-in and check-out rows completed from the other half of the same visit."""
     t = Tables(spark, tables_dir)
     return staging_only(strip(merge_split_records(annotate(t.staging_visits, gyms=t.gyms))))
 
@@ -129,10 +135,12 @@ def split_visit_merge_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staging_dedup_first(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated visit rows removed, keeping the earliest arrival of each."""
     return staging_only(dedup_keep_first(Tables(spark, tables_dir).staging_visits))
 
 
 def visit_interval_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows missing a time or ending before they start flagged for review."""
     return staging_only(flag_invalid_interval(Tables(spark, tables_dir).staging_visits))
 
 
@@ -141,14 +149,17 @@ def _derived(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def visit_duration_derive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Duration in whole minutes of the rows left unflagged by the interval check."""
     return _derived(spark, tables_dir).select("v_id", FLAG, "visit_duration")
 
 
 def visit_day_part_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Morning, Day or Evening of the rows left unflagged by the interval check."""
     return _derived(spark, tables_dir).select("v_id", FLAG, "day_part")
 
 
 def member_identity_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose personal code does not match the visitor's name flagged for review."""
     t = Tables(spark, tables_dir)
     return staging_only(strip(flag_identity_mismatch(annotate(t.staging_visits, members=t.members))))
 
@@ -159,10 +170,12 @@ def _retained(t: Tables) -> DataFrame:
 
 
 def quarantine_retain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows still needing review after the interval and identity checks."""
     return staging_only(_retained(Tables(spark, tables_dir)))
 
 
 def quarantine_requeue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The retained rows with one processing pass counted and the flag cleared."""
     return staging_only(requeue(_retained(Tables(spark, tables_dir))), [COUNTER])
 
 
@@ -176,6 +189,7 @@ def review_queue_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- loading
 
 def visit_dimension_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean visits with member, gym and date surrogate keys in place of natural keys."""
     t = Tables(spark, tables_dir)
     derived = derive_duration_and_day_part(flag_invalid_interval(t.staging_visits))
     return resolve_dimensions(derived, t.members, t.gyms, _filled_calendar(t))
@@ -251,20 +265,24 @@ def quarantine_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 # ---------------------------------------------------------------- reports
 
 def visits_by_gym_month_day_part(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored visits, minutes and average minutes per gym, month and day part."""
     t = Tables(spark, tables_dir)
     return report_visits(t.visit_facts, t.gyms)
 
 
 def member_visit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per member: visits, minutes, gyms used, first and last visit date."""
     t = Tables(spark, tables_dir)
     return summarise_members(t.visit_facts, t.members)
 
 
 def top_members_per_gym(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three most frequent members of each gym."""
     return rank_members(Tables(spark, tables_dir).visit_facts)
 
 
 def visit_distinct_members_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct members per gym and month, from HLL sketches."""
     s = Tables(spark, tables_dir).staging_visits
     grouped = s.select("gym_code", F.year("visit_date").cast("int").alias("year"),
                        F.month("visit_date").cast("int").alias("month"), "personal_code")
@@ -272,6 +290,7 @@ def visit_distinct_members_approx(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def visit_duration_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile visit duration per gym."""
     f = Tables(spark, tables_dir).visit_facts
     return approx.quantiles(f, "gym_id", "visit_duration", {"p50": 0.5, "p90": 0.9})
 
