@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+import weakref
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +40,27 @@ def checkpointed(df: DataFrame, path: str | None = None) -> DataFrame:
     spark = df.sparkSession
     target = path or f"{ensure_checkpoint_dir(spark)}/tables/{uuid.uuid4().hex}"
     df.write.mode("overwrite").parquet(target)
-    return spark.read.schema(df.schema).parquet(target)
+    saved = spark.read.schema(df.schema).parquet(target)
+    if path is None:
+        _own_tables[saved] = target
+    return saved
+
+
+# Folders written by checkpointed() in this process, by the table read back from them.
+_own_tables: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files behind tables returned by ``checkpointed`` that nothing will read again.
+
+    Only folders that this process made itself are deleted; other tables are left alone.
+    """
+    for table in tables:
+        target = _own_tables.pop(table, None)
+        if target:
+            sc = table.sparkSession.sparkContext
+            folder = sc._jvm.org.apache.hadoop.fs.Path(target)
+            folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def assign_keys(df: DataFrame, order_by: list[str] | str, key: str, start: Column | int = 0,
