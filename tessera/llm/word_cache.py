@@ -9,7 +9,9 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Words kept per process, about 200 bytes each; a full cache is emptied and filled anew.
-CACHED_WORDS = 700_000
+CACHED_WORDS = 500_000
+# Pieces tokenized in one call; the library returns about 2 kB for each.
+_PIECES_AT_ONCE = 4096
 # A byte-level tokenizer never joins what stands before such a blank to what follows.
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
@@ -58,6 +60,8 @@ class WordCachedEncoder:
         words = [p for p in pieces if p.isalpha() and max(p) < "ɐ"]
         coded = [(" " + w).encode().decode("latin-1").translate(self.letters) for w in words]
         others = list(pieces.difference(words))
-        for names, found in ((words, self.model.encode_batch_fast(coded, add_special_tokens=False)),
-                             (others, self.whole.encode_batch_fast([" " + p for p in others], add_special_tokens=False))):
-            self.known.update((n, np.array(f.ids, self.dtype).tobytes()) for n, f in zip(names, found))
+        for tokenizer, names, inputs in ((self.model, words, coded), (self.whole, others, [" " + p for p in others])):
+            for i in range(0, len(names), _PIECES_AT_ONCE):
+                part = slice(i, i + _PIECES_AT_ONCE)
+                found = tokenizer.encode_batch_fast(inputs[part], add_special_tokens=False)
+                self.known.update((n, np.array(f.ids, self.dtype).tobytes()) for n, f in zip(names[part], found))
