@@ -18,14 +18,17 @@ from __future__ import annotations
 import re
 from itertools import pairwise
 
+import numpy as np
 from sentencepiece import SentencePieceProcessor
 
 MARK = "▁"
 _NEVER = float("inf")
 # A piece holds marks at its start only, so texts can be cut at a single blank between other characters.
 _BETWEEN_WORDS = re.compile(f"(?<=[^ {MARK}]) (?=[^ {MARK}])")
-# Words kept per process, about 250 bytes each; a full cache is emptied and filled anew.
-CACHED_WORDS = 400_000
+# Words kept per process, about 220 bytes each; a full cache is emptied and filled anew.
+CACHED_WORDS = 900_000
+# Pairs of pieces whose verdict is kept, likewise.
+_CACHED_PAIRS = 500_000
 _LONGEST_CACHED = 60
 
 
@@ -56,13 +59,17 @@ class PieceTransducer:
         self.made_at: dict[str, float] = {}
         for piece in sorted(self.id_of, key=len):
             self._take_apart(piece)
-        # Pieces that merging can arrive at, and the most characters of any that begins with the same two.
-        self.arcs = {p: i for p, i in self.id_of.items() if len(p) == 1 or p in self.parts}
+        # Ids are kept as bytes, which are small and no burden for the garbage collector.
+        self.dtype = np.dtype("uint16" if len(pieces) <= 1 << 16 else "uint32")
+        # Pieces that merging can arrive at, and the most characters of any that begins with the same three.
+        self.arcs = {p: self.dtype.type(i).tobytes() for p, i in self.id_of.items() if len(p) == 1 or p in self.parts}
         self.reach: dict[str, int] = {}
         for piece in self.arcs:
-            self.reach[piece[:2]] = max(len(piece), self.reach.get(piece[:2], 0))
-        self.neighbours: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, list[int]] = {}
+            self.reach[piece[:3]] = max(len(piece), self.reach.get(piece[:3], 0))
+        # Whether a piece may follow another, as far as asked.
+        self.verdicts: dict[str, dict[str, bool]] = {}
+        self.n_verdicts = 0
+        self.known: dict[str, bytes] = {}
 
     def _take_apart(self, piece: str) -> None:
         """Merge the characters of ``piece``, best pair first, and note its last merge and when it can happen."""
@@ -78,6 +85,8 @@ class PieceTransducer:
 
     def may_follow(self, left: str, right: str) -> bool:
         """Whether merging the characters of ``left`` and ``right`` keeps the two pieces apart."""
+        if not left:
+            return True
         # The symbols that meet at the border, from whole pieces down to characters.
         lefts, rights = [left], [right]
         while lefts[-1] in self.parts:
@@ -99,61 +108,63 @@ class PieceTransducer:
             else:
                 b = rights.pop()
 
-    def _stable(self, left: str, right: str) -> bool:
-        """``may_follow``, remembered."""
-        known = self.neighbours.get((left, right))
-        if known is None:
-            if len(self.neighbours) >= 2 * CACHED_WORDS:
-                self.neighbours.clear()
-            known = self.neighbours[left, right] = self.may_follow(left, right)
-        return known
-
-    def _shortest_path(self, word: str) -> list[int]:
+    def _shortest_path(self, word: str) -> bytes:
         """The ids of ``word``, a normalised text that no piece reaches out of.
 
         Depth first, longest arc first.  A place can be reached by one path
         only, so one from which no arc leads on is left for good.
         """
-        path, start, closed, size = [""], 0, set(), len(word)
-        arcs, reach, neighbours = self.arcs, self.reach, self.neighbours
+        path, last, start, closed, size = [], "", 0, None, len(word)
+        arcs, reach, verdicts = self.arcs, self.reach.get, self.verdicts
         while start < size:
-            last = path[-1]
-            for end in range(min(size, start + reach.get(word[start:start + 2], 1)), start, -1):
-                piece = word[start:end]
-                if piece in arcs and end not in closed and (
-                        not last or neighbours.get((last, piece)) or self._stable(last, piece)):
-                    break
+            after = verdicts.get(last)
+            if after is None:
+                after = verdicts[last] = {}
+            piece = word[start:start + reach(word[start:start + 3], 2)]
+            while piece:
+                if piece in arcs:
+                    stable = after.get(piece)
+                    if stable is None:
+                        stable = after[piece] = self.may_follow(last, piece)
+                        self.n_verdicts += 1
+                    if stable and not (closed and start + len(piece) in closed):
+                        break
+                piece = piece[:-1]
             else:
                 piece = word[start]
-                if piece in arcs or start + 1 in closed:
-                    closed.add(start)
+                if piece in arcs or closed and start + 1 in closed:
+                    closed = (closed or set()) | {start}
                     start -= len(path.pop())
+                    last = path[-1] if path else ""
                     continue
             path.append(piece)
             start += len(piece)
-        ids: list[int] = []
-        for piece in path[1:]:
-            if piece in arcs:
-                ids.append(arcs[piece])
-            else:
-                ids += [self.byte_ids[b] for b in piece.encode()]
+            last = piece
+        return b"".join([arcs.get(piece) or self._fallback(piece) for piece in path])
+
+    def _fallback(self, character: str) -> bytes:
+        return np.array([self.byte_ids[b] for b in character.encode()], self.dtype).tobytes()
+
+    def _learn(self, word: str) -> bytes:
+        """The ids of a word met for the first time."""
+        if self.n_verdicts >= _CACHED_PAIRS:
+            self.verdicts, self.n_verdicts = {}, 0
+        ids = self._shortest_path(MARK + word.replace(" ", MARK))
+        if len(word) <= _LONGEST_CACHED:
+            if len(self.known) >= CACHED_WORDS:
+                self.known.clear()
+            self.known[word] = ids
         return ids
 
-    def encode(self, text: str | None) -> list[int]:
+    def encode(self, text: str | None) -> np.ndarray:
         """The ids of a whole text; none for NULL and empty texts."""
-        ids: list[int] = []
-        known = self.known
-        for word in _BETWEEN_WORDS.split(text) if text else []:
-            found = known.get(word)
-            if found is None:
-                found = self._shortest_path(MARK + word.replace(" ", MARK))
-                if len(word) <= _LONGEST_CACHED:
-                    if len(known) >= CACHED_WORDS:
-                        known.clear()
-                    known[word] = found
-            ids += found
-        return ids
-
-    def decode(self, ids: list[int]) -> str:
+        known, learn = self.known.get, self._learn
+        if not text:
+            return np.empty(0, self.dtype)
+        plain = "  " not in text and MARK not in text and text[0] != " " != text[-1]
+        words = text.split(" ") if plain else _BETWEEN_WORDS.split(text)
+        return np.frombuffer(b"".join([known(w) or learn(w) for w in words]), self.dtype)
+
+    def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``, without the blank that encoding put in front; bytes that are no UTF-8 are replaced."""
-        return b"".join([self.output[i] for i in ids]).decode("utf-8", "replace").removeprefix(" ")
+        return b"".join(map(self.output.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")

@@ -26,37 +26,45 @@ def default_model_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
+def _lists(found: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *found], dtype=np.int32)))
+
+
 def encode_pieces(text: Column, model_file: str) -> Column:
-    """The piece ids of every whole ``text``; an empty array for NULL and empty texts."""
-    @F.arrow_udf("array<int>")
+    """The piece ids of every whole ``text`` as ``ids``, and whether decoding them restores it as ``restored``.
+
+    NULL and empty texts have no ids.  A model writes U+2581 for a blank, so a
+    text's own characters of that kind come back as blanks, which counts as restored.
+    """
+    @F.arrow_udf("struct<ids:array<int>,restored:boolean>")
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            model = _transducer(model_file)
-            found = [np.array(model.encode(t.as_py()), np.int32) for t in batch]
-            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
+            model, found, restored = _transducer(model_file), [], []
+            for text in batch:
+                text = text.as_py() or ""
+                found.append(model.encode(text))
+                restored.append(model.decode(found[-1]) == text.replace(MARK, " "))
+            yield pa.StructArray.from_arrays([_lists(found), pa.array(restored, pa.bool_())], ["ids", "restored"])
 
     return encode(text)
 
 
 def decode_pieces(ids: Column, model_file: str) -> Column:
-    """The text of every array of piece ids; empty for NULL.  A text's own U+2581 characters come back as blanks."""
+    """The text of every array of piece ids; empty for NULL."""
     @F.arrow_udf("string")
     def decode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in arrays:
             model = _transducer(model_file)
-            yield pa.array([model.decode(i.values.to_numpy().tolist() if i.is_valid else []) for i in batch], pa.string())
+            yield pa.array([model.decode(i.values.to_numpy()) if i.is_valid else "" for i in batch], pa.string())
 
     return decode(ids)
 
 
 def with_piece_ids(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """``doc_id``, ``ids`` and ``n_tokens`` of every row, and whether decoding the ids restores the text."""
-    file = model_file or default_model_file()
-    text = F.translate(F.coalesce("text", F.lit("")), MARK, " ")
-    coded = docs.select("doc_id", text.alias("text"), encode_pieces(F.col("text"), file).alias("ids"))
-    return coded.select("doc_id", "ids", F.size("ids").alias("n_tokens"),
-                        (decode_pieces(F.col("ids"), file) == F.col("text")).alias("restored"))
+    """``doc_id``, ``ids``, ``n_tokens`` and ``restored`` (see ``encode_pieces``) of every row of ``docs``."""
+    coded = docs.select("doc_id", encode_pieces(F.col("text"), model_file or default_model_file()).alias("coded"))
+    return coded.select("doc_id", "coded.ids", F.size("coded.ids").alias("n_tokens"), "coded.restored")
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
