@@ -1,4 +1,4 @@
-"""Generic building blocks: size-checked broadcast and distributed surrogate keys."""
+"""Generic building blocks: stored intermediate tables and distributed surrogate keys."""
 
 from __future__ import annotations
 
@@ -10,24 +10,6 @@ from pyspark.sql import functions as F
 
 from tessera.session import ensure_checkpoint_dir
 
-# Largest dimension, in rows, that is shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; counts at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` for a shuffle join.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table turns out to be large.
-    """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
 def checkpointed(df: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``df`` once as Parquet and continue from the written files.
 

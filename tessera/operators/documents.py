@@ -49,8 +49,6 @@ COLLECTION = T.StructType([
     T.StructField("hotel_name", T.StringType()),
     T.StructField("rooms", T.ArrayType(ROOM)),
 ])
-CORRUPT = "_corrupt"
-PARSE_SCHEMA = T.StructType(HOTEL.fields + [T.StructField(CORRUPT, T.StringType())])
 
 # Document columns of a parsed collection row.
 DOC_COLUMNS = ["oid", "hotel_id", "hotel_name", "rooms"]
@@ -69,12 +67,15 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(documents, quarantine) from export lines ``(line_no, body, exported_at)``.
 
     Documents carry ``line_no``, ``exported_at``, ``oid`` (the string under
-    ``_id.$oid``) and the declared fields; lines whose body is not a JSON
-    object of the declared shape go to the quarantine with their ``line_no``.
+    ``_id.$oid``) and the declared fields; lines whose body is not one JSON
+    object go to the quarantine with their ``line_no``.  A field whose value
+    has another type than declared is NULL.
     """
     parsed = lines.select("line_no", "exported_at", "body",
-                          F.from_json("body", PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}).alias("d"))
-    bad = F.col("d").isNull() | F.col(f"d.{CORRUPT}").isNotNull()
+                          F.from_json("body", HOTEL, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}).alias("d"))
+    # As the only element of an array, text behind the object makes the whole invalid.
+    elements = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    bad = ~F.coalesce((elements == 1) & F.ltrim("body").startswith("{"), F.lit(False))
     docs = parsed.where(~bad).select(
         "line_no", "exported_at", F.col("d._id").getField("$oid").alias("oid"),
         F.col("d.hotel_id").alias("hotel_id"), F.col("d.hotel_name").alias("hotel_name"), F.col("d.rooms").alias("rooms"))

@@ -9,11 +9,11 @@ single key out to a large share of the graph.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.common import assign_keys, bounded_broadcast, checkpointed, max_or
+from tessera.operators.common import assign_keys, checkpointed, discard, max_or
+from tessera.operators.components import connected_components
 
 EDGE_TYPES = ("POSTED", "LIKED", "COMMENTED", "FOLLOWS")
 PHOTO_EDGES = ("POSTED", "LIKED", "COMMENTED")
@@ -50,18 +50,6 @@ def user_follows(edges: DataFrame, nodes: DataFrame, distinct: bool = True, drop
     return f.distinct() if distinct else f
 
 
-def co_partitioned(df: DataFrame, key: str) -> DataFrame:
-    """``df`` hash-partitioned on ``key`` and kept in executor memory (spilling to disk).
-
-    Iterative jobs join the same static edge table to a changing vertex table
-    every round; with the edges already partitioned and cached on the join
-    key, each round shuffles only the small vertex table.  A lost block is
-    rebuilt from the written table behind ``df``.
-    """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, key).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def neighbours(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Undirected user adjacency ``(u, v)``, both directions, without self-loops or repeats."""
     f = user_follows(edges, nodes, distinct=False, drop_self=True)
@@ -74,7 +62,7 @@ def neighbours(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def edge_status(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each edge's load status: unknown_type, missing_endpoint, wrong_label or kept."""
-    labels = bounded_broadcast(nodes.select("node_id", "label"))
+    labels = nodes.select("node_id", "label")
     s = labels.select(F.col("node_id").alias("src"), F.col("label").alias("_sl"))
     d = labels.select(F.col("node_id").alias("dst"), F.col("label").alias("_dl"))
     j = edges.join(s, "src", "left").join(d, "dst", "left")
@@ -120,8 +108,8 @@ def materialise_edges(pairs: DataFrame, edges: DataFrame, rel: str) -> DataFrame
 
 def set_comment_text(edges: DataFrame, nodes: DataFrame, user_key: str, filename: str, text: str) -> DataFrame:
     """Every COMMENTED edge from a user keyed ``user_key`` to a photo keyed ``filename`` gets ``text``."""
-    seeds = bounded_broadcast(seeds_by_key(nodes, user_key).select(F.col("seed").alias("src")))
-    targets = bounded_broadcast(photos(nodes).where(F.col("key") == F.lit(filename)).select(F.col("node_id").alias("dst")))
+    seeds = seeds_by_key(nodes, user_key).select(F.col("seed").alias("src"))
+    targets = photos(nodes).where(F.col("key") == F.lit(filename)).select(F.col("node_id").alias("dst"))
     hits = (typed(edges, "COMMENTED").select("edge_id", "src", "dst").join(seeds, "src", "left_semi")
             .join(targets, "dst", "left_semi").select("edge_id", F.lit(True).alias("_hit")))
     return (edges.join(hits, "edge_id", "left")
@@ -131,7 +119,7 @@ def set_comment_text(edges: DataFrame, nodes: DataFrame, user_key: str, filename
 
 def delete_follows(edges: DataFrame, nodes: DataFrame, user_key: str) -> DataFrame:
     """Edges without the FOLLOWS edges made by users keyed ``user_key``."""
-    seeds = bounded_broadcast(seeds_by_key(nodes, user_key).select(F.col("seed").alias("src"), F.lit("FOLLOWS").alias("rel_type")))
+    seeds = seeds_by_key(nodes, user_key).select(F.col("seed").alias("src"), F.lit("FOLLOWS").alias("rel_type"))
     return edges.join(seeds, ["src", "rel_type"], "left_anti").select(edges.columns)
 
 
@@ -344,7 +332,7 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
     n = u.count()
     e = user_follows(edges, nodes, drop_self=True).select(F.col("src").alias("u"), F.col("dst").alias("v"))
     outdeg = checkpointed(e.groupBy("u").agg(F.count(F.lit(1)).alias("out")))
-    e = co_partitioned(checkpointed(e.join(outdeg, "u").select("u", "v", (F.lit(1.0) / F.col("out")).alias("w"))), "u")
+    e = checkpointed(e.join(outdeg, "u").select("u", "v", (F.lit(1.0) / F.col("out")).alias("w")))
     ranks = checkpointed(u.join(outdeg.select(F.col("u").alias("v"), F.lit(False).alias("_d")), "v", "left")
                          .select("v", F.lit(1.0 / n).alias("r"), F.coalesce(F.col("_d"), F.lit(True)).alias("dangles")))
     dangling = ranks.agg(F.sum(F.when(F.col("dangles"), F.col("r")))).first()[0] or 0.0
@@ -352,38 +340,27 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
         contrib = (e.join(ranks.select(F.col("v").alias("u"), "r"), "u")
                    .groupBy("v").agg(F.sum(F.col("r") * F.col("w")).alias("in")))
         base = (1.0 - damping) / n + damping * dangling / n
-        ranks = checkpointed(ranks.join(contrib, "v", "left").select(
+        before, ranks = ranks, checkpointed(ranks.join(contrib, "v", "left").select(
             "v", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("in"), F.lit(0.0))).alias("r"), "dangles",
             F.col("r").alias("prev")))
         stats = ranks.agg(F.max(F.abs(F.col("r") - F.col("prev"))).alias("delta"),
                           F.sum(F.when(F.col("dangles"), F.col("r"))).alias("dangling")).first()
-        ranks = ranks.drop("prev")
+        discard(before)
         dangling = stats["dangling"] or 0.0
         if stats["delta"] is None or stats["delta"] < tol / n:
             break
+    else:
+        raise RuntimeError(f"ranks are still changing after {max_iter} iterations")
+    discard(e, outdeg)
     return ranks.select(F.col("v").alias("user_id"), F.col("r").alias("rank"))
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_iter: int = 100) -> DataFrame:
-    """Per user, the smallest user id of its undirected follow component.
-
-    Labels start as the user's own id; each round every user takes the
-    smallest label among itself and its neighbours (a map-side combined
-    ``min``), until no label changes.
-    """
-    nb = co_partitioned(checkpointed(neighbours(edges, nodes)), "v")
-    labels = checkpointed(ids(users(nodes), "u").withColumn("c", F.col("u")))
-    for _ in range(max_iter):
-        offered = nb.join(labels.select(F.col("u").alias("v"), F.col("c").alias("cv")), "v").groupBy("u").agg(
-            F.min("cv").alias("m"))
-        new = checkpointed(labels.join(offered, "u", "left")
-                           .select("u", F.least(F.col("c"), F.coalesce(F.col("m"), F.col("c"))).alias("c"),
-                                   (F.col("m") < F.col("c")).alias("_chg")))
-        changed = new.where(F.col("_chg")).limit(1).count()
-        labels = new.select("u", "c")
-        if changed == 0:
-            break
-    return labels.select(F.col("u").alias("user_id"), F.col("c").alias("component"))
+def follow_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per user, the smallest user id of its undirected follow component; its own without neighbours."""
+    follows = user_follows(edges, nodes, distinct=False, drop_self=True)
+    groups = connected_components(follows.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    return (ids(users(nodes), "node").join(groups, "node", "left")
+            .select(F.col("node").alias("user_id"), F.coalesce("component", "node").alias("component")))
 
 
 def label_propagation(edges: DataFrame, nodes: DataFrame, rounds: int = 5) -> DataFrame:
@@ -395,14 +372,16 @@ def label_propagation(edges: DataFrame, nodes: DataFrame, rounds: int = 5) -> Da
     ``max`` over (count, -label), so a user with a huge neighbourhood is
     reduced map-side like any other.
     """
-    nb = co_partitioned(checkpointed(neighbours(edges, nodes)), "v")
+    nb = checkpointed(neighbours(edges, nodes))
     labels = checkpointed(ids(users(nodes), "u").withColumn("c", F.col("u")))
     for _ in range(rounds):
         votes = (nb.join(labels.select(F.col("u").alias("v"), F.col("c").alias("lab")), "v")
                  .groupBy("u", "lab").agg(F.count(F.lit(1)).alias("n")))
         best = votes.groupBy("u").agg(F.max(F.struct(F.col("n"), (-F.col("lab")).alias("neg"))).alias("b"))
-        labels = checkpointed(labels.join(best, "u", "left")
-                              .select("u", F.coalesce(-F.col("b.neg"), F.col("c")).alias("c")))
+        before, labels = labels, checkpointed(
+            labels.join(best, "u", "left").select("u", F.coalesce(-F.col("b.neg"), F.col("c")).alias("c")))
+        discard(before)
+    discard(nb)
     return labels.select(F.col("u").alias("user_id"), F.col("c").alias("community"))
 
 

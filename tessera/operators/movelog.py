@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.common import bounded_broadcast, checkpointed, fits_broadcast
+from tessera.operators.common import checkpointed, discard
 
 EMPTY_BOARD = "........."
 MAX_MOVES = 9
@@ -107,13 +107,11 @@ def accepted_moves(attempts: DataFrame, max_rounds: int = MAX_MOVES) -> DataFram
         F.lit(True).alias("live"),
     )
     state = checkpointed(state)
-    # The live games of any round are a subset of all games, so one size
-    # check decides the join strategy for every round.
-    small = fits_broadcast(state)
+    # A bad mark or cell is never accepted, so those attempts have no part in the rounds.
+    open_attempts = checkpointed(attempts.where(F.col("m").isin("X", "O") & F.col("cell").isNotNull()))
     for _ in range(max_rounds):
         live = state.where(F.col("live") & (F.col("n") < MAX_MOVES)).select("game_id", "board", "last_mark", "n", "last_seq")
-        live = F.broadcast(live) if small else live
-        judged = attempts.join(live, "game_id").where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
+        judged = open_attempts.join(live, "game_id").where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
         occupied = F.coalesce(_cell(F.col("board"), F.col("cell")) != F.lit("."), F.lit(False))
         nxt = (
             judged.where(verdict(F.col("n"), F.col("last_mark"), occupied) == "accepted")
@@ -122,7 +120,7 @@ def accepted_moves(attempts: DataFrame, max_rounds: int = MAX_MOVES) -> DataFram
         )
         updated = state.join(nxt, "game_id", "left")
         moved = F.col("_next").isNotNull()
-        state = checkpointed(updated.select(
+        before, state = state, checkpointed(updated.select(
             "game_id",
             F.when(moved, F.concat(F.col("moves"), F.array(F.col("_next").cast(MOVE)))).otherwise(F.col("moves")).alias("moves"),
             F.when(moved, _place(F.col("board"), F.col("_next.cell"), F.col("_next.mark"))).otherwise(F.col("board")).alias("board"),
@@ -131,8 +129,15 @@ def accepted_moves(attempts: DataFrame, max_rounds: int = MAX_MOVES) -> DataFram
             F.when(moved, F.col("_next.seq")).otherwise(F.col("last_seq")).alias("last_seq"),
             (F.col("live") & moved).alias("live"),
         ))
-        if state.where(F.col("live") & (F.col("n") < MAX_MOVES)).limit(1).count() == 0:
+        discard(before)
+        playing = state.where(F.col("live") & (F.col("n") < MAX_MOVES)).select("game_id", "last_seq")
+        if playing.isEmpty():
             break
+        # Only what comes after a game's last accepted move can still be accepted.
+        judged_before, open_attempts = open_attempts, checkpointed(
+            open_attempts.join(playing, "game_id").where(F.col("seq") > F.col("last_seq")).drop("last_seq"))
+        discard(judged_before)
+    discard(open_attempts)
     return state.select("game_id", "moves")
 
 
@@ -145,7 +150,7 @@ def judge_attempts(attempts: DataFrame, moves: DataFrame) -> DataFrame:
     occupied = F.exists(prior, lambda x: x["cell"] == F.col("cell"))
     chosen = F.exists(F.col("moves"), lambda x: x["seq"] == s)
     v = F.when(chosen, F.lit("accepted")).otherwise(verdict(n, last_mark, occupied))
-    return attempts.join(bounded_broadcast(moves), "game_id").select("game_id", "seq", v.alias("verdict"))
+    return attempts.join(moves, "game_id").select("game_id", "seq", v.alias("verdict"))
 
 
 def board_of(moves: Column) -> Column:

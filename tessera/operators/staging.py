@@ -9,6 +9,7 @@ single shuffle join against members however many steps consult it.
 Annotation columns (dropped again by ``strip``):
 
 ``_m_last``, ``_m_first``, ``_m_id``  the member whose ``personal_code`` matches exactly
+``_m_names``                          the names of all members with that code
 ``_gym_id``, ``_split``               the gym whose ``gym_code`` matches exactly, and whether it
                                       delivers check-in and check-out as separate rows
 ``_date_ok``                          the visit date has a date-dimension row
@@ -31,12 +32,11 @@ from tessera.functions.visits import (
     name_token,
     swap_first_two_tokens,
 )
-from tessera.operators.common import bounded_broadcast
 from tessera.sources.tables import CALENDAR_DAYS, STAGING_COLUMNS, STAGING_WORK_COLUMNS
 
 FLAG = "require_manual_processing"
 COUNTER = "times_processed_automatically"
-ANNOTATIONS = ["_m_last", "_m_first", "_m_id", "_gym_id", "_split", "_date_ok"]
+ANNOTATIONS = ["_m_last", "_m_first", "_m_id", "_m_names", "_gym_id", "_split", "_date_ok"]
 DEDUP_KEYS = ["personal_code", "visit_date", "gym_code", "visitor_name", "time_in", "time_out"]
 PAIR_KEYS = ["personal_code", "visit_date", "visitor_name"]
 SPLIT_ENTRY = "split_rows"
@@ -82,12 +82,16 @@ def fill_date_dimension(existing: DataFrame, start: dt.date, end: dt.date, pad:
 # ---------------------------------------------------------------- annotation
 
 def member_lookup(members: DataFrame) -> DataFrame:
-    return members.select(
-        "personal_code",
-        F.col("last_name").alias("_m_last"),
-        F.col("first_name").alias("_m_first"),
-        F.col("member_id").alias("_m_id"),
-    )
+    """One row per personal code: the member with the smallest id, and the names of all members with the code.
+
+    Codes are meant to be unique; should members share one, a lookup must
+    still not repeat the visit rows it is joined to.
+    """
+    name = F.struct(F.col("last_name").alias("last"), F.col("first_name").alias("first"))
+    first = F.min(F.struct("member_id", "last_name", "first_name"))
+    return members.groupBy("personal_code").agg(first.alias("m"), F.collect_set(name).alias("_m_names")).select(
+        "personal_code", F.col("m.last_name").alias("_m_last"), F.col("m.first_name").alias("_m_first"),
+        F.col("m.member_id").alias("_m_id"), "_m_names")
 
 
 def gym_lookup(gyms: DataFrame) -> DataFrame:
@@ -102,18 +106,18 @@ def prepare_lookups(members: DataFrame | None = None, gyms: DataFrame | None = N
                     calendar: DataFrame | None = None) -> dict[str, DataFrame]:
     """Dimension lookups for ``apply_lookups``, built once and reusable across batches.
 
-    Every lookup is broadcast only behind a row-count check.  Gyms and dates
-    are bounded dimensions; members grow with the feed, and past the limit
-    they join by shuffle instead, where AQE splits a hot personal code.
+    Spark broadcasts a lookup if it is small in bytes; members grow with the
+    feed, and beyond that size they join by shuffle, where AQE splits a hot
+    personal code.
     """
     out: dict[str, DataFrame] = {}
     if members is not None:
-        out["members"] = bounded_broadcast(member_lookup(members))
+        out["members"] = member_lookup(members)
     if gyms is not None:
-        out["gyms"] = bounded_broadcast(gym_lookup(gyms))
+        out["gyms"] = gym_lookup(gyms)
     if calendar is not None:
         dates = calendar.select(F.col("date_key").alias("visit_date")).distinct().withColumn("_date_ok", F.lit(True))
-        out["calendar"] = bounded_broadcast(dates)
+        out["calendar"] = dates
     return out
 
 
@@ -267,10 +271,8 @@ def derive_duration_and_day_part(df: DataFrame) -> DataFrame:
 
 
 def identity_matches() -> F.Column:
-    return F.coalesce(
-        (F.col("_m_last") == name_token("visitor_name", 1)) & (F.col("_m_first") == name_token("visitor_name", 2)),
-        F.lit(False),
-    )
+    last, first = name_token("visitor_name", 1), name_token("visitor_name", 2)
+    return F.coalesce(F.exists("_m_names", lambda m: (m["last"] == last) & (m["first"] == first)), F.lit(False))
 
 
 def flag_identity_mismatch(df: DataFrame) -> DataFrame:

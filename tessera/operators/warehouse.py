@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.visits import DAY_PARTS
-from tessera.operators.common import assign_keys, bounded_broadcast, max_or
+from tessera.operators.common import assign_keys, max_or
 from tessera.operators.staging import FLAG
 
 FACT_MATCH_KEYS = ["gym_id", "member_id", "visit_date_key", "visit_duration", "day_part"]
@@ -14,11 +14,14 @@ FACT_COLUMNS = ["visit_id", "gym_id", "member_id", "visit_date_key", "visit_dura
 
 
 def resolve_dimensions(df: DataFrame, members: DataFrame, gyms: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Replace natural keys of unflagged rows with surrogate keys; rows without all three matches drop out."""
+    """Replace natural keys of unflagged rows with surrogate keys; rows without all three matches drop out.
+
+    Of members that share a code, the one with the smallest id is taken.
+    """
     clean = df.where(F.col(FLAG) == 0)
-    m = members.select("personal_code", "member_id")
-    g = bounded_broadcast(gyms.select("gym_code", "gym_id"))
-    d = bounded_broadcast(calendar.select(F.col("date_key").alias("visit_date")).distinct())
+    m = members.groupBy("personal_code").agg(F.min("member_id").alias("member_id"))
+    g = gyms.select("gym_code", "gym_id")
+    d = calendar.select(F.col("date_key").alias("visit_date")).distinct()
     return (
         clean.join(m, "personal_code").join(g, "gym_code").join(d, "visit_date")
         .select("v_id", "gym_id", "member_id", F.col("visit_date").alias("visit_date_key"), "visit_duration", "day_part")
@@ -111,7 +114,7 @@ def warehouse_rule_counts(staging: DataFrame, members: DataFrame, gyms: DataFram
 # ---------------------------------------------------------------- reports
 
 def visits_by_gym_month_day_part(facts: DataFrame, gyms: DataFrame) -> DataFrame:
-    g = bounded_broadcast(gyms.select("gym_id", "gym_code"))
+    g = gyms.select("gym_id", "gym_code")
     return (
         facts.groupBy("gym_id", F.year("visit_date_key").alias("year"), F.month("visit_date_key").alias("month"), "day_part")
         .agg(F.count(F.lit(1)).alias("visits"), F.sum("visit_duration").cast("long").alias("total_minutes"))

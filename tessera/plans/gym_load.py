@@ -33,6 +33,7 @@ the first batch without a marker.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,6 +95,7 @@ MARKER_SCHEMA = T.StructType([
     T.StructField("batch_no", T.IntegerType()),
     T.StructField("max_visit_id", T.LongType()),
     T.StructField("new_facts", T.LongType()),
+    T.StructField("arrived", T.LongType()),
 ])
 
 Hook = Callable[[str, int], None]
@@ -286,7 +288,7 @@ class VisitLoad:
         self.hook("facts", batch)
         new_max = max_visit_id + n_new
 
-        marker = self.spark.createDataFrame([(batch, new_max, n_new)], MARKER_SCHEMA)
+        marker = self.spark.createDataFrame([(batch, new_max, n_new, rows.count())], MARKER_SCHEMA)
         write_table(marker.coalesce(1), self._p("committed", batch), mode="overwrite")
         self.committed()
         self._done[batch] = (new_max, n_new)
@@ -298,14 +300,34 @@ class VisitLoad:
         """Delivery batch numbers, ascending (one small aggregate brought to the driver)."""
         return sorted(r[0] for r in staging.select("batch_no").distinct().collect() if r[0] is not None)
 
-    def run(self, batches: list[int] | None = None) -> DataFrame:
-        """Run (or resume) the load over ``batches`` (default: every batch of the feed) and return the outcomes."""
-        staging = self.tables.staging_visits
+    def feed(self, staging: DataFrame, batches: list[int]) -> DataFrame:
+        """The rows of ``batches`` stored by batch, so that each batch reads its own part of the feed only."""
+        path = f"{self.state}/feed/{uuid.uuid4().hex}"
+        write_table(staging.where(F.col("batch_no").isin(batches)), path, partition_by=["batch_no"])
+        return self.spark.read.schema(staging.schema).parquet(path)
+
+    def arrived_rows(self, batch: int) -> int:
+        """How many feed rows the finished ``batch`` took in."""
+        return self._arrived()[batch]
+
+    def _arrived(self) -> dict[int, int]:
+        markers = self.spark.read.schema(MARKER_SCHEMA).parquet(self._p("committed"))
+        return {r.batch_no: r.arrived for r in markers.collect()}
+
+    def run(self, batches: list[int] | None = None, staging: DataFrame | None = None) -> DataFrame:
+        """Run (or resume) the load over ``batches`` (default: every batch of the feed) and return the outcomes.
+
+        ``staging`` is the feed, by default the staging table.
+        """
+        staging = self.tables.staging_visits if staging is None else staging
         order = batches if batches is not None else self.batch_numbers(staging)
         self.calendar()
         done = self.committed()
         max_visit_id = max_or(self.tables.visit_facts, "visit_id")
         previous: int | None = None
+        waiting = [b for b in order if b not in done]
+        if len(waiting) > 1:
+            staging = self.feed(staging, waiting)
         for b in order:
             if b in done:
                 max_visit_id = max(max_visit_id, done[b][0])

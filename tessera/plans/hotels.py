@@ -14,7 +14,7 @@ from tessera.functions.dates import iso_date
 from tessera.operators import approx, documents as docs_ops
 from tessera.operators.common import checkpointed
 from tessera.session import new_run_dir
-from tessera.sources.sinks import read_back, write_table
+from tessera.sources.sinks import read_back, refuse_overlap, write_table
 from tessera.sources.tables import Tables
 
 # Default parameters: a guest name frequent in the exports, a second guest
@@ -113,14 +113,19 @@ def guests_per_month_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hotel_docs_rewrite(spark: SparkSession, tables_dir: str, pull_guest: str = DEFAULT_GUEST,
-                       late_guest: str = DEFAULT_LATE_GUEST, hotel: str = DEFAULT_HOTEL) -> DataFrame:
-    """Cancel one guest's bookings, note another's late arrival, rename a hotel's TVs, and export as JSON lines."""
+                       late_guest: str = DEFAULT_LATE_GUEST, hotel: str = DEFAULT_HOTEL,
+                       export: str | None = None) -> DataFrame:
+    """Cancel one guest's bookings, note another's late arrival, rename a hotel's TVs, and export as JSON lines.
+
+    The lines go to ``export``, by default a new folder; the export being read is refused.
+    """
+    export = export or f"{new_run_dir(spark, 'export')}/hotel_docs_json"
+    refuse_overlap(spark, export, [f"{tables_dir}/hotel_docs.parquet"])
     c = collection(spark, tables_dir)
     c = docs_ops.pull_bookings_with_guest(c, pull_guest)
     c = docs_ops.append_note_for_reserver(c, late_guest)
     c = docs_ops.rename_facility(c, F.col("hotel_name") == F.lit(hotel))
     stored = _write_collection(spark, c, "rewrite")
-    export = f"{new_run_dir(spark, 'export')}/hotel_docs_json"
     write_table(docs_ops.to_export(stored), export, fmt="text")
     return docs_ops.flatten(stored, keep_line_no=False)
 

@@ -137,7 +137,7 @@ def user_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def follow_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     nodes, edges = _graph(spark, tables_dir)
-    return graph.connected_components(edges, nodes)
+    return graph.follow_components(edges, nodes)
 
 
 def follow_communities(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,12 +2,15 @@
 
 Spark overwrites a plain path by deleting its files first and only then
 computing the result, so overwriting a table that the same plan reads
-destroys the input before failing.  ``write_table`` refuses any target folder
-that holds a file of the DataFrame's own input, before anything is changed.
+destroys the input before failing.  ``write_table`` refuses any target that
+lies in a folder of the DataFrame's own input or holds one, before anything
+is changed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -15,36 +18,40 @@ class UnsafeWriteError(ValueError):
     """Raised when a write would replace or mix with the job's own input."""
 
 
-def _norm(path: str) -> str:
-    p = path.rstrip("/")
-    if p.startswith("file:///"):
-        p = "file:/" + p[len("file:///"):]
-    elif p.startswith("/"):
-        p = "file:" + p
-    return p
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and in full, as the file system that holds it writes it."""
+    sc = spark.sparkContext
+    given = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return given.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(given).toString().rstrip("/")
 
 
-def _inside(file_uri: str, folder_uri: str) -> bool:
-    f, d = _norm(file_uri), _norm(folder_uri)
-    return f == d or f.startswith(d + "/")
+def input_roots(df: DataFrame) -> list[str]:
+    """The folders and files that ``df`` was asked to read; the files inside the folders are not listed."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    relations = (leaves.apply(i) for i in range(leaves.size()))
+    locations = [r.relation().location().rootPaths() for r in relations
+                 if r.getClass().getSimpleName() == "LogicalRelation" and r.relation().getClass().getSimpleName() == "HadoopFsRelation"]
+    return [paths.apply(i).toString() for paths in locations for i in range(paths.size())]
 
 
-def input_conflicts(df: DataFrame, path: str) -> list[str]:
-    """Input files of ``df`` that lie at or below ``path``."""
-    return [f for f in df.inputFiles() if _inside(f, path)]
+def refuse_overlap(spark: SparkSession, path: str, sources: Iterable[str]) -> None:
+    """Raise ``UnsafeWriteError`` if ``path`` equals, holds or lies in any of ``sources``."""
+    target = qualified(spark, path) + "/"
+    for source in sources:
+        read = qualified(spark, source) + "/"
+        if read.startswith(target) or target.startswith(read):
+            raise UnsafeWriteError(f"refusing to write to {path}: the job reads {source}")
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None,
                 fmt: str = "parquet") -> None:
     """Create, replace or append to the table at ``path``.
 
-    ``mode`` is one of Spark's save modes.  A target holding any input file of
+    ``mode`` is one of Spark's save modes.  A target that overlaps an input of
     ``df`` is refused, whatever the mode, so a job cannot clobber or feed on
     its own source.
     """
-    conflicts = input_conflicts(df, path)
-    if conflicts:
-        raise UnsafeWriteError(f"refusing to write to {path}: it holds input files such as {conflicts[0]}")
+    refuse_overlap(df.sparkSession, path, input_roots(df))
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

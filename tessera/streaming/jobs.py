@@ -7,154 +7,93 @@ from the stream checkpoint and the state written so far.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators import documents as docs_ops
 from tessera.operators import movelog
-from tessera.operators.common import bounded_broadcast, checkpointed, max_or
-from tessera.plans.gym_load import VisitLoad
-from tessera.sources.sinks import write_table
+from tessera.plans.gym_load import CALENDAR_END, CALENDAR_START, VisitLoad
 from tessera.sources.tables import MOVE_ATTEMPTS, STAGING_VISITS
-from tessera.streaming.common import epoch_path, latest_per_key, read_epochs, run_available, stream_table
-
-
-
-def _version_before(spark: SparkSession, root: str, schema: T.StructType, epoch: int | None) -> DataFrame | None:
-    """The newest state version written by an epoch before ``epoch`` (any epoch when None).
-
-    A replayed micro-batch thus always starts from the state its first
-    attempt started from, whatever that attempt left behind.
-    """
-    versions = read_epochs(spark, root, schema)
-    if versions is None:
-        return None
-    earlier = versions if epoch is None else versions.where(F.col("epoch") < epoch)
-    last = earlier.agg(F.max("epoch")).first()[0]
-    return None if last is None else earlier.where(F.col("epoch") == last).drop("epoch")
-
+from tessera.streaming.common import (
+    FILES_PER_TRIGGER,
+    read_epochs,
+    run_available,
+    running_counts,
+    stream_table,
+    write_epoch,
+)
 
 # ---------------------------------------------------------------- visits
 
-PAIR_SCHEMA = T.StructType([
-    T.StructField("gym_code", T.StringType()), T.StructField("visit_date", T.DateType()),
-    T.StructField("personal_code", T.StringType()), T.StructField("n", T.LongType()),
-])
 
+def gym_day_counts(spark: SparkSession, source_dir: str, state_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Running row and distinct-member counts per gym and visit day; late rows count whenever they come."""
+    rows = stream_table(spark, source_dir, "staging_visits", files_per_trigger).where(
+        F.col("gym_code").isNotNull() & F.col("visit_date").isNotNull())
+    per_code = running_counts(rows, ["gym_code", "visit_date", "personal_code"], "n", state_dir)
+    return (per_code.groupBy("gym_code", "visit_date")
+            .agg(F.sum("n").cast("long").alias("rows"), F.count("personal_code").cast("long").alias("members")))
 
-def gym_day_counts(spark: SparkSession, source_dir: str, state_dir: str) -> DataFrame:
-    """Running row and distinct-member counts per gym and visit day; late rows count whenever they come.
 
-    State is a table of counts per (gym, day, personal code); each micro-batch
-    counts its own rows per key, merges them into the previous state version
-    and writes the next version, so nothing is ever dropped for lateness.
-    """
-    state = f"{state_dir}/pairs"
-
-    def body(batch: DataFrame, epoch: int) -> None:
-        counted = (batch.where(F.col("gym_code").isNotNull() & F.col("visit_date").isNotNull())
-                   .groupBy("gym_code", "visit_date", "personal_code").agg(F.count(F.lit(1)).alias("n")))
-        before = _version_before(spark, state, PAIR_SCHEMA, epoch)
-        if before is not None:
-            counted = counted.unionByName(before)
-        merged = counted.groupBy("gym_code", "visit_date", "personal_code").agg(F.sum("n").alias("n"))
-        write_table(merged, epoch_path(state, epoch), mode="overwrite")
-
-    run_available(stream_table(spark, source_dir, "staging_visits"), body, f"{state_dir}/_checkpoint")
-    pairs = _version_before(spark, state, PAIR_SCHEMA, None)
-    if pairs is None:
-        return spark.createDataFrame([], "gym_code string, visit_date date, rows bigint, members bigint")
-    return (pairs.groupBy("gym_code", "visit_date")
-            .agg(F.sum("n").cast("long").alias("rows"), F.count("personal_code").cast("long").alias("members")))
+class LateRowsError(RuntimeError):
+    """Raised when rows arrive for a delivery batch that is already loaded."""
 
 
 def visit_load_stream(spark: SparkSession, tables_dir: str, source_dir: str, state_dir: str,
-                      calendar_range=None) -> DataFrame:
+                      calendar_range: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
+                      files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The incremental visit load driven by a stream of staging rows, one delivery batch at a time.
 
-    Each micro-batch's rows are first written to an arrivals table (so a
-    batch's rows survive a restart), then every delivery batch they contain
-    is loaded in increasing order, exactly as the batch load does; the
-    quarantine carried between batches is the load's own durable state and
-    never expires.  Batches already finished are skipped on replay.
+    The stream stores all rows that have arrived.  A delivery batch may be
+    spread over many files in any order, so the batches are loaded when the
+    stream has caught up, in increasing order, exactly as the batch load does
+    it.  The quarantine carried between them is the load's own durable state
+    and never expires.  Rows that come for a batch loaded earlier raise an
+    error, because a finished batch cannot take them any more.
     """
-    load = (VisitLoad(spark, tables_dir, f"{state_dir}/load") if calendar_range is None
-            else VisitLoad(spark, tables_dir, f"{state_dir}/load", calendar_range=calendar_range))
+    load = VisitLoad(spark, tables_dir, f"{state_dir}/load", calendar_range=calendar_range)
     arrivals = f"{state_dir}/arrivals"
-
-    def body(batch: DataFrame, epoch: int) -> None:
-        write_table(batch, epoch_path(arrivals, epoch), mode="overwrite")
-        got = spark.read.schema(STAGING_VISITS).parquet(epoch_path(arrivals, epoch))
-        numbers = sorted(r[0] for r in got.select("batch_no").distinct().collect() if r[0] is not None)
-        done = load.committed()
-        prior = sorted(done)
-        max_id = max([v[0] for v in done.values()], default=None)
-        if max_id is None:
-            max_id = max_or(load.tables.visit_facts, "visit_id")
-        for b in numbers:
-            if b in done:
-                continue
-            carried = load.quarantine(prior[-1]) if prior else load.empty_quarantine()
-            rows = read_epochs(spark, arrivals, STAGING_VISITS).where(F.col("batch_no") == b).drop("epoch")
-            max_id, _ = load.run_batch(b, rows, carried, max_id)
-            prior.append(b)
-
-    load.calendar()
-    run_available(stream_table(spark, source_dir, "staging_visits"), body, f"{state_dir}/_checkpoint")
-    return load.outcomes(sorted(load.committed()))
+    run_available(stream_table(spark, source_dir, "staging_visits", files_per_trigger),
+                  lambda batch, epoch: write_epoch(batch, arrivals, epoch), f"{state_dir}/_checkpoint")
+    arrived = read_epochs(spark, arrivals, STAGING_VISITS).drop("epoch")
+    counts = {r[0]: r[1] for r in arrived.where(F.col("batch_no").isNotNull()).groupBy("batch_no").count().collect()}
+    for batch in load.committed():
+        if counts.get(batch) != load.arrived_rows(batch):
+            raise LateRowsError(f"rows arrived for delivery batch {batch}, which is already loaded")
+    return load.run(sorted(counts), staging=arrived)
 
 
 # ---------------------------------------------------------------- documents
 
-def hotel_upsert_stream(spark: SparkSession, source_dir: str, state_dir: str) -> DataFrame:
+def hotel_upsert_stream(spark: SparkSession, source_dir: str, state_dir: str,
+                        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The hotel collection kept current from a stream of export lines, in any arrival order.
 
-    Each micro-batch parses its lines (unparsable ones go to an epoch-named
-    quarantine folder) and merges them by oid into the previous collection
-    version, the latest export winning, ties to the larger line number; the
-    merged collection is the next version.
+    Each micro-batch parses its lines (unparsable ones go to a quarantine
+    table) and writes the latest document of each id among them.  The current
+    collection is the latest of all epochs, ties to the larger line number.
     """
-    coll = f"{state_dir}/collection"
-    quarantine = f"{state_dir}/quarantine"
+    documents = f"{state_dir}/documents"
 
     def body(batch: DataFrame, epoch: int) -> None:
         parsed, bad = docs_ops.parse_lines(batch)
-        write_table(bad, epoch_path(quarantine, epoch), mode="overwrite")
-        current = _version_before(spark, coll, docs_ops.COLLECTION, epoch)
-        write_table(docs_ops.upsert(current, parsed), epoch_path(coll, epoch), mode="overwrite")
+        write_epoch(bad, f"{state_dir}/quarantine", epoch)
+        write_epoch(docs_ops.latest_per_oid(parsed), documents, epoch)
 
-    run_available(stream_table(spark, source_dir, "hotel_docs"), body, f"{state_dir}/_checkpoint")
-    latest = _version_before(spark, coll, docs_ops.COLLECTION, None)
-    if latest is None:
-        return docs_ops.flatten(spark.createDataFrame([], docs_ops.COLLECTION))
-    return docs_ops.flatten(latest)
+    run_available(stream_table(spark, source_dir, "hotel_docs", files_per_trigger), body, f"{state_dir}/_checkpoint")
+    return docs_ops.flatten(docs_ops.latest_per_oid(read_epochs(spark, documents, docs_ops.COLLECTION)))
 
 
 # ---------------------------------------------------------------- graph
 
-def like_counts_stream(spark: SparkSession, source_dir: str, state_dir: str) -> DataFrame:
-    """Running LIKED-edge counts per photo and day, late edges included.
-
-    A streaming aggregation without a watermark: Spark keeps every (photo,
-    day) count in its state store, which the checkpoint makes durable, and
-    emits the keys each micro-batch changed; they are written per epoch and
-    the latest value per key is the result.
-    """
-    updates = f"{state_dir}/updates"
-    likes = (stream_table(spark, source_dir, "social_edges").where(F.col("rel_type") == "LIKED")
-             .groupBy("dst", F.to_date("created_at").alias("like_date")).agg(F.count(F.lit(1)).alias("likes")))
-
-    def body(batch: DataFrame, epoch: int) -> None:
-        write_table(batch, epoch_path(updates, epoch), mode="overwrite")
-
-    run_available(likes, body, f"{state_dir}/_checkpoint", output_mode="update")
-    schema = T.StructType([T.StructField("dst", T.LongType()), T.StructField("like_date", T.DateType()),
-                           T.StructField("likes", T.LongType())])
-    all_updates = read_epochs(spark, updates, schema)
-    if all_updates is None:
-        return spark.createDataFrame([], schema)
-    return latest_per_key(all_updates, ["dst", "like_date"])
+def like_counts_stream(spark: SparkSession, source_dir: str, state_dir: str,
+                       files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Running LIKED-edge counts per photo and day, late edges included."""
+    likes = stream_table(spark, source_dir, "social_edges", files_per_trigger).where(F.col("rel_type") == "LIKED")
+    return running_counts(likes.select("dst", F.to_date("created_at").alias("like_date")), ["dst", "like_date"], "likes", state_dir)
 
 
 # ---------------------------------------------------------------- move logs
@@ -163,33 +102,25 @@ VERDICT_SCHEMA = T.StructType([T.StructField("game_id", T.LongType()), T.StructF
                                T.StructField("verdict", T.StringType())])
 
 
-def move_audit_stream(spark: SparkSession, source_dir: str, state_dir: str) -> DataFrame:
+def move_audit_stream(spark: SparkSession, source_dir: str, state_dir: str,
+                      files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Verdicts kept current while attempts stream in late, out of order or repeated.
 
-    Each micro-batch stores its attempts not seen before (one folder per
-    epoch), then re-judges every game it touched from all of that game's
-    stored attempts, so an attempt arriving late revises the verdicts after
-    it.  A game's verdicts from the last epoch that touched it are current.
+    Each micro-batch stores its attempts, then judges every game it touched
+    again from all of that game's stored attempts, so an attempt arriving late
+    revises the verdicts after it.  A game's verdicts from the last epoch that
+    touched it are current.
     """
-    attempts = f"{state_dir}/attempts"
-    verdicts = f"{state_dir}/verdicts"
-    key = ["game_id", "seq"]
+    attempts, verdicts = f"{state_dir}/attempts", f"{state_dir}/verdicts"
 
     def body(batch: DataFrame, epoch: int) -> None:
-        seen = read_epochs(spark, attempts, MOVE_ATTEMPTS)
-        fresh = batch.dropDuplicates(key)
-        if seen is not None:
-            fresh = fresh.join(seen.where(F.col("epoch") < epoch).select(*key), key, "left_anti")
-        write_table(fresh, epoch_path(attempts, epoch), mode="overwrite")
-        stored = read_epochs(spark, attempts, MOVE_ATTEMPTS).where(F.col("epoch") <= epoch).drop("epoch")
-        touched = checkpointed(spark.read.schema(MOVE_ATTEMPTS).parquet(epoch_path(attempts, epoch)).select("game_id").distinct())
-        games = stored.join(bounded_broadcast(touched), "game_id", "left_semi")
-        judged, _ = movelog.audit(games)
-        write_table(judged, epoch_path(verdicts, epoch), mode="overwrite")
-
-    run_available(stream_table(spark, source_dir, "move_attempts"), body, f"{state_dir}/_checkpoint")
-    all_verdicts = read_epochs(spark, verdicts, VERDICT_SCHEMA)
-    if all_verdicts is None:
-        return spark.createDataFrame([], VERDICT_SCHEMA)
-    last = all_verdicts.groupBy("game_id").agg(F.max("epoch").alias("epoch"))
-    return all_verdicts.join(last, ["game_id", "epoch"]).select("game_id", "seq", "verdict")
+        write_epoch(batch.dropDuplicates(["game_id", "seq"]), attempts, epoch)
+        stored = read_epochs(spark, attempts, MOVE_ATTEMPTS, before=epoch + 1)
+        touched = stored.where(F.col("epoch") == epoch).select("game_id").distinct()
+        judged, _ = movelog.audit(stored.drop("epoch").join(touched, "game_id", "left_semi"))
+        write_epoch(judged, verdicts, epoch)
+
+    run_available(stream_table(spark, source_dir, "move_attempts", files_per_trigger), body, f"{state_dir}/_checkpoint")
+    judged = read_epochs(spark, verdicts, VERDICT_SCHEMA)
+    last = judged.groupBy("game_id").agg(F.max("epoch").alias("epoch"))
+    return judged.join(last, ["game_id", "epoch"]).select("game_id", "seq", "verdict")

@@ -131,7 +131,7 @@ def test_components_match_union_find(real):
     for u in users:
         groups[find(u)].append(u)
     expected = {u: min(g) for g in groups.values() for u in g}
-    got = {r.user_id: r.component for r in G.connected_components(edges, nodes).collect()}
+    got = {r.user_id: r.component for r in G.follow_components(edges, nodes).collect()}
     assert got == expected
 
 
