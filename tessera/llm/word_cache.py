@@ -14,6 +14,7 @@ CACHED_WORDS = 500_000
 _PIECES_AT_ONCE = 4096
 # A byte-level tokenizer never joins what stands before such a blank to what follows.
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+_WIDE_GAP = re.compile(r"\s\s")
 
 
 def _byte_letters() -> dict[int, int]:
@@ -43,7 +44,7 @@ class WordCachedEncoder:
         self.limit, self.letters = cached_words, _byte_letters()
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        cut = [_BETWEEN_WORDS.split(t) for t in texts]
+        cut = [_BETWEEN_WORDS.split(t) if _WIDE_GAP.search(t) else t.split(" ") for t in texts]
         firsts = [pieces[0] for pieces in cut]
         new = set().union(*(pieces[1:] for pieces in cut)) - self.known.keys()
         if len(self.known) + len(new) > self.limit:
