@@ -11,6 +11,7 @@ is trained; its margin is mapped to a probability.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from tessera.llm.string_kernel import Landmarks
 
 # Labelled texts of each class that a model is fitted on, about; bounds what the driver holds.
-TRAINING_TEXTS = {1: 2000, 0: 4000}
+TRAINING_TEXTS = {1: 1500, 0: 3000}
 LANDMARKS = 200
 TOXIC_FROM = 0.7
 _TEXTS_AT_ONCE = 2000
@@ -98,7 +99,8 @@ class ToxicityModel:
         if len(set(toxic)) < 2:
             share = float(np.clip(y.mean() if len(y) else 0, 1e-6, 1 - 1e-6))
             return cls(Landmarks([]), np.zeros(1), 0.0, float(np.log(share / (1 - share))))
-        spoken = [_words_of(_chunks(t)) for t in texts]
+        # One string object for all texts that hold a word.
+        spoken = [{sys.intern(w) for w in _words_of(_chunks(t))} for t in texts]
         known, unseen = np.arange(len(y)) % 3 != 0, np.arange(len(y)) % 3 == 0
         if len(set(y[known])) < 2 or len(set(y[unseen])) < 2:
             known = unseen = np.ones(len(y), bool)
