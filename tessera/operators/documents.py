@@ -71,11 +71,12 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     object go to the quarantine with their ``line_no``.  A field whose value
     has another type than declared is NULL.
     """
-    parsed = lines.select("line_no", "exported_at", "body",
-                          F.from_json("body", HOTEL, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}).alias("d"))
-    # As the only element of an array, text behind the object makes the whole invalid.
+    parsed = lines.select("line_no", "exported_at", "body", F.from_json("body", HOTEL).alias("d"))
+    # Any object is a map from names to raw values.  As the only element of an
+    # array, text behind the object makes the whole invalid.
+    is_object = F.from_json("body", "map<string,string>", {"allowSingleQuotes": "false"}).isNotNull()
     elements = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]")))
-    bad = ~F.coalesce((elements == 1) & F.ltrim("body").startswith("{"), F.lit(False))
+    bad = ~F.coalesce(is_object & (elements == 1), F.lit(False))
     docs = parsed.where(~bad).select(
         "line_no", "exported_at", F.col("d._id").getField("$oid").alias("oid"),
         F.col("d.hotel_id").alias("hotel_id"), F.col("d.hotel_name").alias("hotel_name"), F.col("d.rooms").alias("rooms"))
@@ -213,9 +214,9 @@ def booking_count(docs: DataFrame) -> DataFrame:
 
 def bookings(docs: DataFrame) -> DataFrame:
     """One row per booking with its 1-based room and booking positions and parsed dates."""
-    r = docs.select("oid", F.posexplode("rooms").alias("_rp", "room"))
-    b = r.select("oid", (F.col("_rp") + 1).cast("int").alias("room_pos"), F.posexplode("room.bookings").alias("_bp", "b"))
-    return b.select("oid", "room_pos", (F.col("_bp") + 1).cast("int").alias("booking_pos"),
+    r = docs.select("oid", "hotel_name", F.posexplode("rooms").alias("_rp", "room"))
+    b = r.select("oid", "hotel_name", (F.col("_rp") + 1).cast("int").alias("room_pos"), F.posexplode("room.bookings").alias("_bp", "b"))
+    return b.select("oid", "hotel_name", "room_pos", (F.col("_bp") + 1).cast("int").alias("booking_pos"),
                     F.col("b.start_date").alias("start_date"), F.col("b.end_date").alias("end_date"),
                     F.col("b.guests").alias("guests"),
                     iso_date("b.start_date").alias("start"), iso_date("b.end_date").alias("end"))
@@ -278,6 +279,21 @@ def overlapping_bookings(docs: DataFrame) -> DataFrame:
     return j.select("oid", "room_pos", "booking_a", "booking_b")
 
 
+def guest_stays(docs: DataFrame) -> DataFrame:
+    """Every guest name's stays in date order, numbered from 1, with hotel and nights.
+
+    A stay is a booking with two valid dates, the end not before the start,
+    and at least one guest entry of the name.
+    """
+    stays = bookings(docs).where(F.col("end") >= F.col("start"))
+    names = F.array_distinct(F.transform("guests", lambda g: g["guest_name"]))
+    named = stays.withColumn("guest_name", F.explode(names)).where(F.col("guest_name").isNotNull())
+    order = Window.partitionBy("guest_name").orderBy("start", "end", "oid", "room_pos", "booking_pos")
+    return named.select(
+        "guest_name", F.row_number().over(order).alias("stay_no"), "oid", "hotel_name", "room_pos", "booking_pos",
+        F.col("start").alias("start_date"), F.col("end").alias("end_date"), F.datediff("end", "start").alias("nights"))
+
+
 def guest_entries(docs: DataFrame) -> DataFrame:
     """One row per guest entry, with its booking's start date."""
     r = docs.select(F.explode("rooms").alias("room"))

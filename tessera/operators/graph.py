@@ -82,28 +82,38 @@ def missing_follow_targets(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return missing.select("node_id", F.lit("User").alias("label"), F.lit(None).cast("string").alias("key"))
 
 
-def edges_from_key_requests(requests: DataFrame, nodes: DataFrame, rel: str = "LIKED") -> DataFrame:
-    """Edges requested by endpoint keys: ``(src, dst, edges)`` with the number of edges each pair gets.
+def create_nodes(requests: DataFrame, nodes: DataFrame) -> DataFrame:
+    """A new node with a fresh ``node_id`` for every row of ``requests(label, key)``; unknown labels are ignored."""
+    wanted = requests.where(F.col("label").isin("User", "Photo")).select("label", "key")
+    return assign_keys(wanted, ["label", "key"], "node_id", start=max_or(nodes, "node_id")).select(
+        "node_id", "label", "key", F.current_timestamp().cast("timestamp_ntz").alias("created_at"))
 
-    ``requests`` has columns ``name`` and ``filename``.  Each request links every
-    user named ``name`` to every photo named ``filename``; repeated requests add
-    parallel edges.  Requests are counted per key pair first, so repeats cost
-    one row.
+
+def requested_edges(requests: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges that requests by key add: ``src``, ``dst``, ``rel_type``, ``text`` and their number, ``edges``.
+
+    ``requests`` has ``key`` (of the source user), ``target_key``, ``rel_type``
+    and ``text``.  Each request links every user with the key to every user
+    (FOLLOWS) or photo (other types) with the target key; repeated requests
+    add parallel edges, and only comments keep a text.  Requests are counted
+    first, so repeats cost one row.
     """
-    counted = (requests.where(F.col("name").isNotNull() & F.col("filename").isNotNull())
-               .groupBy("name", "filename").agg(F.count(F.lit(1)).alias("_n")))
-    u = users(nodes).select(F.col("node_id").alias("src"), F.col("key").alias("name"))
-    p = photos(nodes).select(F.col("node_id").alias("dst"), F.col("key").alias("filename"))
-    return (counted.join(u, "name").join(p, "filename")
-            .groupBy("src", "dst").agg(F.sum("_n").cast("long").alias("edges")))
-
-
-def materialise_edges(pairs: DataFrame, edges: DataFrame, rel: str) -> DataFrame:
-    """One edge row per requested edge of ``pairs`` (src, dst, edges), with fresh ``edge_id`` values."""
-    rows = pairs.select("src", "dst", F.explode(F.sequence(F.lit(1), F.col("edges").cast("int"))).alias("_k"))
-    keyed = assign_keys(rows, ["src", "dst", "_k"], "edge_id", start=max_or(edges, "edge_id"))
-    return keyed.select("edge_id", "src", "dst", F.lit(rel).alias("rel_type"), F.lit(None).cast("string").alias("text"),
-                        F.current_timestamp().cast("timestamp_ntz").alias("created_at"))
+    text = F.when(F.col("rel_type") == "COMMENTED", F.col("text"))
+    target = F.when(F.col("rel_type") == "FOLLOWS", "User").otherwise("Photo")
+    counted = (requests.where(F.col("rel_type").isin(*EDGE_TYPES) & F.col("key").isNotNull() & F.col("target_key").isNotNull())
+               .groupBy("key", "target_key", "rel_type", text.alias("text")).agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("target_label", target))
+    sources = users(nodes).select(F.col("node_id").alias("src"), "key")
+    targets = nodes.select(F.col("node_id").alias("dst"), F.col("label").alias("target_label"), F.col("key").alias("target_key"))
+    return (counted.join(sources, "key").join(targets, ["target_label", "target_key"])
+            .groupBy("src", "dst", "rel_type", "text").agg(F.sum("_n").cast("long").alias("edges")))
+
+
+def materialise_edges(wanted: DataFrame, edges: DataFrame) -> DataFrame:
+    """One row per edge of ``requested_edges``, with ``edge_id`` values above those of ``edges``."""
+    rows = wanted.select("src", "dst", "rel_type", "text", F.explode(F.sequence(F.lit(1), F.col("edges").cast("int"))).alias("_k"))
+    keyed = assign_keys(rows, ["src", "dst", "rel_type", "text", "_k"], "edge_id", start=max_or(edges, "edge_id"))
+    return keyed.select("edge_id", "src", "dst", "rel_type", "text", F.current_timestamp().cast("timestamp_ntz").alias("created_at"))
 
 
 def set_comment_text(edges: DataFrame, nodes: DataFrame, user_key: str, filename: str, text: str) -> DataFrame:

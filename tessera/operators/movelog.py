@@ -208,3 +208,40 @@ def audit(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     attempts = checkpointed(distinct_attempts(log))
     moves = checkpointed(accepted_moves(attempts))
     return judge_attempts(attempts, moves), moves
+
+
+# A game is played too fast for people from this many attempts on and below these seconds for each.
+FAST_ATTEMPTS, FAST_SECONDS = 5, 15
+# It is played too stubbornly from this many attempts on and this share of rejected ones.
+STUBBORN_ATTEMPTS, STUBBORN_SHARE = 20, 0.8
+
+
+def automated_games(log: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Games whose pace or share of rejected attempts marks them as played by a program, with the reason."""
+    times = log.groupBy("game_id", "seq").agg(F.min("attempted_at").alias("at"))
+    span = (F.unix_micros(F.max("at").cast("timestamp")) - F.unix_micros(F.min("at").cast("timestamp"))) / 1_000_000
+    pace = times.groupBy("game_id").agg(span.alias("span"))
+    games = verdicts.groupBy("game_id").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("verdict") != "accepted").alias("rejected")).join(pace, "game_id")
+    judged = games.select("game_id", "attempts", (F.col("rejected") / F.col("attempts")).alias("rejected_share"),
+                          F.when(F.col("attempts") > 1, F.col("span") / (F.col("attempts") - 1)).alias("seconds_per_attempt"))
+    fast = F.coalesce((F.col("attempts") >= FAST_ATTEMPTS) & (F.col("seconds_per_attempt") < FAST_SECONDS), F.lit(False))
+    stubborn = (F.col("attempts") >= STUBBORN_ATTEMPTS) & (F.col("rejected_share") >= STUBBORN_SHARE)
+    reason = F.when(fast & stubborn, "both").when(fast, "rate").when(stubborn, "rejections")
+    return judged.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
+def position_stats(moves: DataFrame) -> DataFrame:
+    """For every position reached and every cell played from it, how the games with that move ended.
+
+    Moves after a game's first win are left out.
+    """
+    wins = first_win(moves).select("game_id", "win_seq", "winner")
+    played = moves.join(wins, "game_id", "left").withColumn(
+        "moves", F.filter("moves", lambda m: F.col("win_seq").isNull() | (m["seq"] <= F.col("win_seq"))))
+    result = F.coalesce("winner", F.when(F.size("moves") == MAX_MOVES, "draw"))
+    steps = played.select(result.alias("result"), "moves", F.posexplode("moves").alias("done", "move"))
+    before = board_of(F.slice("moves", F.lit(1), F.col("done")))
+    return (steps.groupBy(before.alias("board"), F.col("move.cell").alias("cell"))
+            .agg(F.count(F.lit(1)).alias("games"), F.count_if(F.col("result") == "X").alias("x_wins"),
+                 F.count_if(F.col("result") == "O").alias("o_wins"), F.count_if(F.col("result") == "draw").alias("draws")))

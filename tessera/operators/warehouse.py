@@ -44,17 +44,30 @@ def key_new_facts(new: DataFrame, start: int) -> DataFrame:
     return assign_keys(new, "v_id", "visit_id", start=start)
 
 
-def append_new_facts(facts: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The fact table after appending the candidates no stored fact equals.
+def new_facts(facts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The candidates that no stored fact equals, with fresh ``visit_id`` values above every stored one."""
+    new, _ = split_new_facts(candidates, facts)
+    return key_new_facts(new, max_or(facts, "visit_id"))
+
 
-    Stored facts keep their ``visit_id`` (``v_id`` NULL); new facts carry their
-    candidate's ``v_id`` and fresh keys above every stored key.
+def peak_occupancy(visits: DataFrame) -> DataFrame:
+    """How many visits were in each gym at the busiest second of each day, and when that was first.
+
+    Rows equal in gym, date, code and both times are one visit; who leaves at
+    the second another one arrives is gone by then.  Arrivals and departures
+    are summed per second first, so a day's window holds at most a day of seconds.
     """
-    new, _ = split_new_facts(candidates, facts)
-    keyed = key_new_facts(new, max_or(facts, "visit_id"))
-    cols = ["visit_id", "v_id", *FACT_MATCH_KEYS]
-    stored = facts.withColumn("v_id", F.lit(None).cast("long")).select(cols)
-    return stored.unionByName(keyed.select(cols))
+    distinct = visits.select("gym_code", "visit_date", "personal_code", "time_in", "time_out").distinct()
+    change = F.inline(F.array(F.struct(F.col("time_in").alias("at"), F.lit(1).alias("n"), F.lit(1).alias("visit")),
+                              F.struct(F.col("time_out").alias("at"), F.lit(-1).alias("n"), F.lit(0).alias("visit"))))
+    changes = (distinct.select("gym_code", "visit_date", change).groupBy("gym_code", "visit_date", "at")
+               .agg(F.sum("n").alias("n"), F.sum("visit").alias("visits")))
+    so_far = Window.partitionBy("gym_code", "visit_date").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    present = changes.withColumn("present", F.sum("n").over(so_far))
+    busiest = F.max(F.struct("present", (-F.col("at")).alias("earlier")))
+    return (present.groupBy("gym_code", "visit_date").agg(F.sum("visits").alias("visits"), busiest.alias("b"))
+            .select("gym_code", "visit_date", "visits", F.col("b.present").cast("int").alias("peak"),
+                    F.when(F.col("b.present") > 0, -F.col("b.earlier")).cast("int").alias("peak_at")))
 
 
 # ---------------------------------------------------------------- rule checks

@@ -61,6 +61,19 @@ def move_log_game_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_back(spark, f"{run}/games", report.schema)
 
 
+def move_log_bot_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Games that a program seems to play, by their pace or their share of rejected attempts."""
+    log = Tables(spark, tables_dir).move_attempts
+    verdicts, _ = movelog.audit(log)
+    return movelog.automated_games(log, verdicts)
+
+
+def move_position_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How games ended, for every board position reached and every move made from it."""
+    _, moves = movelog.audit(Tables(spark, tables_dir).move_attempts)
+    return movelog.position_stats(moves)
+
+
 def move_log_stream_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdicts kept current by a stream over the move attempts."""
     from tessera.streaming.jobs import move_audit_stream

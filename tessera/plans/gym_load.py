@@ -39,7 +39,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from tessera.operators.common import assign_keys, checkpointed, max_or
 from tessera.operators.staging import (
@@ -60,7 +59,7 @@ from tessera.operators.staging import (
     reorder_split_names,
 )
 from tessera.operators.warehouse import FACT_MATCH_KEYS
-from tessera.sources.sinks import write_table
+from tessera.sources.sinks import table_exists, write_table
 from tessera.sources.tables import CALENDAR_DAYS, STAGING_WIDE, Tables
 
 CALENDAR_START = dt.date(2024, 1, 1)
@@ -120,14 +119,6 @@ def months_of(df: DataFrame, date_col: str, target_col: str):
     return pred
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 class StopRequested(RuntimeError):
     """Raised by a stop hook to interrupt a load at a chosen point."""
 
@@ -167,7 +158,7 @@ class VisitLoad:
         """The filled date dimension, built once per state folder."""
         if self._calendar is None:
             path = self._p("calendar")
-            if not _exists(self.spark, path):
+            if not table_exists(self.spark, path):
                 filled = fill_date_dimension(self.tables.calendar_days, *self.calendar_range)
                 write_table(filled.coalesce(1), path, mode="overwrite")
             self._calendar = self.spark.read.schema(CALENDAR_DAYS).parquet(path)
@@ -181,7 +172,7 @@ class VisitLoad:
         """
         if self._done is None:
             path = self._p("committed")
-            rows = self.spark.read.schema(MARKER_SCHEMA).parquet(path).collect() if _exists(self.spark, path) else []
+            rows = self.spark.read.schema(MARKER_SCHEMA).parquet(path).collect() if table_exists(self.spark, path) else []
             self._done = {r.batch_no: (r.max_visit_id, r.new_facts) for r in rows}
         return dict(self._done)
 
@@ -351,6 +342,11 @@ class VisitLoad:
             "visit_duration", "day_part", COUNTER)
         return left.unionByName(held)
 
+    def loaded_rows(self, order: list[int]) -> DataFrame:
+        """The staging rows that became facts or were stored already, with their values then."""
+        done = self.spark.read.parquet(self._p("work"))
+        return done.where(F.col("batch_no").isin(order) & F.col("destination").isin("fact", "already_loaded"))
+
     def held_rows(self, order: list[int]) -> DataFrame:
         """The staging rows still held after the last batch, with their values then."""
         return self.quarantine(order[-1])

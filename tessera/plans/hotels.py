@@ -105,6 +105,11 @@ def top_guests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs_ops.top_guest_names(collection(spark, tables_dir))
 
 
+def hotel_guest_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each guest's stays in date order across the whole collection, for the front desk that greets them."""
+    return docs_ops.guest_stays(collection(spark, tables_dir))
+
+
 def guests_per_month_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = docs_ops.guest_entries(collection(spark, tables_dir))
     d = iso_date("start_date")

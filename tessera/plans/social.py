@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import approx, graph
+from tessera.operators.common import checkpointed
 from tessera.session import new_run_dir
 from tessera.sources.sinks import read_back, write_table
 from tessera.sources.tables import SOCIAL_EDGES, SOCIAL_NODES, Tables
@@ -52,14 +53,13 @@ def missing_node_create(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def edge_create_by_key(spark: SparkSession, tables_dir: str, requests: DataFrame) -> DataFrame:
-    """Append LIKED edges for requests naming a user and a photo by key; return per-pair edge counts."""
+    """Append LIKED edges for ``requests(name, filename)`` naming a user and a photo by key; return per-pair edge counts."""
     nodes, edges = _graph(spark, tables_dir)
-    pairs = graph.edges_from_key_requests(requests, nodes)
-    run = new_run_dir(spark, "edge_create")
-    write_table(pairs, f"{run}/pairs")
-    pairs = read_back(spark, f"{run}/pairs", pairs.schema)
-    write_table(graph.materialise_edges(pairs, edges, "LIKED"), f"{run}/edges_added")
-    return pairs
+    likes = requests.select(F.col("name").alias("key"), F.col("filename").alias("target_key"), F.lit("LIKED").alias("rel_type"),
+                            F.lit(None).cast("string").alias("text"))
+    wanted = checkpointed(graph.requested_edges(likes, nodes))
+    write_table(graph.materialise_edges(wanted, edges), f"{new_run_dir(spark, 'edge_create')}/edges_added")
+    return wanted.select("src", "dst", "edges")
 
 
 def comment_text_set(spark: SparkSession, tables_dir: str, user: str = DEFAULT_USER,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import approx
-from tessera.operators.common import assign_keys, checkpointed, max_or
+from tessera.operators.common import assign_keys, checkpointed, discard, max_or
 from tessera.operators.staging import (
     COUNTER,
     FLAG,
@@ -32,8 +32,10 @@ from tessera.operators.staging import (
     strip,
 )
 from tessera.operators.warehouse import (
-    append_new_facts,
+    FACT_MATCH_KEYS,
     member_visit_summary as summarise_members,
+    new_facts,
+    peak_occupancy,
     resolve_dimensions,
     top_members_per_gym as rank_members,
     visits_by_gym_month_day_part as report_visits,
@@ -41,7 +43,7 @@ from tessera.operators.warehouse import (
 )
 from tessera.plans.gym_load import CALENDAR_END, CALENDAR_START, StopRequested, VisitLoad, stop_at
 from tessera.session import new_run_dir
-from tessera.sources.sinks import read_back, snapshot, write_table
+from tessera.sources.sinks import read_back, snapshot, table_exists, write_table
 from tessera.sources.tables import STAGING_COLUMNS, STAGING_VISITS, Tables
 
 
@@ -195,20 +197,24 @@ def visit_dimension_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolve_dimensions(derived, t.members, t.gyms, _filled_calendar(t))
 
 
-def fact_append_new(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fact_append_new(spark: SparkSession, tables_dir: str, appended: str | None = None) -> DataFrame:
     """The fact table after appending resolved visits no stored fact equals.
 
-    The appended facts are written to the job's own fact folder; running the
-    append again against stored plus appended facts adds nothing.
+    The fact table is the given one plus the table at ``appended``, by default
+    a new location, which takes the new facts.  A second run with the same
+    location finds all its visits stored and adds nothing.
     """
     t = Tables(spark, tables_dir)
-    candidates = visit_dimension_resolve(spark, tables_dir)
-    path = f"{new_run_dir(spark, 'facts')}/appended"
-    after = append_new_facts(t.visit_facts, candidates)
-    write_table(after.where(F.col("v_id").isNotNull()), path, mode="append")
-    appended = read_back(spark, path, after.schema)
-    stored = t.visit_facts.withColumn("v_id", F.lit(None).cast("long")).select(after.columns)
-    return stored.unionByName(appended)
+    path = appended or f"{new_run_dir(spark, 'facts')}/appended"
+    columns = ["visit_id", "v_id", *FACT_MATCH_KEYS]
+    stored = t.visit_facts.withColumn("v_id", F.lit(None).cast("long")).select(columns)
+    if table_exists(spark, path):
+        stored = stored.unionByName(spark.read.parquet(path).select(columns))
+    new = checkpointed(new_facts(stored, visit_dimension_resolve(spark, tables_dir)).select(columns))
+    write_table(new, path, mode="append")
+    added = read_back(spark, path, new.schema)
+    discard(new)
+    return t.visit_facts.withColumn("v_id", F.lit(None).cast("long")).select(columns).unionByName(added)
 
 
 def gym_visit_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -239,6 +245,13 @@ def gym_visit_load_restart(spark: SparkSession, tables_dir: str, stage: str = "f
     return VisitLoad(spark, tables_dir, state).run(order)
 
 
+def gym_peak_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The busiest moment of each gym and day among the visits that the whole load accepts."""
+    load = VisitLoad(spark, tables_dir, new_run_dir(spark, "occupancy"))
+    load.run()
+    return peak_occupancy(load.loaded_rows(sorted(load.committed())))
+
+
 def quarantine_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Why rows are still held after the whole load: one count per reason, all six present."""
     t = Tables(spark, tables_dir)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 
 class UnsafeWriteError(ValueError):
@@ -58,6 +59,15 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
     writer.format(fmt).save(path)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a readable Parquet table lies at ``path``."""
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException:
+        return False
+
+
 def snapshot(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` to ``path`` and return the table read back.
 

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["gyms", "calendar_days", "members", "staging_visits", "visit_facts", "hotel_docs", "social_nodes",
-          "social_edges", "move_attempts"]
+          "social_edges", "move_attempts", "customer", "orders", "lineitem", "part", "nation", "region"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from oracle import rows_of_spark
+from tessera.operators import approx, documents
 from tessera.operators.common import assign_keys
 from tessera.plans import games, hotels, social, visits
 from tessera.session import new_run_dir
@@ -24,6 +26,30 @@ def test_write_refuses_own_input(spark):
     assert sorted(r.id for r in copy.collect()) == list(range(10))
 
 
+@pytest.mark.parametrize("written", ["{0}", "file:{0}", "{0}/", "{0}/part=1", "{1}"])
+def test_paths_that_overlap_the_input_are_refused(spark, tmp_path, monkeypatch, written):
+    table = tmp_path / "my tables" / "t"
+    spark.range(3).write.parquet(str(table))
+    monkeypatch.chdir(tmp_path)
+    df = spark.read.parquet(str(table))
+    with pytest.raises(UnsafeWriteError):
+        write_table(df, written.format(table, table.parent), mode="overwrite")
+    assert spark.read.parquet(str(table)).count() == 3
+    write_table(df, f"{table}-2")
+
+
+def test_rewritten_documents_never_replace_their_export(spark, small, tmp_path):
+    export = f"{small}/hotel_docs.parquet"
+    with pytest.raises(UnsafeWriteError):
+        hotels.hotel_docs_rewrite(spark, small, export=export)
+    rewritten = hotels.hotel_docs_rewrite(spark, small, export=str(tmp_path / "out"))
+    lines = spark.read.text(str(tmp_path / "out")).withColumnRenamed("value", "body")
+    again, bad = documents.parse_lines(lines.select(F.lit(1).cast("long").alias("line_no"), "body", F.lit(None).cast("timestamp_ntz").alias("exported_at")))
+    assert bad.isEmpty()
+    assert rows_of_spark(documents.flatten(again, keep_line_no=False)) == rows_of_spark(rewritten)
+    assert rewritten.where(f"guest_name = '{hotels.DEFAULT_GUEST}'").isEmpty()
+
+
 def test_assign_keys_dense_and_ordered(spark):
     df = spark.range(0, 5000, 7).withColumnRenamed("id", "k").repartition(13)
     keyed, n = assign_keys(df, "k", "key", start=100, partitions=6, with_count=True)
@@ -57,6 +83,12 @@ def test_distinct_estimates_within_bounds(spark, job, sql):
             assert abs(got[k] - e) <= 0.05 * e
 
 
+def test_small_groups_are_counted_exactly(spark):
+    rows = spark.range(2_000 * 99).select(F.when(F.col("id") % 2000 > 0, F.col("id") % 2000).alias("k"), F.xxhash64("id").alias("v"))
+    got = approx.distinct_estimate(rows.union(rows), ["k"], "v", "n")
+    assert got.where("n = 99").count() == 2_000
+
+
 def test_quantiles_are_exact_ranks_for_small_gyms(spark):
     folder = data_dir("sf0.01")
     got = {r.gym_id: (r.p50, r.p90) for r in visits.visit_duration_quantiles_approx(spark, folder).collect()}

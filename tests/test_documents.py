@@ -1,4 +1,7 @@
-"""Nested document queries and rewrites on a small hand-made collection."""
+"""Nested document queries and rewrites on the two hotels of the seed collection.
+
+Their object ids and birthdays are stand-ins; no expected result depends on them.
+"""
 
 from __future__ import annotations
 
@@ -146,3 +149,14 @@ def test_stays_nights_and_overlaps(spark):
     assert pairs == {(1, 2), (1, 5), (2, 5)}
     rules = {(r.booking_pos, r.rule) for r in D.booking_rule_breaks(parsed).collect()}
     assert rules == {(2, "many_reservers"), (3, "no_guests"), (4, "bad_date"), (4, "no_reserver"), (5, "no_guests")}
+
+
+def test_only_one_whole_json_object_per_line_is_accepted(spark):
+    # Lines made up for the test.
+    bodies = ['{"_id": {"$oid": "x"}, "hotel_id": "seven", "hotel_name": "Text id"}', '{"hotel_name": "Bare"} ', "{'hotel_name': 'single quotes'}",
+              '{"hotel_name": "Tail"} more', '{"hotel_name": "A"}, {"hotel_name": "B"}', '["hotel_name"]', "7", "", '{"hotel_name": "Cut"']
+    lines = spark.createDataFrame([(i, b, dt.datetime(2024, 1, 1)) for i, b in enumerate(bodies)], HOTEL_DOCS)
+    parsed, quarantine = D.parse_lines(lines)
+    assert [(r.line_no, r.oid, r.hotel_id, r.hotel_name) for r in parsed.orderBy("line_no").collect()] == [
+        (0, "x", None, "Text id"), (1, None, None, "Bare")]
+    assert sorted(r.line_no for r in quarantine.collect()) == list(range(2, 9))

@@ -76,15 +76,33 @@ def test_patterns(seed):
     assert names(G.recommend_via_peers(edges, nodes, holly).collect()) == ["Jonh"]
 
 
-def test_edges_from_key_requests(spark, seed):
+EDGE_REQUEST = "key string, target_key string, rel_type string, text string"
+
+
+def test_requested_edges(spark, seed):
+    nodes, edges = seed
+    # Requests made up for the test: a repeated one, an unknown user, NULL keys and an unknown type.
+    asked = [("Holly", "file_name2", "LIKED", "x")] * 2 + [("Nobody", "file_name1", "LIKED", None), (None, "file_name1", "LIKED", None),
+             ("Holly", "Jonh", "LIKED", None), ("Holly", "Jonh", "BLOCKED", None), ("Holly", "Jonh", "FOLLOWS", None)]
+    wanted = G.requested_edges(spark.createDataFrame(asked, EDGE_REQUEST), nodes)
+    made = sorted((r.src, r.dst, r.rel_type, r.text) for r in G.materialise_edges(wanted, edges).collect())
+    assert made == [(5, USERS["Jonh"], "FOLLOWS", None), (5, PHOTO[2], "LIKED", None), (5, PHOTO[2], "LIKED", None)]
+    assert sorted(r.edge_id for r in G.materialise_edges(wanted, edges).collect()) == [37, 38, 39]
+
+
+def test_seed_graph_is_built_from_requests(spark, seed):
     nodes, edges = seed
-    # Requests made up for the test: one unknown user, one repeated request.
-    req = spark.createDataFrame([("Holly", "file_name2"), ("Holly", "file_name2"), ("Nobody", "file_name1"), (None, "file_name1")],
-                                "name string, filename string")
-    pairs = {(r.src, r.dst): r.edges for r in G.edges_from_key_requests(req, nodes).collect()}
-    assert pairs == {(USERS["Holly"], PHOTO[2]): 2}
-    made = G.materialise_edges(G.edges_from_key_requests(req, nodes), edges, "LIKED").collect()
-    assert sorted(r.edge_id for r in made) == [37, 38]
+    none = spark.createDataFrame([], SOCIAL_NODES), spark.createDataFrame([], SOCIAL_EDGES)
+    made = G.create_nodes(nodes.select("label", "key"), none[0])
+    assert sorted(r.node_id for r in made.collect()) == list(range(1, 14))
+    key = lambda side: nodes.select(F.col("node_id").alias(side), F.col("key").alias(f"{side}_key"))
+    named = edges.join(key("src"), "src").join(key("dst"), "dst")
+    asked = named.select(F.col("src_key").alias("key"), F.col("dst_key").alias("target_key"), "rel_type", "text")
+    stored = spark.createDataFrame(made.collect(), SOCIAL_NODES)
+    added = G.materialise_edges(G.requested_edges(asked, stored), none[1])
+    back = {r.node_id: r.key for r in stored.collect()}
+    want = Counter((r.src_key, r.dst_key, r.rel_type, r.text) for r in named.collect())
+    assert Counter((back[r.src], back[r.dst], r.rel_type, r.text) for r in added.collect()) == want and sum(want.values()) == 36
 
 
 def tables(folder):

@@ -1,4 +1,4 @@
-"""Streaming jobs fed with several files in scrambled order must reach the batch results."""
+"""Streaming jobs fed with folders and single files, in any order and with stops, must reach the batch results."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from conftest import data_dir
-from oracle import diff, duck, rows_of_spark
+from oracle import duck, rows_of_spark, rows_of_sql
 from test_visit_load import YEAR_2025, outcomes, seed_tables
 from tessera.operators import movelog
 from tessera.operators import documents as D
@@ -16,65 +17,79 @@ from tessera.plans import social, visits
 from tessera.plans.gym_load import VisitLoad
 from tessera.session import new_run_dir
 from tessera.sources.tables import read_table
-from tessera.streaming import jobs
+from tessera.streaming import common, jobs
 
 
-def split_into_files(tables_dir: str, name: str, out_dir: str, parts: int, by_batch: bool = False,
-                     repeat: bool = False) -> str:
-    """Write table ``name`` as single files ``<name>-<i>.parquet``, rows dealt round-robin (or one file per batch)."""
+def deal_out(tables_dir: str, name: str, out_dir: str, parts: int, folder: bool, repeat: bool = False) -> str:
+    """Write table ``name`` round-robin into several files, as one table folder or as tables ``<name>-<i>.parquet``."""
     table = pq.read_table(os.path.join(tables_dir, f"{name}.parquet"))
     if repeat:
         table = pa.concat_tables([table, table.slice(0, 50)])
-    os.makedirs(out_dir, exist_ok=True)
-    if by_batch:
-        col = table.column("batch_no").to_pylist()
-        groups = sorted(set(col))
-        chunks = [table.filter(pa.array([c == g for c in col])) for g in groups]
-    else:
-        idx = list(range(table.num_rows))
-        chunks = [table.take(pa.array(idx[i::parts])) for i in range(parts)]
-    for i, chunk in enumerate(chunks):
-        pq.write_table(chunk, os.path.join(out_dir, f"{name}-{i:03d}.parquet"))
+    place = os.path.join(out_dir, f"{name}.parquet") if folder else out_dir
+    os.makedirs(place)
+    rows = list(range(table.num_rows))
+    for i in range(parts):
+        file = f"part-{i:05d}.snappy.parquet" if folder else f"{name}-{i:03d}.parquet"
+        pq.write_table(table.take(pa.array(rows[i::parts])), os.path.join(place, file))
     return out_dir
 
 
-def test_move_audit_stream_equals_batch(spark, tmp_path):
-    src = split_into_files(data_dir("sf0.001"), "move_attempts", str(tmp_path), 4, repeat=True)
-    got = jobs.move_audit_stream(spark, src, new_run_dir(spark, "t"))
-    want, _ = movelog.audit(read_table(spark, data_dir("sf0.001"), "move_attempts"))
-    assert rows_of_spark(got) == rows_of_spark(want)
+def batch_result(spark, job, tables_dir):
+    if job is jobs.move_audit_stream:
+        return rows_of_spark(movelog.audit(read_table(spark, tables_dir, "move_attempts"))[0])
+    if job is jobs.hotel_upsert_stream:
+        return rows_of_spark(D.flatten(D.latest_per_oid(D.parse_lines(read_table(spark, tables_dir, "hotel_docs"))[0])))
+    sql = social.LIKES_PER_PHOTO_AND_DAY_SQL if job is jobs.like_counts_stream else visits.GYM_DAY_ROW_AND_MEMBER_COUNTS_SQL
+    return rows_of_sql(duck(tables_dir), sql)
 
 
-def test_hotel_stream_equals_upsert(spark, tmp_path):
-    src = split_into_files(data_dir("sf0.01"), "hotel_docs", str(tmp_path), 3)
-    got = jobs.hotel_upsert_stream(spark, src, new_run_dir(spark, "t"))
-    parsed, _ = D.parse_lines(read_table(spark, data_dir("sf0.01"), "hotel_docs"))
-    assert rows_of_spark(got) == rows_of_spark(D.flatten(D.latest_per_oid(parsed)))
+JOBS = [(jobs.move_audit_stream, "move_attempts", "verdicts"), (jobs.hotel_upsert_stream, "hotel_docs", "documents"),
+        (jobs.like_counts_stream, "social_edges", "updates"), (jobs.gym_day_counts, "staging_visits", "updates")]
 
 
-def test_count_streams_equal_sql_and_survive_restart(spark, tmp_path):
+@pytest.mark.parametrize("job, table, state", JOBS)
+def test_stream_equals_batch_on_a_folder_and_after_a_stop(spark, tmp_path, monkeypatch, job, table, state):
     tables = data_dir("sf0.001")
-    src = split_into_files(tables, "social_edges", str(tmp_path / "edges"), 3)
-    state = new_run_dir(spark, "t")
-    first = jobs.like_counts_stream(spark, src, state)
-    _, _, bad = diff(first, duck(tables), social.LIKES_PER_PHOTO_AND_DAY_SQL)
-    assert not bad
-    # Running again on the same state finds nothing new and keeps the counts.
-    assert rows_of_spark(jobs.like_counts_stream(spark, src, state)) == rows_of_spark(first)
-    src2 = split_into_files(tables, "staging_visits", str(tmp_path / "visits"), 3)
-    _, _, bad = diff(jobs.gym_day_counts(spark, src2, new_run_dir(spark, "t")), duck(tables),
-                     visits.GYM_DAY_ROW_AND_MEMBER_COUNTS_SQL)
-    assert not bad
-
-
-def test_visit_load_stream_equals_batch_load(spark, tmp_path):
+    source = deal_out(tables, table, str(tmp_path / "source"), 3, folder=True, repeat=job is jobs.move_audit_stream)
+    folder = new_run_dir(spark, "t")
+    write, stopped = common.write_epoch, []
+
+    def write_then_stop(batch, root, epoch):
+        write(batch, root, epoch)
+        if root.endswith(state) and epoch == 1 and not stopped:
+            stopped.append(epoch)
+            raise RuntimeError("stopped between the state write and the commit")
+
+    for module in (common, jobs):
+        monkeypatch.setattr(module, "write_epoch", write_then_stop)
+    with pytest.raises(Exception, match="stopped between"):
+        job(spark, source, folder, files_per_trigger=1)
+    want = batch_result(spark, job, tables)
+    assert stopped and rows_of_spark(job(spark, source, folder, files_per_trigger=1)) == want
+    # Running again on the same state finds nothing new.
+    assert rows_of_spark(job(spark, source, folder, files_per_trigger=1)) == want
+
+
+@pytest.fixture
+def visit_feed(spark, tmp_path):
     seeded = seed_tables(spark, str(tmp_path / "seed"))
-    staged = os.path.join(seeded, "staging_visits.parquet")
-    single = str(tmp_path / "single")
-    os.makedirs(single)
-    pq.write_table(pq.read_table(staged), os.path.join(single, "staging_visits.parquet"))
-    src = split_into_files(single, "staging_visits", str(tmp_path / "feed"), 2, by_batch=True)
-    stream_state = new_run_dir(spark, "t")
-    got = outcomes(jobs.visit_load_stream(spark, seeded, src, stream_state, calendar_range=YEAR_2025))
+    single = tmp_path / "single"
+    single.mkdir()
+    staged = pq.read_table(os.path.join(seeded, "staging_visits.parquet"))
+    # The latest batch comes first, and both batches are spread over the files.
+    pq.write_table(staged.take(pa.array(range(staged.num_rows - 1, -1, -1))), single / "staging_visits.parquet")
+    return seeded, str(single)
+
+
+def test_visit_load_stream_equals_batch_load(spark, tmp_path, visit_feed):
+    seeded, single = visit_feed
+    source = deal_out(single, "staging_visits", str(tmp_path / "feed"), 3, folder=False)
+    state = new_run_dir(spark, "t")
+    load = lambda: outcomes(jobs.visit_load_stream(spark, seeded, source, state, calendar_range=YEAR_2025, files_per_trigger=1))
     want = outcomes(VisitLoad(spark, seeded, new_run_dir(spark, "t"), calendar_range=YEAR_2025).run([1, 2]))
-    assert got == want
+    assert load() == want
+    assert load() == want
+    late = pq.read_table(os.path.join(single, "staging_visits.parquet")).slice(0, 1)
+    pq.write_table(late, os.path.join(source, "staging_visits-late.parquet"))
+    with pytest.raises(jobs.LateRowsError):
+        load()

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import write_tables
+from tessera.plans import visits
 from tessera.plans.gym_load import VisitLoad, stop_at
 from tessera.session import new_run_dir
 from tessera.sources.tables import CALENDAR_DAYS, GYMS, MEMBERS, STAGING_VISITS, VISIT_FACTS
@@ -131,3 +132,34 @@ def test_restart_reaches_uninterrupted_result(spark, seeded, uninterrupted, stag
     assert outcomes(resumed.run([1, 2])) == expected
     facts = resumed.fact_table().where(F.col("v_id").isNotNull()).collect()
     assert len(facts) == 8 and len({r.visit_id for r in facts}) == 8
+
+
+def test_members_that_share_a_code_repeat_no_visit(spark, tmp_path):
+    folder = seed_tables(spark, str(tmp_path))
+    twice = [(n, "P1", f"L{n}", f"F{n}", "Gym_1", D(2020, 1, 1)) for n in (8, 9)]
+    members = spark.read.parquet(f"{folder}/members.parquet").union(spark.createDataFrame(twice, MEMBERS)).collect()
+    staging = spark.read.parquet(f"{folder}/staging_visits.parquet").fillna(0, "require_manual_processing").collect()
+    write_tables(spark, folder, {"members": (members, MEMBERS), "staging_visits": (staging, STAGING_VISITS)})
+    for job in (visits.member_identity_flag, visits.visitor_name_fill, visits.visit_dimension_resolve, visits.quarantine_retain):
+        found = [r.v_id for r in job(spark, folder).collect()]
+        assert found and len(found) == len(set(found)), job
+    flags = {r.v_id: r.require_manual_processing for r in visits.member_identity_flag(spark, folder).collect()}
+    assert flags[1] == 0 and flags[7] == 1
+    names = {r.v_id: r.visitor_name for r in visits.visitor_name_fill(spark, folder).collect()}
+    assert names[13] == "L1 F1"
+    out = VisitLoad(spark, folder, new_run_dir(spark, "t"), calendar_range=YEAR_2025).run()
+    assert sorted(r.v_id for r in out.collect()) == list(range(1, 17))
+
+
+def test_appending_facts_twice_adds_nothing(spark, small):
+    place = new_run_dir(spark, "t")
+    first = visits.fact_append_new(spark, small, appended=place)
+    count, stored = first.count(), spark.read.parquet(f"{small}/visit_facts.parquet").count()
+    assert count > stored
+    assert visits.fact_append_new(spark, small, appended=place).count() == count == first.select("visit_id").distinct().count()
+
+
+def test_reasons_of_held_rows(spark, seeded):
+    reasons = {r.reason: r.rows for r in visits.quarantine_reason_summary(spark, seeded).collect()}
+    # Rows 1, 5, 6 and 7 stay held.
+    assert reasons == {"missing_time": 1, "inverted_time": 2, "identity_mismatch": 1, "unknown_gym": 0, "unknown_date": 0, "other": 0}
