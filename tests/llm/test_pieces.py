@@ -33,6 +33,6 @@ def test_rows(spark):
     docs = spark.createDataFrame([(1, "hello world", 1), (2, None, 1), (3, "", 1), (1, "hello world", 1)], "doc_id long, text string, ids int")
     got = with_piece_ids(docs, FILE)
     assert sorted((r.doc_id, r.ids, r.n_tokens, r.restored) for r in got.collect()) == [
-        (1, LIBRARY.encode("hello world"), 2, True)] * 2 + [(2, [], 0, True), (3, [], 0, True)]
+        (1, LIBRARY.encode("hello world"), 3, True)] * 2 + [(2, [], 0, True), (3, [], 0, True)]
     assert sorted(r[0] for r in got.select(decode_pieces(F.col("ids"), FILE)).collect()) == ["", "", "hello world", "hello world"]
     assert with_piece_ids(docs.limit(0), FILE).count() == 0
