@@ -158,13 +158,13 @@ def map_bookings(fn) -> Column:
     return F.transform("rooms", lambda r: r.withField("bookings", fn(r["bookings"])))
 
 
-def pull_bookings_with_guest(docs: DataFrame, name: str, reserved_only: bool = False) -> DataFrame:
-    """Remove every whole booking having a guest entry named ``name``; rooms stay, maybe empty.
+def pull_bookings_of_reserver(docs: DataFrame, name: str) -> DataFrame:
+    """Remove every whole booking that the guest ``name`` reserved; rooms stay, maybe empty.
 
-    With ``reserved_only`` a booking goes only when that same guest entry also
-    made the reservation (a cancellation by the reserving guest).
+    One and the same guest entry must have the name and have made the
+    reservation, so bookings where the guest only comes along stay.
     """
-    keep = lambda b: ~booking_has_guest(b, name, reserved_only)
+    keep = lambda b: ~booking_has_guest(b, name, True)
     return docs.withColumn("rooms", map_bookings(lambda bs: F.filter(bs, keep)))
 
 

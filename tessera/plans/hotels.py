@@ -63,7 +63,7 @@ def hotel_room_projection(spark: SparkSession, tables_dir: str, guest: str = DEF
 
 
 def booking_pull_by_guest(spark: SparkSession, tables_dir: str, guest: str = DEFAULT_GUEST) -> DataFrame:
-    changed = docs_ops.pull_bookings_with_guest(collection(spark, tables_dir), guest)
+    changed = docs_ops.pull_bookings_of_reserver(collection(spark, tables_dir), guest)
     return docs_ops.flatten(_write_collection(spark, changed, "pull"), keep_line_no=False)
 
 
@@ -127,7 +127,7 @@ def hotel_docs_rewrite(spark: SparkSession, tables_dir: str, pull_guest: str = D
     export = export or f"{new_run_dir(spark, 'export')}/hotel_docs_json"
     refuse_overlap(spark, export, [f"{tables_dir}/hotel_docs.parquet"])
     c = collection(spark, tables_dir)
-    c = docs_ops.pull_bookings_with_guest(c, pull_guest)
+    c = docs_ops.pull_bookings_of_reserver(c, pull_guest)
     c = docs_ops.append_note_for_reserver(c, late_guest)
     c = docs_ops.rename_facility(c, F.col("hotel_name") == F.lit(hotel))
     stored = _write_collection(spark, c, "rewrite")

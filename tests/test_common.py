@@ -47,7 +47,7 @@ def test_rewritten_documents_never_replace_their_export(spark, small, tmp_path):
     again, bad = documents.parse_lines(lines.select(F.lit(1).cast("long").alias("line_no"), "body", F.lit(None).cast("timestamp_ntz").alias("exported_at")))
     assert bad.isEmpty()
     assert rows_of_spark(documents.flatten(again, keep_line_no=False)) == rows_of_spark(rewritten)
-    assert rewritten.where(f"guest_name = '{hotels.DEFAULT_GUEST}'").isEmpty()
+    assert rewritten.where(f"guest_name = '{hotels.DEFAULT_GUEST}' AND made_reservation = 'yes'").isEmpty()
 
 
 def test_assign_keys_dense_and_ordered(spark):

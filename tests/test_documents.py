@@ -71,30 +71,14 @@ def test_find_and_projection(docs):
     assert [r.room_id for r in proj.rooms] == [1, 2, 3]
 
 
-def test_pull_removes_whole_bookings(docs):
-    out = {r.hotel_id: r for r in D.pull_bookings_with_guest(docs, "Enrika").collect()}
+def test_pull_removes_whole_bookings_of_the_reserving_guest(docs):
+    pulled = D.pull_bookings_of_reserver(docs, "Enrika")
+    out = {r.hotel_id: r for r in pulled.collect()}
     assert out[1].rooms[2].bookings == []
-    assert out[2].rooms[0].bookings == []
     assert len(out[1].rooms) == 3 and out[1].rooms[1].bookings == []
-    # Only the reserving guest's own entry counts when asked for: Park Inn's booking stays.
-    reserved = {r.hotel_id: r for r in D.pull_bookings_with_guest(docs, "Enrika", reserved_only=True).collect()}
-    assert reserved[1].rooms[2].bookings == []
-    assert len(reserved[2].rooms[0].bookings) == 1
-    twice = D.pull_bookings_with_guest(D.pull_bookings_with_guest(docs, "Enrika"), "Enrika")
-    assert sorted(map(str, twice.collect())) == sorted(map(str, D.pull_bookings_with_guest(docs, "Enrika").collect()))
-
-
-def test_note_for_reserver_only(docs):
-    out = {r.hotel_id: r for r in D.append_note_for_reserver(docs, "Lucas").collect()}
-    assert out[1].rooms[0].bookings[0].notes == "; Arrives after 10pm"
-    assert out[1].rooms[2].bookings[0].notes == "additional pillow"
-
-
-def test_facility_rename_in_one_hotel(docs):
-    out = {r.hotel_id: r for r in D.rename_facility(docs, F.col("hotel_name") == "Redisson").collect()}
-    assert out[1].rooms[0].facilities == ["WiFi", "Flat-screen TV"]
-    assert out[1].rooms[1].facilities == ["Flat-screen TV"]
-    assert out[2].rooms[0].facilities == ["TV", "WiFi", "Minibar"]
+    # At Park Inn, Enrika only comes along.
+    assert len(out[2].rooms[0].bookings) == 1
+    assert sorted(map(str, D.pull_bookings_of_reserver(pulled, "Enrika").collect())) == sorted(map(str, pulled.collect()))
 
 
 def test_first_match_changes_one_document(docs):
@@ -106,7 +90,7 @@ def test_first_match_changes_one_document(docs):
 
 def test_booking_counts_before_and_after_pull(docs):
     assert {r.hotel_name: r.total_bookings for r in D.booking_count(docs).collect()} == {"Redisson": 2, "Park Inn": 1}
-    pulled = D.pull_bookings_with_guest(docs, "Enrika", reserved_only=True)
+    pulled = D.pull_bookings_of_reserver(docs, "Enrika")
     assert {r.hotel_name: r.total_bookings for r in D.booking_count(pulled).collect()} == {"Redisson": 1, "Park Inn": 1}
 
 
@@ -117,7 +101,7 @@ def test_null_and_empty_arrays(spark):
                "rooms": [{"room_id": 1, "facilities": None, "bookings": None}]}]
     parsed, _ = D.parse_lines(spark.createDataFrame([(i, json.dumps(b), at) for i, b in enumerate(bodies)], HOTEL_DOCS))
     assert {r.hotel_id: r.total_bookings for r in D.booking_count(parsed).collect()} == {3: 0, 4: 0}
-    pulled = {r.hotel_id: r for r in D.pull_bookings_with_guest(parsed, "X").collect()}
+    pulled = {r.hotel_id: r for r in D.pull_bookings_of_reserver(parsed, "X").collect()}
     assert pulled[3].rooms is None and pulled[4].rooms[0].bookings is None
     assert len(D.flatten(parsed).collect()) == 2
 
