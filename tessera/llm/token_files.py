@@ -35,6 +35,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_file: str) -> WordCachedEncoder:
+    # A Spark task has one core; threads of the library's own would only get in each other's way.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordCachedEncoder(Tokenizer.from_file(tokenizer_file))
 
 

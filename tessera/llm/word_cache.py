@@ -10,7 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Words kept per process, about 200 bytes each; a full cache is emptied and filled anew.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 1_400_000
 # Pieces tokenized in one call; the library returns about 2 kB for each.
 _PIECES_AT_ONCE = 4096
 # A byte-level tokenizer never joins what stands before such a blank to what follows.
