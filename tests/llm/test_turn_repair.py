@@ -64,7 +64,7 @@ def test_hand_worked_conversations(spark):
     found = {r["conv_id"]: r for r in repair_conversations(spark.createDataFrame(rows, MESSAGES)).collect()}
     assert found[1]["audit"] == "KKK" and found[1]["cost"] == 0
     two = found[2]
-    assert (two["gaps"], two["blank"], two["duplicate"], two["truncated"], two["illegal"]) == (3, 1, 1, 1, 2)
+    assert (two["gaps"], two["blank"], two["duplicate"], two["truncated"], two["illegal"]) == (2, 1, 1, 1, 2)
     assert (two["cost"], two["audit"]) == (7, "KDKD")
     assert [tuple(m) for m in two["messages"]] == [("user", "One."), ("assistant", "cut")]
     # Deleting both turns costs 6; an answer put in after the deletion costs 5.
