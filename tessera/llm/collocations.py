@@ -56,11 +56,12 @@ class _Shard:
         order = np.argsort(-uses, kind="stable")
         new = np.zeros(len(words) + 1, np.uint32)
         new[order + 1] = np.arange(1, len(words) + 1)
-        n, none = len(words), [None]
+        n = len(words)
+        sequence = np.arange(n + 1) == n
         return pa.RecordBatch.from_arrays([
-            pa.array(np.full(n + 1, shard)), pa.array([lang] * (n + 1), pa.string()), pa.array(words + none, pa.binary()),
-            pa.array(new[1:].tolist() + none, pa.int32()), pa.array(uses.tolist() + none, pa.int64()),
-            pa.array(none * n + [_packed(new[ids])], pa.binary())], ["shard", "lang", "word", "word_no", "uses", "ids"])
+            pa.array(np.full(n + 1, shard)), pa.repeat(pa.scalar(lang, pa.string()), n + 1), pa.array([*words, None], pa.binary()),
+            pa.array(np.r_[new[1:], 0].astype(np.int32), mask=sequence), pa.array(np.r_[uses, 0], mask=sequence),
+            pa.array([None] * n + [_packed(new[ids])], pa.binary())], ["shard", "lang", "word", "word_no", "uses", "ids"])
 
 
 def _packed(ids: np.ndarray) -> bytes:
@@ -109,7 +110,9 @@ def _ngram_counts(shards: DataFrame, longest: int) -> DataFrame:
         return pa.table([pa.array(c.astype(np.int32)) for c in columns] + [pa.array(np.concatenate([g.uses for g in found]))], [*names, "uses"])
 
     result = ", ".join(f"{n} int" for n in names) + ", uses long"
-    return shards.groupBy("shard").applyInArrow(search, result).groupBy(*names).agg(F.sum("uses").alias("uses"))
+    found = shards.groupBy("shard").applyInArrow(search, result)
+    # A shard lists an n-gram once, so adding up before the shuffle would save next to nothing.
+    return found.repartition(*names).groupBy(*names).agg(F.sum("uses").alias("uses"))
 
 
 def _scored(phrases: DataFrame, counts: DataFrame) -> DataFrame:
