@@ -27,7 +27,7 @@ LONGEST = 3
 MIN_USES = 10
 TOP = 2000
 # Words of a shard; one more text than that at most.
-SHARD_WORDS = 1 << 20
+SHARD_WORDS = 1 << 21
 # Marks and line breaks that no phrase reaches across; the byte 0xFF is in no text.
 _BORDERS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", b"\xff" * 10)
 _SHARDS = "shard long, lang string, word binary, word_no int, uses long, ids binary"
