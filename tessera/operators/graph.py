@@ -82,11 +82,16 @@ def missing_follow_targets(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return missing.select("node_id", F.lit("User").alias("label"), F.lit(None).cast("string").alias("key"))
 
 
-def create_nodes(requests: DataFrame, nodes: DataFrame) -> DataFrame:
-    """A new node with a fresh ``node_id`` for every row of ``requests(label, key)``; unknown labels are ignored."""
-    wanted = requests.where(F.col("label").isin("User", "Photo")).select("label", "key")
-    return assign_keys(wanted, ["label", "key"], "node_id", start=max_or(nodes, "node_id")).select(
-        "node_id", "label", "key", F.current_timestamp().cast("timestamp_ntz").alias("created_at"))
+def create_nodes(requests: DataFrame, nodes: DataFrame, edges: DataFrame | None = None) -> DataFrame:
+    """A new node with a fresh ``node_id`` for every row of ``requests(label, key)``; unknown labels are ignored.
+
+    Further columns of ``requests`` are kept.  With ``edges`` given, no new id
+    is one that an edge already points to, so dangling edges stay dangling.
+    """
+    wanted = requests.where(F.col("label").isin("User", "Photo"))
+    last = max([max_or(nodes, "node_id"), *([max_or(edges, "src"), max_or(edges, "dst")] if edges is not None else [])])
+    return assign_keys(wanted, requests.columns, "node_id", start=last).select(
+        "node_id", *requests.columns, F.current_timestamp().cast("timestamp_ntz").alias("created_at"))
 
 
 def requested_edges(requests: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import approx, graph
 from tessera.operators.common import checkpointed
+from tessera.operators.graph_log import replay
 from tessera.session import new_run_dir
 from tessera.sources.sinks import read_back, write_table
 from tessera.sources.tables import SOCIAL_EDGES, SOCIAL_NODES, Tables
@@ -62,6 +63,17 @@ def edge_create_by_key(spark: SparkSession, tables_dir: str, requests: DataFrame
     return wanted.select("src", "dst", "edges")
 
 
+def graph_request_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the request log to the graph, write the resulting tables, and return how much each request changed."""
+    nodes, edges = _graph(spark, tables_dir)
+    result = replay(Tables(spark, tables_dir).graph_requests, nodes, edges)
+    run = new_run_dir(spark, "graph_requests")
+    write_table(result.nodes, f"{run}/nodes")
+    write_table(result.edges, f"{run}/edges")
+    write_table(result.affected, f"{run}/affected")
+    return read_back(spark, f"{run}/affected", result.affected.schema)
+
+
 def comment_text_set(spark: SparkSession, tables_dir: str, user: str = DEFAULT_USER,
                      filename: str = DEFAULT_FILENAME, text: str = DEFAULT_TEXT) -> DataFrame:
     nodes, edges = _graph(spark, tables_dir)

@@ -89,6 +89,30 @@ MOVE_ATTEMPTS = T.StructType([
     T.StructField("attempted_at", T.TimestampNTZType()),
 ])
 
+REVIEW_DECISIONS = T.StructType([
+    T.StructField("decision_id", T.LongType()),
+    T.StructField("v_id", T.LongType()),
+    T.StructField("decided_at", T.TimestampNTZType()),
+    T.StructField("decision", T.StringType()),
+    T.StructField("visit_date", T.DateType()),
+    T.StructField("gym_code", T.StringType()),
+    T.StructField("personal_code", T.StringType()),
+    T.StructField("visitor_name", T.StringType()),
+    T.StructField("time_in", T.IntegerType()),
+    T.StructField("time_out", T.IntegerType()),
+])
+
+GRAPH_REQUESTS = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("requested_at", T.TimestampNTZType()),
+    T.StructField("action", T.StringType()),
+    T.StructField("label", T.StringType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("target_key", T.StringType()),
+    T.StructField("rel_type", T.StringType()),
+    T.StructField("text", T.StringType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "gyms": GYMS,
     "calendar_days": CALENDAR_DAYS,
@@ -99,6 +123,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "social_nodes": SOCIAL_NODES,
     "social_edges": SOCIAL_EDGES,
     "move_attempts": MOVE_ATTEMPTS,
+    "review_decisions": REVIEW_DECISIONS,
+    "graph_requests": GRAPH_REQUESTS,
 }
 
 STAGING_COLUMNS = [f.name for f in STAGING_VISITS.fields]
