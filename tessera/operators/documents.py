@@ -222,9 +222,8 @@ def bookings(docs: DataFrame) -> DataFrame:
                     iso_date("b.start_date").alias("start"), iso_date("b.end_date").alias("end"))
 
 
-def booking_rule_breaks(docs: DataFrame) -> DataFrame:
-    """One row per booking and rule it breaks."""
-    b = bookings(docs)
+def judged_bookings(docs: DataFrame) -> DataFrame:
+    """``bookings`` with the names of the rules that each booking breaks, as ``rules``."""
     reservers = F.size(F.filter("guests", lambda g: g["made_reservation"] == F.lit("yes")))
     no_guests = F.col("guests").isNull() | (F.size("guests") == 0)
     rules = [
@@ -235,7 +234,12 @@ def booking_rule_breaks(docs: DataFrame) -> DataFrame:
         ("many_reservers", ~no_guests & (reservers >= 2)),
     ]
     broken = F.filter(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in rules]), lambda x: x.isNotNull())
-    return b.select("oid", "room_pos", "booking_pos", F.explode(broken).alias("rule"))
+    return bookings(docs).withColumn("rules", broken)
+
+
+def booking_rule_breaks(docs: DataFrame) -> DataFrame:
+    """One row per booking and rule it breaks."""
+    return judged_bookings(docs).select("oid", "room_pos", "booking_pos", F.explode("rules").alias("rule"))
 
 
 def valid_stays(docs: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import iso_date
 from tessera.operators import approx, documents as docs_ops
 from tessera.operators.common import checkpointed
+from tessera.plans.booking_warehouse import BookingWarehouse
 from tessera.session import new_run_dir
 from tessera.sources.sinks import read_back, refuse_overlap, write_table
 from tessera.sources.tables import Tables
@@ -135,6 +136,13 @@ def hotel_docs_rewrite(spark: SparkSession, tables_dir: str, pull_guest: str = D
     return docs_ops.flatten(stored, keep_line_no=False)
 
 
+def hotel_booking_warehouse_load(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load the collection's bookings into the star schema at ``warehouse`` (default: a new one) and say where each went."""
+    store = BookingWarehouse(spark, warehouse or new_run_dir(spark, "booking_warehouse"))
+    store.load(collection(spark, tables_dir))
+    return store.destinations()
+
+
 def hotel_docs_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The collection kept current by a stream over the export lines."""
     from tessera.streaming.jobs import hotel_upsert_stream
