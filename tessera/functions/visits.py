@@ -54,3 +54,14 @@ def interval_invalid(time_in: Column | str, time_out: Column | str) -> Column:
     a = F.col(time_in) if isinstance(time_in, str) else time_in
     b = F.col(time_out) if isinstance(time_out, str) else time_out
     return a.isNull() | b.isNull() | (a > b)
+
+
+DAY_SECONDS = 86400
+# Longer visits across midnight are taken for a mix-up of the two times.
+LONGEST_NIGHT = 6 * 3600
+
+
+def overnight(time_in: Column, time_out: Column) -> Column:
+    """True for a visit that starts before midnight and ends after it, at most six hours later."""
+    in_day = time_in.between(0, DAY_SECONDS - 1) & time_out.between(0, DAY_SECONDS - 1)
+    return in_day & (time_in > time_out) & (DAY_SECONDS - time_in + time_out <= LONGEST_NIGHT)

@@ -25,13 +25,16 @@ from pyspark.sql import types as T
 
 from tessera.functions.dates import english_month, english_weekday
 from tessera.functions.visits import (
+    DAY_SECONDS,
     day_part,
     interval_invalid,
     last_first,
     minutes_between,
     name_token,
+    overnight,
     swap_first_two_tokens,
 )
+from tessera.operators.common import checkpointed
 from tessera.sources.tables import CALENDAR_DAYS, STAGING_COLUMNS, STAGING_WORK_COLUMNS
 
 FLAG = "require_manual_processing"
@@ -174,7 +177,8 @@ def merge_split_records(df: DataFrame, mark_filled: bool = False) -> DataFrame:
     rows themselves (a hot member-day would sit in one task with an array of
     all its times), the lookup runs over the *distinct* times of each
     member-day, which a day of seconds bounds, and the answers join back to
-    the rows on (member-day, time).
+    the rows on (member-day, time).  With ``mark_filled`` the name of the
+    column that was filled, or NULL, comes back as ``_filled``.
     """
     keyed = df.where(F.col("personal_code").isNotNull() & F.col("visit_date").isNotNull()
                      & F.col("visitor_name").isNotNull())
@@ -229,10 +233,41 @@ def merge_split_records(df: DataFrame, mark_filled: bool = False) -> DataFrame:
                     .otherwise(F.col("time_in")))
     )
     if mark_filled:
-        out = out.withColumn("_filled", F.col("_fill").isNotNull())
+        side = F.when(F.col("_kind") == "o", "time_out").otherwise("time_in")
+        out = out.withColumn("_filled", F.when(F.col("_fill").isNotNull(), side))
     return out.drop("_kind", "_t", "_fill")
 
 
+def merge_across_midnight(df: DataFrame, donors: DataFrame) -> DataFrame:
+    """Complete split rows that still lack one time with a donor's that makes the visit run past midnight.
+
+    A check-in takes the smallest donor ``time_out``, a check-out the largest
+    donor ``time_in``, if the visit then is ``overnight``.  ``donors`` are the
+    rows as delivered, matched as in ``merge_split_records``.  The smallest and
+    largest time of a member-day are two numbers, so they come from an aggregate.
+    """
+    in_day = lambda c: F.when(F.col(c).between(0, DAY_SECONDS - 1), F.col(c))
+    bounds = checkpointed(donors.groupBy(*PAIR_KEYS).agg(F.min(in_day("time_out")).alias("_first_out"), F.max(in_day("time_in")).alias("_last_in")))
+    lacks = F.col("_split") & (F.col("time_in").isNull() != F.col("time_out").isNull())
+    found = df.join(bounds, PAIR_KEYS, "left")
+    time_in, time_out = F.coalesce("time_in", "_last_in"), F.coalesce("time_out", "_first_out")
+    completes = F.coalesce(lacks & overnight(time_in, time_out), F.lit(False))
+    return found.withColumns({"time_in": F.when(completes, time_in).otherwise(F.col("time_in")),
+                              "time_out": F.when(completes, time_out).otherwise(F.col("time_out"))}).drop("_first_out", "_last_in")
+
+
+def split_at_midnight(df: DataFrame) -> DataFrame:
+    """One row per day of each visit, numbered by ``part``: an overnight visit ends at 86400 and goes on the next day from 0."""
+    night = F.coalesce(overnight(F.col("time_in"), F.col("time_out")), F.lit(False))
+    part = lambda n, date, start, end: F.struct(F.lit(n).alias("part"), date.alias("visit_date"), start.alias("time_in"), end.alias("time_out"))
+    date, time_in, time_out = F.col("visit_date"), F.col("time_in"), F.col("time_out")
+    first = part(1, date, time_in, F.when(night, DAY_SECONDS).otherwise(time_out))
+    second = part(2, F.date_add(date, 1), F.lit(0), time_out)
+    parts = F.when(night & (time_out > 0), F.array(first, second)).otherwise(F.array(first))
+    others = [c for c in df.columns if c not in ("visit_date", "time_in", "time_out")]
+    return df.select(*others, F.inline(parts))
+
+
 def mark_duplicates(df: DataFrame) -> DataFrame:
     """Add ``_kept``: true for the lowest ``v_id`` of each group of equal visit rows.
 

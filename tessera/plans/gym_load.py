@@ -21,6 +21,11 @@ State lives in one folder (``state_dir``)::
                               pass counted, and the other parts hold the rows
                               that left staging in N
     facts/batch_no=N/         facts appended by batch N
+    reviewed/batch_no=N/destination=D/
+                              the queue after N once people's decisions were
+                              applied to it, and the rows that left by them
+    reviewed_facts/batch_no=N/
+                              facts appended by those decisions
     committed/batch_no=N/     marker written last: batch N is finished
 
 Every output of batch N is written by overwriting its own ``batch_no=N``
@@ -44,6 +49,7 @@ from tessera.operators.common import assign_keys, checkpointed, max_or
 from tessera.operators.staging import (
     COUNTER,
     FLAG,
+    PAIR_KEYS,
     add_work_columns,
     apply_flag_default,
     apply_lookups,
@@ -87,9 +93,13 @@ FACT_SCHEMA = T.StructType([
 WORK_SCHEMA = T.StructType(STAGING_WIDE.fields + [
     T.StructField("gym_id", T.LongType()),
     T.StructField("member_id", T.LongType()),
+    T.StructField("filled", T.StringType()),
+    T.StructField("delivered_in", T.IntegerType()),
     T.StructField("left_batch", T.IntegerType()),
     T.StructField("destination", T.StringType()),
 ])
+# Staging columns that a reviewer can correct.
+CORRECTED = ["visit_date", "gym_code", "personal_code", "visitor_name", "time_in", "time_out"]
 MARKER_SCHEMA = T.StructType([
     T.StructField("batch_no", T.IntegerType()),
     T.StructField("max_visit_id", T.LongType()),
@@ -148,6 +158,7 @@ class VisitLoad:
         self._calendar: DataFrame | None = None
         self._done: dict[int, tuple[int, int]] | None = None
         self._lookups: dict[str, DataFrame] | None = None
+        self._reviewed: set[int] | None = None
 
     # ------------------------------------------------------------ paths
     def _p(self, part: str, batch: int | None = None) -> str:
@@ -177,16 +188,23 @@ class VisitLoad:
         return dict(self._done)
 
     def new_facts(self, before: int | None = None) -> DataFrame:
-        """Facts appended by the load, from committed batches below ``before`` when given."""
-        path = self._p("facts")
+        """Facts appended by the load and its reviews, from committed batches below ``before`` when given."""
         schema = T.StructType(FACT_SCHEMA.fields + [T.StructField("batch_no", T.IntegerType())])
         done = sorted(b for b in self.committed() if before is None or b < before)
         if not done:
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).parquet(path).where(F.col("batch_no").isin(done))
-        if before is not None:
-            df = df.where(F.col("batch_no") < before)
-        return df
+        df = self.spark.read.schema(schema).parquet(self._p("facts"))
+        if self.reviewed_batches():
+            df = df.unionByName(self.spark.read.schema(schema).parquet(self._p("reviewed_facts")))
+        return df.where(F.col("batch_no").isin(done))
+
+    def reviewed_batches(self) -> set[int]:
+        """Batches whose review queue people have worked through."""
+        if self._reviewed is None:
+            path = self._p("reviewed_facts")
+            found = self.spark.read.parquet(path).select("batch_no").distinct().collect() if table_exists(self.spark, path) else []
+            self._reviewed = {r[0] for r in found}
+        return self._reviewed
 
     def fact_table(self) -> DataFrame:
         """Stored facts plus every fact appended by a finished batch."""
@@ -194,9 +212,10 @@ class VisitLoad:
         cols = [f.name for f in FACT_SCHEMA.fields]
         return stored.select(cols).unionByName(self.new_facts().select(cols))
 
-    def quarantine(self, batch: int) -> DataFrame:
-        """The review queue left by ``batch``: its held rows, pass already counted."""
-        return (self.spark.read.schema(WORK_SCHEMA).parquet(self._p("work", batch))
+    def quarantine(self, batch: int, reviewed: bool = True) -> DataFrame:
+        """The review queue left by ``batch``: its held rows, pass already counted, after a review if there was one."""
+        part = "reviewed" if reviewed and batch in self.reviewed_batches() else "work"
+        return (self.spark.read.schema(WORK_SCHEMA).parquet(self._p(part, batch))
                 .where(F.col("destination") == "quarantine").select(WIDE_COLUMNS))
 
     def empty_quarantine(self) -> DataFrame:
@@ -219,7 +238,11 @@ class VisitLoad:
         ws = reorder_split_names(ws)
         # The duplicate check reads the merged rows twice; materialising them
         # keeps the member join and the merge from running twice.
-        ws = checkpointed(merge_split_records(ws))
+        ws = checkpointed(merge_split_records(ws, mark_filled=True))
+        return self.settle(ws, batch, stored_facts)
+
+    def settle(self, ws: DataFrame, batch: int, stored_facts: DataFrame) -> DataFrame:
+        """Check completed rows, which carry the lookups' columns, and give each its destination."""
         # Only stored facts of the months this working set touches can equal
         # one of its rows; the months come from the rows just written.
         stored_facts = stored_facts.where(months_of(ws, "visit_date", "visit_date_key"))
@@ -251,8 +274,8 @@ class VisitLoad:
             COUNTER: F.when(held, F.coalesce(F.col(COUNTER), F.lit(0)) + 1).otherwise(F.col(COUNTER)).cast("int"),
             FLAG: F.when(held, F.lit(0)).otherwise(F.col(FLAG)),
         })
-        cols = [*WIDE_COLUMNS, "gym_id", "member_id", "destination"]
-        return out.select(cols).withColumn("left_batch", F.lit(batch).cast("int"))
+        return out.select(*WIDE_COLUMNS, "gym_id", "member_id", F.col("_filled").alias("filled"),
+                          F.col("batch_no").alias("delivered_in"), F.lit(batch).cast("int").alias("left_batch"), "destination")
 
     def run_batch(self, batch: int, rows: DataFrame, carried: DataFrame, max_visit_id: int) -> tuple[int, int]:
         """Process one batch; returns (largest visit_id afterwards, facts added).
@@ -315,6 +338,8 @@ class VisitLoad:
         self.calendar()
         done = self.committed()
         max_visit_id = max_or(self.tables.visit_facts, "visit_id")
+        if self.reviewed_batches():
+            max_visit_id = max(max_visit_id, max_or(self.new_facts(), "visit_id"))
         previous: int | None = None
         waiting = [b for b in order if b not in done]
         if len(waiting) > 1:
@@ -350,3 +375,60 @@ class VisitLoad:
     def held_rows(self, order: list[int]) -> DataFrame:
         """The staging rows still held after the last batch, with their values then."""
         return self.quarantine(order[-1])
+
+    # ------------------------------------------------------------ people's decisions
+    def review(self, decisions: DataFrame, batch: int) -> DataFrame:
+        """Apply people's ``decisions`` to the queue left by ``batch``; returns its rows and where each went.
+
+        Of several decisions on a row the latest counts.  ``reject`` removes
+        the row; ``correct`` replaces the columns that the decision has a value
+        for, and the row passes the load's checks again, from the duplicate
+        check on, with duration and day part computed anew.  All others stay.
+        What is left is the queue that the next batch takes over.
+
+        The facts are written last and make the review count.  Reviewing a
+        batch again starts from the same queue and replaces the first review.
+        """
+        held = self.quarantine(batch, reviewed=False)
+        latest = checkpointed(decisions.groupBy("v_id").agg(F.max_by(
+            F.struct("decision", *CORRECTED), F.struct("decided_at", "decision_id")).alias("d")))
+        judged = checkpointed(held.join(latest, "v_id", "left"))
+        corrects = F.coalesce(F.col("d.decision") == "correct", F.lit(False))
+        new_values = {c: F.coalesce(F.col(f"d.{c}"), F.col(c)) for c in CORRECTED}
+        anew = {"visit_duration": F.lit(None).cast("int"), "day_part": F.lit(None).cast("string"), "_filled": F.lit(None).cast("string")}
+        corrected = judged.where(corrects).withColumns({**new_values, **anew}).drop("d")
+
+        earlier = self.new_facts().where(F.col("batch_no") != batch).unionByName(self.loaded_facts(batch))
+        stored = self.tables.visit_facts.select("visit_id", *FACT_MATCH_KEYS).unionByName(earlier.select("visit_id", *FACT_MATCH_KEYS))
+        settled = self.settle(checkpointed(apply_lookups(corrected, self.lookups())), batch, stored)
+        others = judged.where(~corrects).withColumn(
+            "destination", F.when(F.col("d.decision") == "reject", "rejected").otherwise("quarantine")).select(*WIDE_COLUMNS, "destination")
+        write_table(settled.unionByName(others, allowMissingColumns=True), self._p("reviewed", batch), mode="overwrite",
+                    partition_by=["destination"])
+        outcome = self.spark.read.schema(WORK_SCHEMA).parquet(self._p("reviewed", batch))
+
+        new = outcome.where(F.col("destination") == "fact").withColumn("visit_date_key", F.col("visit_date"))
+        keyed = assign_keys(new, "v_id", "visit_id", start=max_or(stored, "visit_id"))
+        write_table(keyed.select([f.name for f in FACT_SCHEMA.fields]), self._p("reviewed_facts", batch), mode="overwrite")
+        self._reviewed = None
+        return outcome
+
+    def loaded_facts(self, batch: int) -> DataFrame:
+        """Facts that ``batch`` itself appended, without those of a review."""
+        return (self.spark.read.schema(FACT_SCHEMA).parquet(self._p("facts", batch)).withColumn("batch_no", F.lit(batch)))
+
+    def late_checkouts(self, order: list[int]) -> DataFrame:
+        """Check-ins completed by a check-out of a later batch: ``gym_code``, ``batch_no`` of completion, ``delay_days``.
+
+        A batch's stored working set holds both halves of the visit.  Several
+        check-outs may have the time that was taken; the earliest row counts.
+        """
+        rows = self.spark.read.parquet(self._p("work")).where(F.col("left_batch").isin(order))
+        half = [*PAIR_KEYS, "time_out", "left_batch"]
+        taken = F.coalesce(F.col("filled") == "time_out", F.lit(False))
+        late = rows.where(taken & (F.col("delivered_in") < F.col("left_batch"))).select(
+            *half, "gym_code", F.col("loaded_at").alias("checked_in"))
+        givers = checkpointed(rows.where(~taken & F.col("time_out").isNotNull()).join(late.select(half).distinct(), half, "left_semi")
+                              .groupBy(half).agg(F.min_by("loaded_at", "v_id").alias("checked_out")))
+        return late.join(givers, half).select("gym_code", F.col("left_batch").alias("batch_no"),
+                                              F.datediff("checked_out", "checked_in").alias("delay_days"))

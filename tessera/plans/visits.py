@@ -133,7 +133,7 @@ def split_visit_merge_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rows the split-record merge fills, as (v_id, visit_date, personal_code)."""
     t = Tables(spark, tables_dir)
     merged = merge_split_records(annotate(t.staging_visits, gyms=t.gyms), mark_filled=True)
-    return merged.where(F.col("_filled")).select("v_id", "visit_date", "personal_code")
+    return merged.where(F.col("_filled").isNotNull()).select("v_id", "visit_date", "personal_code")
 
 
 def staging_dedup_first(spark: SparkSession, tables_dir: str) -> DataFrame:
