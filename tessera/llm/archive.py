@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.common import checkpointed
 from tessera.session import new_run_dir
 
 # Shorter payloads are cheaper to repeat than to refer to.
@@ -35,7 +36,8 @@ def page_records(pages: DataFrame, captured_at: str = "1970-01-01T00:00:00Z",
     """
     body = pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
     body = body.select("*", F.sha2("payload", 256).alias("digest"), F.length("payload").alias("size"))
-    first = body.groupBy("digest").agg(F.min("page_id").alias("first_id"))
+    # Stored, so that Spark can split the join if very many pages are equal.
+    first = checkpointed(body.groupBy("digest").agg(F.min("page_id").alias("first_id")))
     # A left join on a key that is unique there: a reader that wants no header skips it.
     known = body.join(first, "digest", "left")
     size = F.col("size")

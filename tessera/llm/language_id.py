@@ -15,9 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Training documents of each language, about, and the characters taken of each; bound what the driver holds.
+# Whole documents of each language that a model is fitted on, about.
 TRAINING_TEXTS = 400
-TRAINING_CHARS = 4000
 UNKNOWN = "und"
 # A text is ambiguous if the winner's probability is lower.
 SURE_FROM = 0.6
@@ -111,13 +110,12 @@ class LanguageModel:
         return self.languages[best], float(fit[best] / fit.sum())
 
 
-def fit_languages(docs: DataFrame, training_texts: int = TRAINING_TEXTS, training_chars: int = TRAINING_CHARS) -> LanguageModel:
+def fit_languages(docs: DataFrame, training_texts: int = TRAINING_TEXTS) -> LanguageModel:
     """Fit a model on about ``training_texts`` random rows of each language of ``docs(text, lang)``.
 
     Every language of the table is learned.  Rows without text or language are ignored.
     """
-    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select(
-        "lang", F.substring("text", 1, training_chars).alias("text"))
+    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
     there = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     drawn = known.sampleBy("lang", {k: min(1.0, training_texts / n) for k, n in there.items()}, seed=7).collect()
     rows = sorted((r["lang"], r["text"]) for r in drawn)

@@ -82,8 +82,9 @@ def _buckets(codes: DataFrame, max_bits: int, bucket_codes: int) -> DataFrame:
     masks = F.array(*[F.lit(m).cast("long") for m in _block_masks(max_bits)])
     dealt = codes.select("code", F.posexplode(masks).alias("no", "mask")).select(
         "code", F.xxhash64("no", F.col("code").bitwiseAND(F.col("mask"))).alias("key"))
-    large = (dealt.groupBy("key").count().where(F.col("count") > bucket_codes)
-             .select("key", F.ceil(2 * F.col("count") / bucket_codes).cast("int").alias("parts")))
+    # Stored, because Spark splits a hot key only if no aggregate stands right before the join.
+    large = checkpointed(dealt.groupBy("key").count().where(F.col("count") > bucket_codes)
+                         .select("key", F.ceil(2 * F.col("count") / bucket_codes).cast("int").alias("parts")))
     own = F.pmod(F.xxhash64("code", F.lit(1)), F.col("parts")).cast("int")
     pair = lambda other: F.xxhash64("key", F.least(own, other), F.greatest(own, other))
     cut = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), pair)
@@ -119,8 +120,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     groups = checkpointed(code_groups(marked.select("code"), max_bits))
     joined = first.join(groups.withColumnRenamed("node", "code"), "code", "left").withColumn(
         "component", F.coalesce("component", "code"))
-    smallest = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = joined.join(smallest, "component").select("code", "component_id")
+    joined = checkpointed(joined)
+    smallest = checkpointed(joined.groupBy("component").agg(F.min("first_id").alias("component_id")))
+    named = checkpointed(joined.join(smallest, "component").select("code", "component_id"))
     return marked.join(named, "code", "left").select("doc_id", _hex(F.col("code")).alias("fingerprint"), "component_id")
 
 

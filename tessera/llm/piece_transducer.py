@@ -20,6 +20,7 @@ from itertools import pairwise
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 MARK = "▁"
 _NEVER = float("inf")
@@ -51,18 +52,26 @@ class PieceTransducer:
             raise ValueError("the model lacks byte fallback, or has pieces that reach across words")
         if model.decode(model.encode("  ﬁ Á ")) != "  ﬁ Á ":
             raise ValueError("the model changes characters or drops blanks")
+        about = ModelProto.FromString(model.serialized_model_proto()).trainer_spec
+        if about.model_type not in (about.BPE, about.UNIGRAM):
+            raise ValueError("the model is neither a byte-pair nor a unigram model")
+        self.merges = about.model_type == about.BPE
         self.weight = {p: -model.get_score(i) for p, i in self.id_of.items()}
         self.output = [p.replace(MARK, " ").encode() if t else b"" for p, t in zip(pieces, is_text)]
         for b, i in enumerate(self.byte_ids):
             self.output[i] = bytes([b])
         self.parts: dict[str, tuple[str, str]] = {}
         self.made_at: dict[str, float] = {}
-        for piece in sorted(self.id_of, key=len):
+        for piece in sorted(self.id_of, key=len) if self.merges else ():
             self._take_apart(piece)
         # Ids are kept as bytes, which are small and no burden for the garbage collector.
         self.dtype = np.dtype("uint16" if len(pieces) <= 1 << 16 else "uint32")
-        # Pieces that merging can arrive at, and the most characters of any that begins with the same three.
-        self.arcs = {p: self.dtype.type(i).tobytes() for p, i in self.id_of.items() if len(p) == 1 or p in self.parts}
+        self.ids = {p: self.dtype.type(i).tobytes() for p, i in self.id_of.items()}
+        # Weights of the arcs, in a byte-pair model of those that merging can arrive at.
+        self.arcs = {p: 0.0 for p in self.id_of if len(p) == 1 or p in self.parts} if self.merges else self.weight
+        # What the library charges for a character without a piece.
+        self.fallback_weight = 0.0 if self.merges else max(self.weight.values()) + 10
+        # The most characters of any piece that begins with the same three.
         self.reach: dict[str, int] = {}
         for piece in self.arcs:
             self.reach[piece[:3]] = max(len(piece), self.reach.get(piece[:3], 0))
@@ -111,36 +120,42 @@ class PieceTransducer:
     def _shortest_path(self, word: str) -> bytes:
         """The ids of ``word``, a normalised text that no piece reaches out of.
 
-        Depth first, longest arc first.  A place can be reached by one path
-        only, so one from which no arc leads on is left for good.
+        Arcs are taken in order of the place they start at, so the least
+        weight of every place is final before any arc leaves it.
         """
-        path, last, start, closed, size = [], "", 0, None, len(word)
-        arcs, reach, verdicts = self.arcs, self.reach.get, self.verdicts
-        while start < size:
-            after = verdicts.get(last)
-            if after is None:
-                after = verdicts[last] = {}
-            piece = word[start:start + reach(word[start:start + 3], 2)]
-            while piece:
-                if piece in arcs:
+        size = len(word)
+        least, last = [0.0] + [_NEVER] * size, [""] * (size + 1)
+        arcs, reach, verdicts = self.arcs.get, self.reach.get, self.verdicts
+        for start in range(size):
+            so_far, before = least[start], last[start]
+            if so_far == _NEVER:
+                continue
+            # What may follow the last piece; None in a unigram model, where anything may.
+            after = verdicts.setdefault(before, {}) if self.merges else None
+            for end in range(start + 1, min(size, start + reach(word[start:start + 3], 2)) + 1):
+                if least[end] <= so_far:  # No arc weighs less than nothing.
+                    continue
+                piece = word[start:end]
+                weight = arcs(piece)
+                if weight is None:
+                    if end > start + 1:
+                        continue
+                    weight = self.fallback_weight
+                if so_far + weight >= least[end]:
+                    continue
+                if after is not None:
                     stable = after.get(piece)
                     if stable is None:
-                        stable = after[piece] = self.may_follow(last, piece)
+                        stable = after[piece] = self.may_follow(before, piece)
                         self.n_verdicts += 1
-                    if stable and not (closed and start + len(piece) in closed):
-                        break
-                piece = piece[:-1]
-            else:
-                piece = word[start]
-                if piece in arcs or closed and start + 1 in closed:
-                    closed = (closed or set()) | {start}
-                    start -= len(path.pop())
-                    last = path[-1] if path else ""
-                    continue
-            path.append(piece)
-            start += len(piece)
-            last = piece
-        return b"".join([arcs.get(piece) or self._fallback(piece) for piece in path])
+                    if not stable:
+                        continue
+                least[end], last[end] = so_far + weight, piece
+        path = []
+        while size:
+            path.append(last[size])
+            size -= len(path[-1])
+        return b"".join([self.ids.get(piece) or self._fallback(piece) for piece in reversed(path)])
 
     def _fallback(self, character: str) -> bytes:
         return np.array([self.byte_ids[b] for b in character.encode()], self.dtype).tobytes()

@@ -18,8 +18,8 @@ _PLACE_BITS = 14
 _OFFSETS = ((1, 2), (1, 3), (2, 3), (2, 4))
 # What each left-out character costs.
 _DECAY = 0.6
-# Characters by which longer words are compared.
-_LONGEST = 24
+# Characters, times 8192, of the words that are compared at once.
+_CHARS_AT_ONCE = 24
 
 
 def _features(words: list[str], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -38,8 +38,8 @@ def _features(words: list[str], length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _by_length(words: Sequence[str]) -> Iterator[tuple[int, np.ndarray]]:
-    """The places of the words of each length; longer ones than ``_LONGEST`` count as of that length."""
-    sizes = np.minimum(np.fromiter(map(len, words), np.int64, len(words)), _LONGEST)
+    """The places of the words of each length."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
     order = np.argsort(sizes, kind="stable")
     for part in np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1):
         if len(part) and sizes[part[0]]:
@@ -58,7 +58,7 @@ class Landmarks:
         self.words, self.threshold = list(words), threshold
         self.table = np.zeros((1 << _PLACE_BITS, len(self.words)), np.float32)
         for size, at in _by_length(self.words):
-            places, weights = _features([self.words[i][:_LONGEST] for i in at], size)
+            places, weights = _features([self.words[i] for i in at], size)
             np.add.at(self.table, (places, at[:, None]), weights)
             # Subsequences that occur twice make a word more than itself.
             self.table[:, at] /= np.stack([self.table[p, i] @ weights for p, i in zip(places, at)])
@@ -68,9 +68,10 @@ class Landmarks:
         """The places in ``words`` of those like any landmark, and their kernel values."""
         near, values = [np.empty(0, np.int64)], [np.empty((0, len(self.words)), np.float32)]
         for size, at in _by_length(words):
-            for i in range(0, len(at), at_once):
-                part = at[i:i + at_once]
-                places, weights = _features([words[j][:_LONGEST] for j in part], size)
+            step = max(1, at_once * _CHARS_AT_ONCE // max(size, _CHARS_AT_ONCE))
+            for i in range(0, len(at), step):
+                part = at[i:i + step]
+                places, weights = _features([words[j] for j in part], size)
                 # No landmark can come closer than the best one at each place.
                 close = np.flatnonzero(self.highest[places] @ weights > self.threshold)
                 for j in range(0, len(close), at_once // 16):

@@ -28,6 +28,8 @@ LANDMARKS = 200
 TOXIC_FROM = 0.7
 _TEXTS_AT_ONCE = 2000
 _LETTERS = re.compile(r"[^\W\d_]+")
+# A letter held on to, as in "sooo"; no word has a letter three times in a row.
+_STRETCHED = re.compile(r"([^\W\d_])\1{2,}")
 _SPACED_OUT = re.compile(r"(?<!\S)(?:[^\W\d_]\s){3,}[^\W\d_](?!\S)")
 
 
@@ -38,7 +40,11 @@ def _chunks(text: str | None) -> set[str]:
 
 
 def _words(chunk: str) -> list[str]:
-    """The runs of letters of a piece and, if other characters part them, all its letters together."""
+    """The runs of letters of a piece and, if other characters part them, all its letters together.
+
+    A stretched letter counts once.
+    """
+    chunk = _STRETCHED.sub(r"\1", chunk)
     if chunk.isalpha():
         return [chunk]
     runs = _LETTERS.findall(chunk)
@@ -91,20 +97,23 @@ class ToxicityModel:
         """Fit on labelled texts, from single sentences to whole documents.
 
         The probabilities are fitted on a third of the texts that the support
-        vector machine does not see.  Without texts of both classes every
-        score is the share of toxic texts.
+        vector machine does not see.  Without texts of both classes, or words
+        in the toxic ones, every score is the share of toxic texts.
         """
         y = np.array(toxic, float)
         weight = np.ones(len(y)) if weight is None else np.array(weight, float)
+        share = float(np.clip(y.mean() if len(y) else 0, 1e-6, 1 - 1e-6))
+        undecided = cls(Landmarks([]), np.zeros(1), 0.0, float(np.log(share / (1 - share))))
         if len(set(toxic)) < 2:
-            share = float(np.clip(y.mean() if len(y) else 0, 1e-6, 1 - 1e-6))
-            return cls(Landmarks([]), np.zeros(1), 0.0, float(np.log(share / (1 - share))))
+            return undecided
         # One string object for all texts that hold a word.
         spoken = [{sys.intern(w) for w in _words_of(_chunks(t))} for t in texts]
         known, unseen = np.arange(len(y)) % 3 != 0, np.arange(len(y)) % 3 == 0
         if len(set(y[known])) < 2 or len(set(y[unseen])) < 2:
             known = unseen = np.ones(len(y), bool)
         landmarks = Landmarks(_telling_words([spoken[i] for i in np.flatnonzero(known)], y[known], n_landmarks))
+        if not landmarks.words:
+            return undecided
         values = _text_kernel(landmarks, spoken)
         # Nystrom features are the kernel values times the inverse root of the landmarks' own kernel matrix.
         own = _text_kernel(landmarks, [{w} for w in landmarks.words])

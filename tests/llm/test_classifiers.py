@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from tessera.llm.language_id import LanguageModel, codewords, document_languages, drop_unknown_language, fit_languages, language
 from tessera.llm.string_kernel import Landmarks
 from tessera.llm.toxicity import ToxicityModel, document_toxicity, drop_toxic, toxicity
@@ -46,6 +47,43 @@ def test_toxic_sentences_are_told_apart(model):
     assert model.score([None, "", "12 %"]).max() < 0.3
 
 
+def test_stretched_and_very_long_words(model):
+    assert model.score(["you scummmmmmmbag", "such a diiiiimwit"]).min() > 0.7
+    long = "pneumonoultramicroscopic" + "silico" * 20
+    near, values = Landmarks([long + "volcano"]).kernel([long + "volcano", long + "kitchen", "x" * 300_000])
+    assert near.tolist() == [0, 1] and values[0, 0] > values[1, 0]
+
+
+def brute_kernel(a, b, decay=0.6):
+    """Three characters in order, at most two left out between them, by trying every triple of places."""
+    def weights(word):
+        marked, found = f"<{word}>", {}
+        for i in range(len(marked)):
+            for j, k in ((1, 2), (1, 3), (2, 3), (2, 4)):
+                if i + k < len(marked):
+                    triple = marked[i], marked[i + j], marked[i + k]
+                    found.setdefault(triple, []).append(decay ** (k - 2))
+        return found
+    x, y = weights(a), weights(b)
+    size = lambda w: np.sqrt(sum(v ** 2 for vs in w.values() for v in vs))
+    dot = lambda p, q: sum(sum(vs) * sum(q[t]) for t, vs in p.items() if t in q)
+    return dot(x, y) / size(x) / size(y) / (dot(y, y) / size(y) ** 2)
+
+
+def test_kernel_equals_trying_every_triple():
+    words = ["idiot", "idxiot", "idioot", "diot", "scummybag", "scumbags", "banana", "ab"]
+    for landmark in ("idiot", "scumbag", "banana"):
+        near, values = Landmarks([landmark], threshold=0.0).kernel(words)
+        found = dict(zip(near.tolist(), values[:, 0].tolist()))
+        for i, word in enumerate(words):
+            assert found.get(i, 0) == pytest.approx(min(1, brute_kernel(word, landmark)), abs=1e-4)
+
+
+def test_toxic_texts_without_any_word():
+    empty = ToxicityModel.fit(["", "nice words here"], [1, 0])
+    assert empty.score(["", "nice words", None]).tolist() == [0.5] * 3
+
+
 def test_toxicity_of_rows(spark, model):
     docs = spark.createDataFrame([(1, "an idiot", 0), (1, "an idiot", 0), (2, None, 0), (3, "river " * 50_000, 0)], "doc_id long, text string, score int")
     assert sorted(r.doc_id for r in drop_toxic(docs, model).collect()) == [2, 3]
@@ -54,11 +92,12 @@ def test_toxicity_of_rows(spark, model):
     assert one_class.score(["a", None]).max() < 0.01 and ToxicityModel.fit([], []).score(["x"]).max() < 0.01
 
 
-def test_held_out_toxicity_of_documents(spark, medium):
-    scored = document_toxicity(spark, medium).join(spark.read.parquet(f"{medium}/labels.parquet"), "doc_id").where("held_out").collect()
+def test_held_out_toxicity_of_documents(spark):
+    large = data_dir("sf0.1")
+    scored = document_toxicity(spark, large).join(spark.read.parquet(f"{large}/labels.parquet"), "doc_id").where("held_out").collect()
     toxic = [r.predicted for r in scored if r.toxic == 1]
     clean = [r.predicted for r in scored if r.toxic == 0]
-    assert np.mean(toxic) > 0.3 and np.mean(clean) < 0.02
+    assert np.mean(toxic) > 0.85 and np.mean(clean) < 0.01
 
 
 def test_codewords_differ_in_many_bits():
@@ -67,6 +106,13 @@ def test_codewords_differ_in_many_bits():
         assert min((code[a] != code[b]).sum() for a in range(n) for b in range(a)) >= max(1, code.shape[1] // 4)
 
 
+def test_languages_are_learned_from_whole_texts():
+    """The texts only differ at their end."""
+    same = "0 " * 30_000
+    model = LanguageModel.fit([same + "the garden and the house", same + "der garten und das haus"] * 3, ["en", "de"] * 3)
+    assert model.predict("the house")[0] == "en" and model.predict("das haus")[0] == "de"
+
+
 def test_held_out_languages_of_documents(spark, medium):
     docs = spark.read.parquet(f"{medium}/documents.parquet").where("lang is not null and text is not null")
     found = document_languages(spark, medium).join(docs, "doc_id").where("held_out")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import os
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from tessera.llm.piece_transducer import PieceTransducer
 from tessera.llm.pieces import decode_pieces, with_piece_ids
@@ -24,6 +27,33 @@ def test_ids_equal_the_library(text):
     assert OURS.decode(ids) == text.replace("▁", " ")
 
 
+@pytest.fixture(scope="module")
+def unigram(tmp_path_factory):
+    """A unigram model written by rule: the first 3,000 pieces of the vocabulary, shorter and later ones being rarer.
+
+    Scores are multiples of 1/64, so that sums are exact whatever the precision.
+    """
+    model = ModelProto.FromString(LIBRARY.serialized_model_proto())
+    kept = [p for i, p in enumerate(model.pieces) if i < 3000 or len(p.piece) == 1 and i % 2]
+    for i, p in enumerate(kept):
+        if p.type == p.NORMAL:
+            p.score = round(64 * (-8 - math.log(i + 1) / (1 + len(p.piece) / 4))) / 64
+    kept = [p for p in kept if "\u2581" not in p.piece[1:]]
+    del model.pieces[:]
+    model.pieces.extend(kept)
+    model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
+    file = tmp_path_factory.mktemp("model") / "unigram.model"
+    file.write_bytes(model.SerializeToString())
+    return PieceTransducer(str(file)), SentencePieceProcessor(model_file=str(file))
+
+
+def test_unigram_model_takes_the_path_of_least_weight(unigram, spark, small):
+    ours, library = unigram
+    texts = ["", "  two  blanks ", "the theatre, the the 日本é🙂"] + [r.text for r in spark.read.parquet(f"{small}/documents.parquet").collect()]
+    assert [ours.encode(t).tolist() for t in texts] == library.encode(texts)
+    assert all(ours.decode(ours.encode(t)) == t for t in texts)
+
+
 def test_documents(spark, small):
     texts = [r.text for r in spark.read.parquet(f"{small}/documents.parquet").collect()]
     assert [OURS.encode(t).tolist() for t in texts] == LIBRARY.encode(texts)
