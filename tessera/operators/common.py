@@ -57,14 +57,15 @@ def assign_keys(df: DataFrame, order_by: list[str] | str, key: str, start: Colum
     earlier partitions' counts, a table of at most one row per partition that
     is brought to the driver and broadcast back.  The partitioned rows are
     materialised first so that every later use sees the same partition
-    boundaries.  ``order_by`` must identify a row uniquely for the numbering to
-    be reproducible.  With ``with_count`` the row count comes back too.
+    boundaries.  Without ``partitions`` Spark merges small partitions by their
+    measured size, so that few rows make few files.  ``order_by`` must identify
+    a row uniquely for the numbering to be reproducible.  With ``with_count``
+    the row count comes back too.
     """
     cols = [order_by] if isinstance(order_by, str) else list(order_by)
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
-        df.repartitionByRange(n, *cols)
+        (df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols))
         .sortWithinPartitions(*cols)
         .withColumn("_kp", F.spark_partition_id())
         .withColumn("_kl", F.monotonically_increasing_id() - F.shiftleft(F.col("_kp").cast("long"), 33))

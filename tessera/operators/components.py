@@ -54,7 +54,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         roots = pick.join(later, "pick", "left").select("node", F.coalesce("root", "pick").alias("root"))
     roots = checkpointed(roots.union(loops.join(roots, "node", "left_anti")))
     discard(given, links, *picks)
-    names = roots.groupBy("root").agg(F.min("node").alias("component"))
+    # Stored, so that Spark can split the join if one component holds most nodes.
+    names = checkpointed(roots.groupBy("root").agg(F.min("node").alias("component")))
     return roots.join(names, "root").select("node", "component")
 
 

@@ -110,12 +110,13 @@ def prepare_lookups(members: DataFrame | None = None, gyms: DataFrame | None = N
     """Dimension lookups for ``apply_lookups``, built once and reusable across batches.
 
     Spark broadcasts a lookup if it is small in bytes; members grow with the
-    feed, and beyond that size they join by shuffle, where AQE splits a hot
-    personal code.
+    feed, and beyond that size they join by shuffle.  Their lookup is stored,
+    because Spark splits a hot personal code only if no aggregate stands right
+    before the join.
     """
     out: dict[str, DataFrame] = {}
     if members is not None:
-        out["members"] = member_lookup(members)
+        out["members"] = checkpointed(member_lookup(members))
     if gyms is not None:
         out["gyms"] = gym_lookup(gyms)
     if calendar is not None:

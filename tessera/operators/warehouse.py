@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.visits import DAY_PARTS
-from tessera.operators.common import assign_keys, max_or
+from tessera.operators.common import assign_keys, checkpointed, max_or
 from tessera.operators.staging import FLAG
 
 FACT_MATCH_KEYS = ["gym_id", "member_id", "visit_date_key", "visit_duration", "day_part"]
@@ -19,7 +19,8 @@ def resolve_dimensions(df: DataFrame, members: DataFrame, gyms: DataFrame, calen
     Of members that share a code, the one with the smallest id is taken.
     """
     clean = df.where(F.col(FLAG) == 0)
-    m = members.groupBy("personal_code").agg(F.min("member_id").alias("member_id"))
+    # Stored, so that Spark can split the join where one code has most of the visits.
+    m = checkpointed(members.groupBy("personal_code").agg(F.min("member_id").alias("member_id")))
     g = gyms.select("gym_code", "gym_id")
     d = calendar.select(F.col("date_key").alias("visit_date")).distinct()
     return (

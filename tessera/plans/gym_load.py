@@ -233,11 +233,9 @@ class VisitLoad:
         Rows held for review come out already requeued (pass counted, flag
         cleared), as the next batch will read them.
         """
-        ws = apply_lookups(working, self.lookups())
-        ws = fill_visitor_name(ws)
-        ws = reorder_split_names(ws)
-        # The duplicate check reads the merged rows twice; materialising them
-        # keeps the member join and the merge from running twice.
+        # The merge reads its input several times, and so does the duplicate
+        # check; storing both inputs keeps the joins and the merge from running again.
+        ws = checkpointed(reorder_split_names(fill_visitor_name(apply_lookups(working, self.lookups()))))
         ws = checkpointed(merge_split_records(ws, mark_filled=True))
         return self.settle(ws, batch, stored_facts)
 
@@ -317,7 +315,12 @@ class VisitLoad:
     def feed(self, staging: DataFrame, batches: list[int]) -> DataFrame:
         """The rows of ``batches`` stored by batch, so that each batch reads its own part of the feed only."""
         path = f"{self.state}/feed/{uuid.uuid4().hex}"
-        write_table(staging.where(F.col("batch_no").isin(batches)), path, partition_by=["batch_no"])
+        spark = self.spark
+        # A batch's rows go to a few tasks instead of all, which saves a file for each task and batch.
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        salt = F.pmod(F.xxhash64("v_id"), F.lit(-(-4 * parts // len(batches))))
+        dealt = staging.where(F.col("batch_no").isin(batches)).repartition("batch_no", salt)
+        write_table(dealt, path, partition_by=["batch_no"])
         return self.spark.read.schema(staging.schema).parquet(path)
 
     def arrived_rows(self, batch: int) -> int:

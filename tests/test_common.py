@@ -10,6 +10,7 @@ from conftest import data_dir
 from oracle import rows_of_spark
 from tessera.operators import approx, documents
 from tessera.operators.common import assign_keys
+from tessera.operators.staging import annotate
 from tessera.plans import games, hotels, social, visits
 from tessera.session import new_run_dir
 from tessera.sources.sinks import UnsafeWriteError, snapshot, write_table
@@ -158,3 +159,29 @@ def test_hot_key_steps_combine_map_side(spark):
     attempts = distinct_attempts(read_table(spark, folder, "move_attempts"))
     first_accepted = attempts.groupBy("game_id").agg(F.min_by(F.struct("seq", "cell"), F.col("seq")))
     assert "partial_min_by" in physical(first_accepted)
+
+
+def test_hot_key_joins_are_split(spark):
+    """With half of the visits on one code and no broadcasts, the member lookup runs as a split join."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        members = spark.range(2000).selectExpr("id AS member_id", "concat('P', id) AS personal_code", "'L' AS last_name", "'F' AS first_name")
+        visits = spark.range(0, 40_000, 1, 8).selectExpr("id AS v_id", "CASE WHEN id % 2 = 0 THEN 'P1' ELSE concat('P', id % 2000) END AS personal_code",
+                                                         "sha2(cast(id AS string), 256) AS visitor_name")
+        joined = annotate(visits, members=members)
+        assert len(joined.collect()) == 40_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_few_rows_get_keys_in_few_files(spark, tmp_tables):
+    keyed = assign_keys(spark.range(100, 0, -1, 8).select("id"), "id", "key")
+    assert [r.key for r in keyed.orderBy("id").collect()] == list(range(1, 101))
+    assert len(keyed.inputFiles()) < 8
