@@ -71,10 +71,10 @@ class PieceTransducer:
         self.arcs = {p: 0.0 for p in self.id_of if len(p) == 1 or p in self.parts} if self.merges else self.weight
         # What the library charges for a character without a piece.
         self.fallback_weight = 0.0 if self.merges else max(self.weight.values()) + 10
-        # The most characters of any piece that begins with the same three.
+        # The most characters of any piece that begins with the same four.
         self.reach: dict[str, int] = {}
         for piece in self.arcs:
-            self.reach[piece[:3]] = max(len(piece), self.reach.get(piece[:3], 0))
+            self.reach[piece[:4]] = max(len(piece), self.reach.get(piece[:4], 0))
         # Whether a piece may follow another, as far as asked.
         self.verdicts: dict[str, dict[str, bool]] = {}
         self.n_verdicts = 0
@@ -132,7 +132,7 @@ class PieceTransducer:
                 continue
             # What may follow the last piece; None in a unigram model, where anything may.
             after = verdicts.setdefault(before, {}) if self.merges else None
-            for end in range(start + 1, min(size, start + reach(word[start:start + 3], 2)) + 1):
+            for end in range(start + 1, min(size, start + reach(word[start:start + 4], 3)) + 1):
                 if least[end] <= so_far:  # No arc weighs less than nothing.
                     continue
                 piece = word[start:end]
