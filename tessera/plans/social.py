@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tessera.operators import approx, graph
 from tessera.operators.common import checkpointed
 from tessera.operators.graph_log import replay
+from tessera.operators.taste import recommend_photos
 from tessera.session import new_run_dir
 from tessera.sources.sinks import read_back, write_table
 from tessera.sources.tables import SOCIAL_EDGES, SOCIAL_NODES, Tables
@@ -74,6 +75,12 @@ def graph_request_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_back(spark, f"{run}/affected", result.affected.schema)
 
 
+def photo_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten photos for every user who has liked any, learned from all likes."""
+    nodes, edges = _graph(spark, tables_dir)
+    return recommend_photos(edges, nodes)
+
+
 def comment_text_set(spark: SparkSession, tables_dir: str, user: str = DEFAULT_USER,
                      filename: str = DEFAULT_FILENAME, text: str = DEFAULT_TEXT) -> DataFrame:
     nodes, edges = _graph(spark, tables_dir)
