@@ -15,7 +15,9 @@ from pyspark.sql import types as T
 
 from tessera.operators import documents as docs_ops
 from tessera.operators import movelog
+from tessera.operators.common import max_or
 from tessera.plans.gym_load import CALENDAR_END, CALENDAR_START, VisitLoad
+from tessera.sources.sinks import table_exists, write_table
 from tessera.sources.tables import MOVE_ATTEMPTS, STAGING_VISITS
 from tessera.streaming.common import (
     FILES_PER_TRIGGER,
@@ -38,32 +40,42 @@ def gym_day_counts(spark: SparkSession, source_dir: str, state_dir: str, files_p
             .agg(F.sum("n").cast("long").alias("rows"), F.count("personal_code").cast("long").alias("members")))
 
 
-class LateRowsError(RuntimeError):
-    """Raised when rows arrive for a delivery batch that is already loaded."""
-
-
 def visit_load_stream(spark: SparkSession, tables_dir: str, source_dir: str, state_dir: str,
                       calendar_range: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
                       files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The incremental visit load driven by a stream of staging rows, one delivery batch at a time.
 
-    The stream stores all rows that have arrived.  A delivery batch may be
-    spread over many files in any order, so the batches are loaded when the
-    stream has caught up, in increasing order, exactly as the batch load does
-    it.  The quarantine carried between them is the load's own durable state
-    and never expires.  Rows that come for a batch loaded earlier raise an
-    error, because a finished batch cannot take them any more.
+    Batches arrive in increasing order, each in any number of files.  A batch
+    is complete, and is loaded, as soon as a row of a later one arrives; the
+    last one is loaded when the stream has caught up.  The quarantine carried
+    between batches is the load's own durable state and never expires.
+
+    A row that comes after its batch was complete is set aside in the state
+    table ``late`` and holds up nothing.
     """
     load = VisitLoad(spark, tables_dir, f"{state_dir}/load", calendar_range=calendar_range)
-    arrivals = f"{state_dir}/arrivals"
-    run_available(stream_table(spark, source_dir, "staging_visits", files_per_trigger),
-                  lambda batch, epoch: write_epoch(batch, arrivals, epoch), f"{state_dir}/_checkpoint")
-    arrived = read_epochs(spark, arrivals, STAGING_VISITS).drop("epoch")
-    counts = {r[0]: r[1] for r in arrived.where(F.col("batch_no").isNotNull()).groupBy("batch_no").count().collect()}
-    for batch in load.committed():
-        if counts.get(batch) != load.arrived_rows(batch):
-            raise LateRowsError(f"rows arrived for delivery batch {batch}, which is already loaded")
-    return load.run(sorted(counts), staging=arrived)
+    arrivals, closed = f"{state_dir}/arrivals", f"{state_dir}/closed"
+
+    def load_up_to(arrived: DataFrame, last: int | None) -> DataFrame:
+        numbers = sorted(r[0] for r in arrived.select("batch_no").distinct().collect() if r[0] is not None)
+        return load.run([n for n in numbers if last is None or n < last], staging=arrived.drop("epoch"))
+
+    def body(batch: DataFrame, epoch: int) -> None:
+        # What is late follows from finished micro-batches and runs only, so a repeated micro-batch decides alike.
+        newest = read_epochs(spark, arrivals, STAGING_VISITS, before=epoch).agg(F.max("batch_no")).first()[0]
+        ended = spark.read.parquet(closed).agg(F.max("batch_no")).first()[0] if table_exists(spark, closed) else None
+        late = F.coalesce(F.col("batch_no") < F.lit(newest), F.lit(False)) | F.coalesce(F.col("batch_no") <= F.lit(ended), F.lit(False))
+        write_epoch(batch.where(late), f"{state_dir}/late", epoch)
+        write_epoch(batch.where(~late), arrivals, epoch)
+        arrived = read_epochs(spark, arrivals, STAGING_VISITS, before=epoch + 1)
+        load_up_to(arrived, max_or(arrived, "batch_no"))
+
+    run_available(stream_table(spark, source_dir, "staging_visits", files_per_trigger), body, f"{state_dir}/_checkpoint")
+    arrived = read_epochs(spark, arrivals, STAGING_VISITS)
+    outcome = load_up_to(arrived, None)
+    last = max_or(arrived, "batch_no")
+    write_table(spark.createDataFrame([(last,)], "batch_no int"), f"{closed}/run={last}", mode="overwrite")
+    return outcome
 
 
 # ---------------------------------------------------------------- documents

@@ -16,7 +16,7 @@ from tessera.operators import documents as D
 from tessera.plans import social, visits
 from tessera.plans.gym_load import VisitLoad
 from tessera.session import new_run_dir
-from tessera.sources.tables import read_table
+from tessera.sources.tables import STAGING_VISITS, read_table
 from tessera.streaming import common, jobs
 
 
@@ -70,26 +70,45 @@ def test_stream_equals_batch_on_a_folder_and_after_a_stop(spark, tmp_path, monke
     assert rows_of_spark(job(spark, source, folder, files_per_trigger=1)) == want
 
 
-@pytest.fixture
-def visit_feed(spark, tmp_path):
+def test_visits_load_batch_by_batch_and_late_rows_hold_up_nothing(spark, tmp_path, monkeypatch):
+    """Two batches in two files each; the first is loaded when the second begins, also after a stop."""
     seeded = seed_tables(spark, str(tmp_path / "seed"))
-    single = tmp_path / "single"
-    single.mkdir()
-    staged = pq.read_table(os.path.join(seeded, "staging_visits.parquet"))
-    # The latest batch comes first, and both batches are spread over the files.
-    pq.write_table(staged.take(pa.array(range(staged.num_rows - 1, -1, -1))), single / "staging_visits.parquet")
-    return seeded, str(single)
-
-
-def test_visit_load_stream_equals_batch_load(spark, tmp_path, visit_feed):
-    seeded, single = visit_feed
-    source = deal_out(single, "staging_visits", str(tmp_path / "feed"), 3, folder=False)
-    state = new_run_dir(spark, "t")
-    load = lambda: outcomes(jobs.visit_load_stream(spark, seeded, source, state, calendar_range=YEAR_2025, files_per_trigger=1))
+    staged = pq.read_table(os.path.join(seeded, "staging_visits.parquet")).sort_by("v_id")
+    source, state = tmp_path / "feed", new_run_dir(spark, "t")
+    source.mkdir()
+
+    def deliver(name: str, rows: pa.Table) -> None:
+        pq.write_table(rows, source / f"staging_visits-{name}.parquet")
+        at = 1_700_000_000 + len(os.listdir(source))
+        os.utime(source / f"staging_visits-{name}.parquet", (at, at))
+
+    for name, first, last in (("a", 0, 7), ("b", 7, 13), ("c", 13, 14), ("d", 14, 16)):
+        deliver(name, staged.slice(first, last - first))
+    load = lambda: outcomes(jobs.visit_load_stream(spark, seeded, str(source), state, calendar_range=YEAR_2025, files_per_trigger=1))
     want = outcomes(VisitLoad(spark, seeded, new_run_dir(spark, "t"), calendar_range=YEAR_2025).run([1, 2]))
-    assert load() == want
-    assert load() == want
-    late = pq.read_table(os.path.join(single, "staging_visits.parquet")).slice(0, 1)
-    pq.write_table(late, os.path.join(source, "staging_visits-late.parquet"))
-    with pytest.raises(jobs.LateRowsError):
+
+    loaded_at, run_batch = [], VisitLoad.run_batch
+
+    def noted(self, batch, *rest):
+        loaded_at.append((batch, jobs.read_epochs(spark, f"{state}/arrivals", STAGING_VISITS).select("epoch").distinct().count()))
+        result = run_batch(self, batch, *rest)
+        if len(loaded_at) == 1:
+            raise RuntimeError("stopped after the load and before the micro-batch was done")
+        return result
+
+    monkeypatch.setattr(VisitLoad, "run_batch", noted)
+    with pytest.raises(Exception, match="stopped after the load"):
         load()
+    assert load() == want
+    # Batch 1 was loaded with the third file, batch 2 when all four were in.
+    assert loaded_at == [(1, 3), (2, 4)]
+    assert load() == want and len(loaded_at) == 2
+
+    third = staged.slice(13, 1)
+    third = third.set_column(0, "v_id", pa.array([50])).set_column(1, "batch_no", pa.array([3], pa.int32()))
+    deliver("late", staged.slice(0, 1))
+    deliver("next", third)
+    after = load()
+    assert set(after) == set(want) | {50} and loaded_at[-1][0] == 3
+    late = jobs.read_epochs(spark, f"{state}/late", STAGING_VISITS)
+    assert [r.v_id for r in late.collect()] == [1]
