@@ -42,8 +42,31 @@ def test_damaged_payloads_are_refused(spark, tmp_path):
         read_payloads(spark, str(tmp_path / "a")).collect()
 
 
-def test_page_table(spark, small):
-    html = {r.page_id: (r.html or "").encode() for r in spark.read.parquet(f"{small}/pages.parquet").collect()}
-    got = archived_pages(spark, small).collect()
-    assert {r.page_id: (r.payload_bytes, r.payload_digest) for r in got} == {
-        i: (len(h), hashlib.sha256(h).hexdigest()) for i, h in html.items()}
+def expected_records(html: dict[int, bytes]) -> dict[int, tuple]:
+    """Type and reference of every page, by looking for equal payloads among all pages."""
+    first = {}
+    for page in sorted(html):
+        first.setdefault(html[page], page)
+    revisit = lambda i: len(html[i]) >= 100 and first[html[i]] != i
+    return {i: ("revisit", first[html[i]]) if revisit(i) else ("response", None) for i in html}
+
+
+@pytest.mark.parametrize("copies", [0, 3])
+def test_page_table(spark, small, tmp_path, copies):
+    """The page table as it is, and with further pages that repeat some of its payloads."""
+    pages = spark.read.parquet(f"{small}/pages.parquet").select("page_id", "url", "html")
+    last = pages.agg({"page_id": "max"}).first()[0] + 1
+    for i in range(1, copies + 1):
+        pages = pages.union(pages.where(f"page_id < 20 * {i}").selectExpr(f"page_id + {last} * {i}", "url", "html"))
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    html = {r.page_id: (r.html or "").encode() for r in pages.collect()}
+    got = archived_pages(spark, str(tmp_path)).collect()
+    expected = expected_records(html)
+    assert {r.page_id: (r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in got} == {
+        i: (len(h), hashlib.sha256(h).hexdigest(), *expected[i]) for i, h in html.items()}
+    assert archived_count(spark, pages.limit(0), tmp_path) == 0
+
+
+def archived_count(spark, pages, tmp_path) -> int:
+    write_archive(page_records(pages), f"{tmp_path}/empty")
+    return restore_records(spark, f"{tmp_path}/empty").count()

@@ -46,3 +46,15 @@ def test_digests_of_whole_conversations(spark):
     assert (got.n_turns, got.loss_chars) == (5, 5)
     assert got.turns_sha256 == digest("\nn\nuser\na\nuser\na\nassistant\nb</s>\nassistant\n\n")
     assert got.loss_sha256 == digest("b</s>")
+
+
+def test_conversation_table_against_plain_digests(spark, small):
+    """Turns and learned texts joined in plain Python."""
+    table = spark.read.parquet(f"{small}/conversations.parquet")
+    said = {}
+    for r in table.orderBy("conv_id", "turn").collect():
+        said.setdefault(r.conv_id, []).append((r.role, r.text or ""))
+    digest = lambda parts: hashlib.sha256("".join(parts).encode()).hexdigest()
+    learned = {c: [t for role, t in turns if role == "assistant"] for c, turns in said.items()}
+    assert {r.conv_id: (r.n_turns, r.turns_sha256, r.loss_chars, r.loss_sha256) for r in conversation_digests(table).collect()} == {
+        c: (len(turns), digest(f"{role}\n{t}\n" for role, t in turns), sum(map(len, learned[c])), digest(learned[c])) for c, turns in said.items()}

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 from tessera.llm.url_filter import SITE_RULES, Rule, judge_pages, page_url_verdicts
 
 SCHEMA = "page_id long, url string, html string, verdict string"
@@ -42,3 +45,31 @@ def test_every_page_of_the_table_is_judged(spark, small):
     judged = page_url_verdicts(spark, small)
     assert judged.count() == spark.read.parquet(f"{small}/pages.parquet").count()
     assert judged.where("verdict not in ('allow', 'block')").isEmpty()
+
+
+def plain_verdicts(urls: list[str], links: list[tuple[str, str]], rules) -> dict[str, str]:
+    """Rules tried one by one, and blocks passed on along links until nothing changes."""
+    def ruled(url):
+        host, path = re.fullmatch(r"[^:]*://([^/?#]*)([^?#]*).*", url).groups()
+        fit = [(len(r.host + r.path), r.verdict) for r in rules
+               if (host.lower() == r.host or host.lower().endswith("." + r.host)) and path.startswith(r.path)]
+        return max(fit)[1] if fit else None
+
+    bare = lambda url: url.partition("#")[0]
+    blocked = {bare(u) for u in [*urls, *(x for link in links for x in link)] if ruled(bare(u)) == "block"}
+    for _ in links:
+        for a, b in links:
+            if {bare(a), bare(b)} & blocked:
+                blocked |= {bare(a), bare(b)}
+    return {u: ruled(u) or ("block" if bare(u) in blocked else "allow") for u in urls}
+
+
+def test_random_links_against_plain_propagation(spark):
+    draw = random.Random(8)
+    hosts = ["a.net", "b.net", "x.org", "m.example.org", "Example.org", "c.com"]
+    url = lambda: f"http://{draw.choice(hosts)}{draw.choice(['/', '/es/1', '/en/12', '/de/', '/fr/x', ''])}{draw.choice(['', '?q=1', '#top'])}"
+    urls = sorted({url() for _ in range(60)})
+    links = [(draw.choice(urls), url()) for _ in range(25)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = judge_pages(pages, SITE_RULES, spark.createDataFrame(links, "source string, target string"))
+    assert {urls[r.page_id]: r.verdict for r in found.collect()} == plain_verdicts(urls, links, SITE_RULES)
