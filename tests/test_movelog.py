@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import duckdb
 import pytest
 
 from conftest import data_dir
 from tessera.operators import movelog as L
+from tessera.plans import games
 from tessera.sources.tables import MOVE_ATTEMPTS
 
 AT = dt.datetime(2024, 1, 1)
@@ -95,3 +97,18 @@ def test_matches_sequential_replay(spark, folder):
     for g, st in state.items():
         board = "".join(st["board"].get((i // 3 + 1, i % 3 + 1), ".") for i in range(9))
         assert (snap[g].board, snap[g].moves, snap[g].last_mark) == (board, st["n"], st["last"])
+
+
+def test_reports_against_sequential_replay(spark, small):
+    """Counts of each verdict, and each game's attempts, first fault and final board."""
+    rows = duckdb.sql(f"SELECT DISTINCT game_id, seq, row_num, col_num, mark FROM '{small}/move_attempts.parquet' "
+                      "ORDER BY game_id, seq").fetchall()
+    verdicts, state = replay(rows)
+    assert {r.verdict: r.attempts for r in games.verdict_summary(spark, small).collect()} == Counter(verdicts.values())
+    found = {r.game_id: r for r in games.move_log_game_report(spark, small).collect()}
+    assert set(found) == set(state)
+    for game, report in found.items():
+        own = [v for (g, _), v in sorted(verdicts.items()) if g == game]
+        faults = [v for v in own if v != "accepted"]
+        assert (report.attempts, report.rejected, report.first_error) == (len(own), len(faults), faults[0] if faults else None)
+        assert report.accepted == report.moves == state[game]["n"]
