@@ -16,6 +16,7 @@ exactly one path is left, the one that merging would have found.
 from __future__ import annotations
 
 import re
+from heapq import heappop, heappush
 from itertools import pairwise
 
 import numpy as np
@@ -120,20 +121,27 @@ class PieceTransducer:
     def _shortest_path(self, word: str) -> bytes:
         """The ids of ``word``, a normalised text that no piece reaches out of.
 
-        Arcs are taken in order of the place they start at, so the least
-        weight of every place is final before any arc leaves it.
+        Dijkstra's search: the place of least weight is left next, of equal
+        ones the farthest, until that is the end.  Of equally light paths to a
+        place the one whose last piece is longest is taken, as the library does.
         """
         size = len(word)
-        least, last = [0.0] + [_NEVER] * size, [""] * (size + 1)
-        arcs, reach, verdicts = self.arcs.get, self.reach.get, self.verdicts
-        for start in range(size):
-            so_far, before = least[start], last[start]
-            if so_far == _NEVER:
+        least, last, frontier = [0.0] + [_NEVER] * size, [""] * (size + 1), [(0.0, 0)]
+        arcs, reach, verdicts, merges = self.arcs.get, self.reach.get, self.verdicts, self.merges
+        while True:
+            so_far, start = heappop(frontier)
+            start = -start
+            if start == size:
+                break
+            if so_far > least[start]:
                 continue
-            # What may follow the last piece; None in a unigram model, where anything may.
-            after = verdicts.setdefault(before, {}) if self.merges else None
-            for end in range(start + 1, min(size, start + reach(word[start:start + 4], 3)) + 1):
-                if least[end] <= so_far:  # No arc weighs less than nothing.
+            before = last[start]
+            after = verdicts.get(before)
+            if after is None:
+                after = verdicts[before] = {}
+            for end in range(min(size, start + reach(word[start:start + 4], 3)), start, -1):
+                known = least[end]
+                if known <= so_far:  # No arc weighs less than nothing.
                     continue
                 piece = word[start:end]
                 weight = arcs(piece)
@@ -141,16 +149,18 @@ class PieceTransducer:
                     if end > start + 1:
                         continue
                     weight = self.fallback_weight
-                if so_far + weight >= least[end]:
+                weight += so_far
+                if weight > known or weight == known and end - len(last[end]) <= start:
                     continue
-                if after is not None:
+                if merges:
                     stable = after.get(piece)
                     if stable is None:
                         stable = after[piece] = self.may_follow(before, piece)
                         self.n_verdicts += 1
                     if not stable:
                         continue
-                least[end], last[end] = so_far + weight, piece
+                least[end], last[end] = weight, piece
+                heappush(frontier, (weight, -end))
         path = []
         while size:
             path.append(last[size])
