@@ -231,14 +231,19 @@ def automated_games(log: DataFrame, verdicts: DataFrame) -> DataFrame:
     return judged.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
+def until_first_win(moves: DataFrame) -> DataFrame:
+    """Each game's accepted moves without those after its first win, and the ``winner``, NULL if nobody won."""
+    wins = first_win(moves).select("game_id", "win_seq", "winner")
+    return moves.join(wins, "game_id", "left").withColumn(
+        "moves", F.filter("moves", lambda m: F.col("win_seq").isNull() | (m["seq"] <= F.col("win_seq"))))
+
+
 def position_stats(moves: DataFrame) -> DataFrame:
     """For every position reached and every cell played from it, how the games with that move ended.
 
     Moves after a game's first win are left out.
     """
-    wins = first_win(moves).select("game_id", "win_seq", "winner")
-    played = moves.join(wins, "game_id", "left").withColumn(
-        "moves", F.filter("moves", lambda m: F.col("win_seq").isNull() | (m["seq"] <= F.col("win_seq"))))
+    played = until_first_win(moves)
     result = F.coalesce("winner", F.when(F.size("moves") == MAX_MOVES, "draw"))
     steps = played.select(result.alias("result"), "moves", F.posexplode("moves").alias("done", "move"))
     before = board_of(F.slice("moves", F.lit(1), F.col("done")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import movelog
+from tessera.operators.best_play import mistaken_moves
 from tessera.session import new_run_dir
 from tessera.sources.sinks import read_back, write_table
 from tessera.sources.tables import Tables
@@ -74,6 +75,12 @@ def move_position_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movelog.position_stats(moves)
 
 
+def move_mistake_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The moves with which players threw away a win or a draw that they could have forced."""
+    _, moves = movelog.audit(Tables(spark, tables_dir).move_attempts)
+    return mistaken_moves(spark, moves)
+
+
 def move_log_stream_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdicts kept current by a stream over the move attempts."""
     from tessera.streaming.jobs import move_audit_stream

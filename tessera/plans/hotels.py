@@ -7,11 +7,14 @@ rewrite jobs write the changed documents back as a new collection table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import iso_date
 from tessera.operators import approx, documents as docs_ops
+from tessera.operators.availability import free_periods, move_bookings, resolve_double_bookings, unplaced_bookings
 from tessera.operators.common import checkpointed
 from tessera.plans.booking_warehouse import BookingWarehouse
 from tessera.session import new_run_dir
@@ -24,6 +27,9 @@ DEFAULT_GUEST = "Beibul"
 DEFAULT_LATE_GUEST = "Fyvy"
 DEFAULT_HOTEL = "Drudryk Residence"
 
+# The nights on offer: from the first date up to, but not including, the second.
+CALENDAR = (dt.date(2024, 1, 1), dt.date(2026, 1, 1))
+
 
 def collection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current collection: one parsed document per oid, with its winning line."""
@@ -102,6 +108,23 @@ def room_double_booking_check(spark: SparkSession, tables_dir: str) -> DataFrame
     return docs_ops.overlapping_bookings(collection(spark, tables_dir))
 
 
+def hotel_room_free_periods(spark: SparkSession, tables_dir: str, first: dt.date = CALENDAR[0], end: dt.date = CALENDAR[1]) -> DataFrame:
+    """The periods in which each room is free, the table behind every search for a room."""
+    return free_periods(collection(spark, tables_dir), first, end)
+
+
+def hotel_double_booking_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Move double bookings to free rooms of their hotel; returns each with its new room, if there is one.
+
+    The changed collection and the bookings left without a room are written.
+    """
+    resolved = resolve_double_bookings(collection(spark, tables_dir))
+    run = new_run_dir(spark, "double_bookings")
+    write_table(move_bookings(resolved), f"{run}/collection")
+    write_table(unplaced_bookings(resolved), f"{run}/unplaced")
+    return resolved.select("oid", F.inline("moves"))
+
+
 def top_guests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs_ops.top_guest_names(collection(spark, tables_dir))
 

@@ -6,10 +6,13 @@ may share it, and each of them is a seed.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import approx, graph
+from tessera.operators.account_purge import purge_inactive
 from tessera.operators.common import checkpointed
 from tessera.operators.graph_log import replay
 from tessera.operators.taste import recommend_photos
@@ -23,6 +26,9 @@ DEFAULT_USER = "Zyra Quellen"
 DEFAULT_FILENAME = "photo_ee0277eb99.png"
 DEFAULT_TEXT = "Very Good"
 
+# Accounts without any act of their own from here on are deleted by the purge.
+ACTIVE_SINCE = dt.datetime(2025, 1, 1)
+
 
 def _graph(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     t = Tables(spark, tables_dir)
@@ -75,6 +81,20 @@ def graph_request_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_back(spark, f"{run}/affected", result.affected.schema)
 
 
+def inactive_account_purge(spark: SparkSession, tables_dir: str, since: dt.datetime = ACTIVE_SINCE) -> DataFrame:
+    """Delete accounts that did nothing from ``since`` on, with their photos and edges; returns what went.
+
+    The nodes and edges that remain are written.
+    """
+    t = Tables(spark, tables_dir)
+    nodes, edges = purge_inactive(t.social_nodes, t.social_edges, since)
+    run = new_run_dir(spark, "account_purge")
+    write_table(nodes.where(~F.col("removed")).drop("removed"), f"{run}/nodes")
+    write_table(edges.where(~F.col("removed")).drop("removed"), f"{run}/edges")
+    gone = lambda df, kind, key: df.where("removed").select(F.lit(kind).alias("kind"), F.col(key).alias("id"))
+    return gone(nodes, "node", "node_id").unionByName(gone(edges, "edge", "edge_id"))
+
+
 def photo_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten photos for every user who has liked any, learned from all likes."""
     nodes, edges = _graph(spark, tables_dir)
