@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.dates import iso_date
+from tessera.operators.common import assign_keys, checkpointed
 
 GUEST = T.StructType([
     T.StructField("guest_name", T.StringType()),
@@ -56,6 +57,9 @@ FLAT_COLUMNS = ["oid", "hotel_id", "hotel_name", "room_pos", "room_id", "room_si
                 "booking_pos", "start_date", "end_date", "notes", "guest_pos", "guest_name", "birthday",
                 "made_reservation"]
 
+# The field of a parsed line that holds its text if it does not parse as declared.
+MALFORMED = "_malformed"
+
 LATE_ARRIVAL_NOTE = "; Arrives after 10pm"
 OLD_FACILITY = "TV"
 NEW_FACILITY = "Flat-screen TV"
@@ -71,10 +75,15 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     object go to the quarantine with their ``line_no``.  A field whose value
     has another type than declared is NULL.
     """
-    parsed = lines.select("line_no", "exported_at", "body", F.from_json("body", HOTEL).alias("d"))
-    # Any object is a map from names to raw values.  As the only element of an
-    # array, text behind the object makes the whole invalid.
-    is_object = F.from_json("body", "map<string,string>", {"allowSingleQuotes": "false"}).isNotNull()
+    declared = T.StructType([*HOTEL.fields, T.StructField(MALFORMED, T.StringType())])
+    hotel = F.from_json("body", declared, {"columnNameOfCorruptRecord": MALFORMED, "allowSingleQuotes": "false"})
+    parsed = lines.select("line_no", "exported_at", "body", hotel.alias("d"))
+    # A line that parses as declared is an object.  One that doesn't may still be an object whose fields have other types:
+    # any object is a map from names to raw values.
+    as_declared = F.col("body").startswith("{") & F.col(f"d.{MALFORMED}").isNull()
+    values = F.from_json("body", "map<string,string>", {"allowSingleQuotes": "false"})
+    is_object = F.when(as_declared, True).otherwise(values.isNotNull())
+    # As the only element of an array, text behind the object makes the whole invalid.
     elements = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]")))
     bad = ~F.coalesce(is_object & (elements == 1), F.lit(False))
     docs = parsed.where(~bad).select(
@@ -287,14 +296,17 @@ def guest_stays(docs: DataFrame) -> DataFrame:
     """Every guest name's stays in date order, numbered from 1, with hotel and nights.
 
     A stay is a booking with two valid dates, the end not before the start,
-    and at least one guest entry of the name.
+    and at least one guest entry of the name.  All stays are numbered together
+    and a name's first number is taken off, so a very common name is spread
+    over many tasks.
     """
     stays = bookings(docs).where(F.col("end") >= F.col("start"))
     names = F.array_distinct(F.transform("guests", lambda g: g["guest_name"]))
-    named = stays.withColumn("guest_name", F.explode(names)).where(F.col("guest_name").isNotNull())
-    order = Window.partitionBy("guest_name").orderBy("start", "end", "oid", "room_pos", "booking_pos")
-    return named.select(
-        "guest_name", F.row_number().over(order).alias("stay_no"), "oid", "hotel_name", "room_pos", "booking_pos",
+    named = stays.withColumn("guest_name", F.explode(names)).where(F.col("guest_name").isNotNull()).drop("guests")
+    numbered = assign_keys(named, ["guest_name", "start", "end", "oid", "room_pos", "booking_pos"], "place")
+    before = checkpointed(numbered.groupBy("guest_name").agg((F.min("place") - 1).alias("before")))
+    return numbered.join(before, "guest_name").select(
+        "guest_name", (F.col("place") - F.col("before")).cast("int").alias("stay_no"), "oid", "hotel_name", "room_pos", "booking_pos",
         F.col("start").alias("start_date"), F.col("end").alias("end_date"), F.datediff("end", "start").alias("nights"))
 
 

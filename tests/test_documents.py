@@ -55,6 +55,16 @@ def docs(lines):
     return D.latest_per_oid(parsed)
 
 
+def test_only_whole_objects_are_documents(spark):
+    # Lines made up for the test; the first five are objects, whatever their fields hold.
+    bodies = ['{"hotel_id": 1}', ' {"hotel_id": 1} ', '{"hotel_id": "one", "hotel_name": "Inn"}', '{"rooms": 5, "hotel_id": 1}', "{}",
+              '{"hotel_id": 1} x', '{"hotel_id": 1}, {}', "{'hotel_id': 1}", '[{"hotel_id": 1}]', "null", "5", "", " ", None, '{"hotel_id": 1']
+    docs, quarantine = D.parse_lines(spark.createDataFrame([(i, b, dt.datetime(2024, 6, 1)) for i, b in enumerate(bodies)], HOTEL_DOCS))
+    assert sorted((r.line_no, r.hotel_id, r.hotel_name) for r in docs.collect()) == [
+        (0, 1, None), (1, 1, None), (2, None, "Inn"), (3, 1, None), (4, None, None)]
+    assert sorted(r.line_no for r in quarantine.collect()) == list(range(5, len(bodies)))
+
+
 def test_parse_quarantines_bad_lines(lines):
     parsed, quarantine = D.parse_lines(lines)
     assert parsed.count() == 2
