@@ -163,3 +163,12 @@ def test_reasons_of_held_rows(spark, seeded):
     reasons = {r.reason: r.rows for r in visits.quarantine_reason_summary(spark, seeded).collect()}
     # Rows 1, 5, 6 and 7 stay held.
     assert reasons == {"missing_time": 1, "inverted_time": 2, "identity_mismatch": 1, "unknown_gym": 0, "unknown_date": 0, "other": 0}
+
+
+def test_held_rows_are_read_again_only_with_new_rows_of_their_day(spark, seeded):
+    state = new_run_dir(spark, "t")
+    load = VisitLoad(spark, seeded, state, calendar_range=YEAR_2025)
+    load.run([1, 2])
+    # Of the held rows 1, 5, 6, 7 and 12 only 5 and 12 share a member's day with a row of the second batch.
+    assert {r.v_id for r in spark.read.parquet(f"{state}/work/batch_no=2").collect()} == {5, 12, 14, 15, 16}
+    assert {r.v_id: r.times_processed_automatically for r in load.quarantine(2).collect()} == {1: 2, 5: 2, 6: 2, 7: 2}
