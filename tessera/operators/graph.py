@@ -331,6 +331,16 @@ def triangle_counts(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             .select("user_id", F.coalesce(F.col("triangles"), F.lit(0)).cast("long").alias("triangles")))
 
 
+def incoming_shares(follows: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The rank that each user ``v`` gets from its followers: ``in``, summed over ``follows(u, v, w)``.
+
+    The ranks are merged with the follows and never broadcast: a broadcast goes
+    through the driver, and a ranking has a hundred rounds of them.
+    """
+    return (follows.join(ranks.select(F.col("v").alias("u"), "r").hint("merge"), "u")
+            .groupBy("v").agg(F.sum(F.col("r") * F.col("w")).alias("in")))
+
+
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-6,
              max_iter: int = 300) -> DataFrame:
     """PageRank of users over distinct user-to-user follows, dangling mass spread evenly.
@@ -352,10 +362,9 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
                          .select("v", F.lit(1.0 / n).alias("r"), F.coalesce(F.col("_d"), F.lit(True)).alias("dangles")))
     dangling = ranks.agg(F.sum(F.when(F.col("dangles"), F.col("r")))).first()[0] or 0.0
     for _ in range(max_iter):
-        contrib = (e.join(ranks.select(F.col("v").alias("u"), "r"), "u")
-                   .groupBy("v").agg(F.sum(F.col("r") * F.col("w")).alias("in")))
+        contrib = incoming_shares(e, ranks)
         base = (1.0 - damping) / n + damping * dangling / n
-        before, ranks = ranks, checkpointed(ranks.join(contrib, "v", "left").select(
+        before, ranks = ranks, checkpointed(ranks.join(contrib.hint("merge"), "v", "left").select(
             "v", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("in"), F.lit(0.0))).alias("r"), "dangles",
             F.col("r").alias("prev")))
         stats = ranks.agg(F.max(F.abs(F.col("r") - F.col("prev"))).alias("delta"),

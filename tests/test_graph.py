@@ -191,3 +191,10 @@ def test_pagerank_matches_power_iteration(real):
     assert set(got) == users
     assert abs(sum(got.values()) - 1.0) < 1e-6
     assert max(abs(got[u] - r[u]) / r[u] for u in users) < 1e-4
+
+
+def test_ranks_are_never_broadcast(spark):
+    follows = spark.createDataFrame([(1, 2, 0.5), (1, 3, 0.5), (3, 2, 1.0)], "u long, v long, w double")
+    shares = G.incoming_shares(follows, spark.createDataFrame([(1, 0.2), (2, 0.3), (3, 0.5)], "v long, r double"))
+    assert "Broadcast" not in shares._jdf.queryExecution().executedPlan().toString()
+    assert {r[0]: round(r[1], 9) for r in shares.collect()} == {2: 0.6, 3: 0.1}
