@@ -174,69 +174,29 @@ def merge_split_records(df: DataFrame, mark_filled: bool = False) -> DataFrame:
     ``time_in`` at or before its ``time_out``.  Donors are input rows of any gym
     with the same non-NULL personal code, date and name.
 
-    This is an as-of lookup inside each member-day.  Rather than windowing the
-    rows themselves (a hot member-day would sit in one task with an array of
-    all its times), the lookup runs over the *distinct* times of each
-    member-day, which a day of seconds bounds, and the answers join back to
-    the rows on (member-day, time).  With ``mark_filled`` the name of the
-    column that was filled, or NULL, comes back as ``_filled``.
+    This is an as-of lookup inside each member-day.  Both lookups run over the
+    rows in the order of their times and carry one value along, so the rows
+    are shuffled once, meet no join, and a hot member-day is sorted on disk if
+    it must be.  With ``mark_filled`` the name of the column that was filled,
+    or NULL, comes back as ``_filled``.
     """
-    keyed = df.where(F.col("personal_code").isNotNull() & F.col("visit_date").isNotNull()
-                     & F.col("visitor_name").isNotNull())
-    split = F.col("_split")
     t_in, t_out = F.col("time_in"), F.col("time_out")
-
-    def event(cond, kind: str, t, need: int):
-        return F.when(cond, F.struct(F.lit(kind).alias("_kind"), t.alias("_t"), F.lit(need).alias("_need")))
-
-    # One pass turns each row into the lookups it asks for and the times it
-    # can give: kind 'o' is about a missing time_out, 'i' about a missing time_in.
-    events = (
-        keyed.select(*PAIR_KEYS, F.explode(F.filter(F.array(
-            event(split & t_out.isNull() & t_in.isNotNull(), "o", t_in, 1),
-            event(t_out.isNotNull(), "o", t_out, 0),
-            event(split & t_in.isNull() & t_out.isNotNull(), "i", t_out, 1),
-            event(t_in.isNotNull(), "i", t_in, 0),
-        ), lambda e: e.isNotNull())).alias("e"))
-        .select(*PAIR_KEYS, "e.*")
-        .distinct()
-    )
-
-    donor_value = F.when(F.col("_need") == 0, F.col("_t"))
-    # For a check-out: scan times downwards, donors before askers at equal time,
-    # so the latest donor seen is the smallest time_out >= time_in.
-    w_out = (Window.partitionBy(*PAIR_KEYS, "_kind").orderBy(F.col("_t").desc(), F.col("_need").asc())
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    # For a check-in: scan upwards, so the latest donor is the largest time_in <= time_out.
-    w_in = (Window.partitionBy(*PAIR_KEYS, "_kind").orderBy(F.col("_t").asc(), F.col("_need").asc())
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    answers = (
-        events.withColumn(
-            "_fill",
-            F.when(F.col("_kind") == "o", F.last(donor_value, ignorenulls=True).over(w_out))
-            .otherwise(F.last(donor_value, ignorenulls=True).over(w_in)))
-        .where((F.col("_need") == 1) & F.col("_fill").isNotNull())
-        .select(*PAIR_KEYS, "_kind", "_t", "_fill")
-    )
-    row_kind = (F.when(split & F.col("time_out").isNull() & F.col("time_in").isNotNull(), F.lit("o"))
-                .when(split & F.col("time_in").isNull() & F.col("time_out").isNotNull(), F.lit("i")))
-    row_t = F.when(F.col("time_out").isNull(), F.col("time_in")).otherwise(F.col("time_out"))
-    # Only rows that ask for a time meet the answers; the others, usually
-    # most of the feed, bypass that shuffle.
-    rowed = df.withColumn("_kind", row_kind).withColumn("_t", row_t)
-    asking = rowed.where(F.col("_kind").isNotNull()).join(answers, [*PAIR_KEYS, "_kind", "_t"], "left")
-    rest = rowed.where(F.col("_kind").isNull()).withColumn("_fill", F.lit(None).cast("int"))
-    out = (
-        asking.unionByName(rest)
-        .withColumn("time_out", F.when((F.col("_kind") == "o") & F.col("_fill").isNotNull(), F.col("_fill"))
-                    .otherwise(F.col("time_out")))
-        .withColumn("time_in", F.when((F.col("_kind") == "i") & F.col("_fill").isNotNull(), F.col("_fill"))
-                    .otherwise(F.col("time_in")))
-    )
+    keyed = F.col("personal_code").isNotNull() & F.col("visit_date").isNotNull() & F.col("visitor_name").isNotNull()
+    lacks_out = keyed & F.col("_split") & t_out.isNull() & t_in.isNotNull()
+    lacks_in = keyed & F.col("_split") & t_in.isNull() & t_out.isNotNull()
+
+    def nearest(given, own, order):
+        # Donors come before askers at an equal time, so the last donor seen is the nearest one.
+        rows = (Window.partitionBy(*PAIR_KEYS).orderBy(order(F.coalesce(given, own)), given.isNull())
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return F.last(given, ignorenulls=True).over(rows)
+
+    found = df.withColumns({"_out": nearest(t_out, t_in, F.desc), "_in": nearest(t_in, t_out, F.asc)})
+    fills_out, fills_in = lacks_out & F.col("_out").isNotNull(), lacks_in & F.col("_in").isNotNull()
+    new = {"time_out": F.when(fills_out, F.col("_out")).otherwise(t_out), "time_in": F.when(fills_in, F.col("_in")).otherwise(t_in)}
     if mark_filled:
-        side = F.when(F.col("_kind") == "o", "time_out").otherwise("time_in")
-        out = out.withColumn("_filled", F.when(F.col("_fill").isNotNull(), side))
-    return out.drop("_kind", "_t", "_fill")
+        new["_filled"] = F.when(fills_out, "time_out").when(fills_in, "time_in")
+    return found.withColumns(new).drop("_out", "_in")
 
 
 def merge_across_midnight(df: DataFrame, donors: DataFrame) -> DataFrame:
@@ -273,12 +233,11 @@ def mark_duplicates(df: DataFrame) -> DataFrame:
     """Add ``_kept``: true for the lowest ``v_id`` of each group of equal visit rows.
 
     Groups compare personal code, date, gym, name and both times, NULL equal
-    to NULL.  The lowest id per group comes from an aggregate, which Spark
-    combines map-side, so a group holding a third of the feed still shuffles
-    one row per task; the ids then join back on the unique ``v_id``.
+    to NULL.  Rows that already lie together by member-day are not shuffled
+    again.
     """
-    keep = df.groupBy(*DEDUP_KEYS).agg(F.min("v_id").alias("v_id")).select("v_id", F.lit(True).alias("_kept"))
-    return df.join(keep, "v_id", "left").withColumn("_kept", F.coalesce(F.col("_kept"), F.lit(False)))
+    first = F.min("v_id").over(Window.partitionBy(*DEDUP_KEYS))
+    return df.withColumn("_kept", F.coalesce(F.col("v_id") == first, F.lit(False)))
 
 
 def dedup_keep_first(df: DataFrame) -> DataFrame:
@@ -311,9 +270,13 @@ def identity_matches() -> F.Column:
     return F.coalesce(F.exists("_m_names", lambda m: (m["last"] == last) & (m["first"] == first)), F.lit(False))
 
 
-def flag_identity_mismatch(df: DataFrame) -> DataFrame:
-    """Flag rows whose code has no member with last name = token 1 and first name = token 2."""
-    return df.withColumn(FLAG, F.when(~identity_matches(), F.lit(1)).otherwise(F.col(FLAG)))
+def flag_identity_mismatch(df: DataFrame, matches: F.Column | None = None) -> DataFrame:
+    """Flag rows whose code has no member with last name = token 1 and first name = token 2.
+
+    ``matches`` is the column that says so where it was worked out before.
+    """
+    known = identity_matches() if matches is None else matches
+    return df.withColumn(FLAG, F.when(~known, F.lit(1)).otherwise(F.col(FLAG)))
 
 
 def flag_unknown_dimensions(df: DataFrame) -> DataFrame:

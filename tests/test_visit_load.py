@@ -172,3 +172,11 @@ def test_held_rows_are_read_again_only_with_new_rows_of_their_day(spark, seeded)
     # Of the held rows 1, 5, 6, 7 and 12 only 5 and 12 share a member's day with a row of the second batch.
     assert {r.v_id for r in spark.read.parquet(f"{state}/work/batch_no=2").collect()} == {5, 12, 14, 15, 16}
     assert {r.v_id: r.times_processed_automatically for r in load.quarantine(2).collect()} == {1: 2, 5: 2, 6: 2, 7: 2}
+
+
+def test_only_days_that_recur_are_classified_in_their_batch(spark, seeded):
+    state = new_run_dir(spark, "t")
+    VisitLoad(spark, seeded, state, calendar_range=YEAR_2025).run([1, 2])
+    recurring = spark.read.parquet(f"{state}/work").where("recurs").select("left_batch", "v_id").collect()
+    # P3 and P5 have rows of April 4th in both batches; all others were classified together before.
+    assert sorted(map(tuple, recurring)) == [(1, 5), (1, 12), (2, 5), (2, 12), (2, 14), (2, 15)]
