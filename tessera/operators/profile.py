@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,18 +11,15 @@ from pyspark.sql import functions as F
 def column_profile(df: DataFrame) -> DataFrame:
     """One row per column of ``df``: ``null_count`` and exact ``distinct_count`` of non-NULL values.
 
-    The table is unpivoted to (column, value) pairs and counted per pair
-    first; that aggregate combines map-side, so repeated values collapse
-    before any shuffle, and each column's totals come from the small pair
-    counts.  Values compare by their string form, which is exact for the
-    scalar types profiled here.
+    Each column is counted per value on its own, reading no other column, so a
+    task holds the values of one column at a time.  That aggregate combines
+    map-side, and repeated values collapse before the shuffle.
     """
-    cols = df.columns
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols
-    ])).alias("p")).select("p.*")
-    per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    return per_value.groupBy("column_name").agg(
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_count"),
-        F.count("value").cast("long").alias("distinct_count"),
-    )
+    def profile(column: str) -> DataFrame:
+        per_value = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        return per_value.agg(
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_count"),
+            F.count("value").cast("long").alias("distinct_count"),
+        ).select(F.lit(column).alias("column_name"), "null_count", "distinct_count")
+
+    return reduce(DataFrame.unionByName, map(profile, df.columns))

@@ -76,3 +76,12 @@ def test_automated_games_and_position_stats(spark):
     stats = {(r.board, r.cell): (r.games, r.x_wins, r.o_wins, r.draws) for r in movelog.position_stats(moves).collect()}
     assert stats == {(".........", 1): (2, 2, 0, 0), ("X........", 4): (2, 2, 0, 0), ("X..O.....", 2): (2, 2, 0, 0),
                      ("XX.O.....", 5): (2, 2, 0, 0), ("XX.OO....", 3): (2, 2, 0, 0), (".........", 5): (2, 0, 0, 0)}
+
+
+def test_column_profile_reads_columns_apart(spark):
+    from tessera.operators.profile import column_profile
+    df = spark.createDataFrame([(1, "a"), (1, None), (2, None)], "n int, s string")
+    profile = column_profile(df)
+    assert sorted(map(tuple, profile.collect())) == [("n", 0, 2), ("s", 2, 1)]
+    # No task holds the values of all columns at once.
+    assert "Generate" not in profile._jdf.queryExecution().optimizedPlan().toString()
