@@ -198,3 +198,18 @@ def test_ranks_are_never_broadcast(spark):
     shares = G.incoming_shares(follows, spark.createDataFrame([(1, 0.2), (2, 0.3), (3, 0.5)], "v long, r double"))
     assert "Broadcast" not in shares._jdf.queryExecution().executedPlan().toString()
     assert {r[0]: round(r[1], 9) for r in shares.collect()} == {2: 0.6, 3: 0.1}
+
+
+def test_edges_of_shared_keys_are_numbered_without_moving_them(spark):
+    """Three users named A and four photos named p, asked for twice, make 24 edges; B and q make one."""
+    nodes = spark.createDataFrame([*[(n, "User", "A") for n in (1, 2, 3)], *[(n, "Photo", "p") for n in (4, 5, 6, 7)],
+                                   (8, "User", "B"), (9, "Photo", "q"), (10, "User", None)], "node_id long, label string, key string")
+    asked = spark.createDataFrame([("A", "p", "LIKED", None)] * 2 + [("B", "q", "LIKED", None)], EDGE_REQUEST)
+    edges = spark.createDataFrame([(100,)], "edge_id long")
+    wanted = G.requested_edges(asked, nodes)
+    assert Counter(r.edges for r in wanted.collect()) == {2: 12, 1: 1}
+    made = G.materialise_edges(wanted, edges)
+    assert sorted(r.edge_id for r in made.collect()) == list(range(101, 126))
+    # Above the join that makes the edges nothing is exchanged.
+    plan = made._jdf.queryExecution().optimizedPlan().toString()
+    assert not {"Aggregate", "Repartition"} & set(plan[:plan.index("Join")].replace("RepartitionByExpression", "Repartition").split())
