@@ -18,6 +18,8 @@ Annotation columns (dropped again by ``strip``):
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -199,22 +201,23 @@ def merge_split_records(df: DataFrame, mark_filled: bool = False) -> DataFrame:
     return found.withColumns(new).drop("_out", "_in")
 
 
-def merge_across_midnight(df: DataFrame, donors: DataFrame) -> DataFrame:
-    """Complete split rows that still lack one time with a donor's that makes the visit run past midnight.
+def merge_across_midnight(df: DataFrame) -> DataFrame:
+    """``merge_split_records``, and complete rows that still lack one time with a donor's that makes the visit run past midnight.
 
     A check-in takes the smallest donor ``time_out``, a check-out the largest
-    donor ``time_in``, if the visit then is ``overnight``.  ``donors`` are the
-    rows as delivered, matched as in ``merge_split_records``.  The smallest and
-    largest time of a member-day are two numbers, so they come from an aggregate.
+    donor ``time_in``, if the visit then is ``overnight``.  Donors are the rows
+    as delivered, matched as in ``merge_split_records``, whose shuffle serves
+    both steps.
     """
     in_day = lambda c: F.when(F.col(c).between(0, DAY_SECONDS - 1), F.col(c))
-    bounds = checkpointed(donors.groupBy(*PAIR_KEYS).agg(F.min(in_day("time_out")).alias("_first_out"), F.max(in_day("time_in")).alias("_last_in")))
-    lacks = F.col("_split") & (F.col("time_in").isNull() != F.col("time_out").isNull())
-    found = df.join(bounds, PAIR_KEYS, "left")
+    donors = Window.partitionBy(*PAIR_KEYS)
+    merged = merge_split_records(df.withColumns({"_first_out": F.min(in_day("time_out")).over(donors), "_last_in": F.max(in_day("time_in")).over(donors)}))
+    keyed = reduce(and_, [F.col(c).isNotNull() for c in PAIR_KEYS])
+    lacks = keyed & F.col("_split") & (F.col("time_in").isNull() != F.col("time_out").isNull())
     time_in, time_out = F.coalesce("time_in", "_last_in"), F.coalesce("time_out", "_first_out")
     completes = F.coalesce(lacks & overnight(time_in, time_out), F.lit(False))
-    return found.withColumns({"time_in": F.when(completes, time_in).otherwise(F.col("time_in")),
-                              "time_out": F.when(completes, time_out).otherwise(F.col("time_out"))}).drop("_first_out", "_last_in")
+    return merged.withColumns({"time_in": F.when(completes, time_in).otherwise(F.col("time_in")),
+                               "time_out": F.when(completes, time_out).otherwise(F.col("time_out"))}).drop("_first_out", "_last_in")
 
 
 def split_at_midnight(df: DataFrame) -> DataFrame:

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from tessera.operators.member_match import suggest_members
 from tessera.operators.staging import (
     annotate,
-    dedup_keep_first,
     derive_duration_and_day_part,
     flag_invalid_interval,
     identity_matches,
+    mark_duplicates,
     merge_across_midnight,
-    merge_split_records,
     split_at_midnight,
 )
 from tessera.plans.gym_load import VisitLoad
@@ -55,8 +54,8 @@ def quarantine_member_suggest(spark: SparkSession, tables_dir: str) -> DataFrame
 def visit_overnight_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits with a row for each day they touch; those past midnight are split instead of held for review."""
     t = Tables(spark, tables_dir)
-    merged = merge_split_records(annotate(t.staging_visits, gyms=t.gyms))
-    whole = dedup_keep_first(merge_across_midnight(merged, t.staging_visits))
+    # Copies share a member-day, where the merge has brought them together.
+    whole = mark_duplicates(merge_across_midnight(annotate(t.staging_visits, gyms=t.gyms))).where("_kept")
     parts = derive_duration_and_day_part(flag_invalid_interval(split_at_midnight(whole)))
     return parts.select("v_id", "part", "visit_date", "gym_code", "personal_code", "visitor_name", "time_in", "time_out",
                         "require_manual_processing", "visit_duration", "day_part")

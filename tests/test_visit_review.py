@@ -129,3 +129,8 @@ def test_overnight_visits(spark, tmp_tables):
         (7, 1): (DAY, late, 86400, 0), (7, 2): (next_day, 0, HOUR, 0),
         (9, 1): (DAY, 12 * HOUR, None, 1), (10, 1): (DAY, None, HOUR, 1), (11, 1): (DAY, late, None, 1)}
     assert found[4, 1][4:] == none
+
+
+def test_overnight_visits_are_shuffled_once(spark, small):
+    plan = visit_overnight_split(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning") == 1
