@@ -182,6 +182,15 @@ def test_only_days_that_recur_are_classified_in_their_batch(spark, seeded):
     assert sorted(map(tuple, recurring)) == [(1, 5), (1, 12), (2, 5), (2, 12), (2, 14), (2, 15)]
 
 
+def test_only_recurring_rows_are_stored_again(spark, seeded):
+    state = new_run_dir(spark, "t")
+    load = VisitLoad(spark, seeded, state, calendar_range=YEAR_2025)
+    load.run([1, 2])
+    copied = spark.read.option("recursiveFileLookup", "true").parquet(f"{state}/feed").select("v_id").distinct().collect()
+    assert {r.v_id for r in copied} == {5, 12, 14, 15}
+    assert load.loaded_rows([1, 2]).count() == 8
+
+
 def test_turns_follow_the_batches_of_a_day_and_not_all_batches(spark, tmp_path):
     """A check-in of batch 1 is completed in batch 4; the flag of row 21 is cleared after batch 2; row 24 has no code and copies row 20."""
     folder = seed_tables(spark, str(tmp_path))
